@@ -54,9 +54,9 @@ def _norm(v, places):
         return round(v, places)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
     if hasattr(v, "asDict"):
+        return _norm(v.asDict(), places)
+    if isinstance(v, (list, tuple)):
         return tuple(_norm(x, places) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), places)

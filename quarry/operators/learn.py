@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import fields
-from quarry.session import reliable_checkpoint
+from quarry.session import reliable_checkpoint, ship_package
 
 # ---------------------------------------------------------------- parsing
 
@@ -324,6 +324,7 @@ def train_sgd(
     are averaged.  ``shards=1`` is the exact sequential algorithm; ``None``
     picks one shard per ``rows_per_shard`` rows of the largest model.
     """
+    ship_package(instances.sparkSession)
     inst = instances.select(F.col(by).cast("string").alias("model"), "line_id", "label", "features")
     if shards is None:
         largest = inst.groupBy("model").count().agg(F.max("count")).collect()[0][0] or 0

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import fields
+from quarry.session import ship_package
 
 
 @F.pandas_udf(T.StringType())
@@ -48,6 +49,7 @@ def read_model(spark: SparkSession, path: str) -> DataFrame:
 
 def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store ``(doc_id, score, prediction)`` as ``docid,score,label`` lines without header."""
+    ship_package(predictions.sparkSession)
     predictions.select(F.concat_ws(",", "doc_id", fixed5("score"), "prediction").alias("value")).write.mode(mode).text(path)
 
 

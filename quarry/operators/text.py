@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import adjacent_pairs, limit_tokens, tokens, unordered_pairs
+from quarry.session import reliable_checkpoint
 
 
 def tokenize(lines: DataFrame, col: str = "line", key: str = "line_id") -> DataFrame:
@@ -115,21 +116,40 @@ def pmi_pairs(lines: DataFrame, max_tokens: int = 40, min_count: int = 5, col: s
     fewer than two left are dropped.  ``N`` counts surviving lines, ``c(x)`` and
     ``c(x, y)`` count surviving lines holding them, and
     ``pmi = log10(c(x, y) * N / (c(x) * c(y)))`` for ``c(x, y) >= min_count``.
-    The pairs of a line are bounded by ``max_tokens``; they are counted with a
-    map-side combine before anything is joined.
+
+    One scan and one shuffle count everything: each surviving line emits a
+    line marker ``(null, null)``, one ``(w, null)`` per distinct word and one
+    ``(x, y)`` per pair, and a single map-side-combined aggregation counts them
+    all.  The rows come from two nested explodes, which stay in generated code.  The pairs of a line are bounded by ``max_tokens``.  The aggregate is
+    checkpointed once, so ``N``, the marginals and the pair counts are read
+    from it instead of rescanning the corpus.
     """
-    kept = (
-        lines.select(limit_tokens(tokens(col), max_tokens, distinct=True).alias("u"))
-        .where(F.size("u") >= 2)
+    # Every word of a surviving line pairs with the words after it; the second
+    # explode also yields null (the word's own marginal row) and, for the
+    # first word only, a marker that stands for the line.  '#' is never a token.
+    u = F.col("u")
+    survivors = F.when(F.size(u) >= 2, u)
+    later = F.concat(
+        F.array(F.lit(None).cast("string")),
+        F.when(F.col("i") == 0, F.array(F.lit("#"))).otherwise(F.array().cast("array<string>")),
+        F.slice(u, F.col("i") + 2, F.size(u)),
     )
-    n_lines = kept.select(F.count(F.lit(1)).cast("double")).scalar()
-    marginals = kept.select(F.explode("u").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("c"))
-    pair_counts = (
-        kept.select(F.inline(unordered_pairs("u")))
+    y = F.col("y")
+    is_marker = y == F.lit("#")
+    counted = reliable_checkpoint(
+        lines.select(limit_tokens(tokens(col), max_tokens, distinct=True).alias("u"))
+        .select("u", F.posexplode(survivors).alias("i", "x"))
+        .select("x", F.explode(later).alias("y"))
+        .select(
+            F.when(is_marker, F.lit(None)).when(y.isNull(), F.col("x")).otherwise(F.least("x", y)).alias("x"),
+            F.when(is_marker | y.isNull(), F.lit(None)).otherwise(F.greatest("x", y)).alias("y"),
+        )
         .groupBy("x", "y")
         .agg(F.count(F.lit(1)).alias("count"))
-        .where(F.col("count") >= min_count)
     )
+    n_lines = counted.where(F.col("x").isNull()).select(F.sum("count").cast("double")).scalar()
+    marginals = counted.where(F.col("x").isNotNull() & F.col("y").isNull()).select(F.col("x").alias("w"), F.col("count").alias("c"))
+    pair_counts = counted.where(F.col("y").isNotNull() & (F.col("count") >= min_count))
     cx = marginals.select(F.col("w").alias("x"), F.col("c").alias("cx"))
     cy = marginals.select(F.col("w").alias("y"), F.col("c").alias("cy"))
     return (
@@ -164,8 +184,9 @@ def bigram_pmi(lines: DataFrame, max_tokens: int = 40, min_count: int = 10, col:
     Bigrams come from the first ``max_tokens`` tokens of each line, repeats
     kept.  ``N`` is the total number of bigrams and the marginals
     ``c(w1, *)`` and ``c(*, w2)`` are taken before the ``min_count`` filter.
+    The pair counts are checkpointed once and the totals read from them.
     """
-    counts = bigram_counts(lines, col=col, max_tokens=max_tokens)
+    counts = reliable_checkpoint(bigram_counts(lines, col=col, max_tokens=max_tokens))
     total = counts.select(F.sum("count").cast("double")).scalar()
     left = counts.groupBy("w1").agg(F.sum("count").alias("c1"))
     right = counts.groupBy("w2").agg(F.sum("count").alias("c2"))

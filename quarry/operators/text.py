@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import adjacent_pairs, limit_tokens, tokens, unordered_pairs
+from quarry.functions.text import limit_tokens, tokens
 from quarry.session import reliable_checkpoint
 
 
@@ -46,19 +46,32 @@ def bigram_counts(lines: DataFrame, col: str = "line", max_tokens: int | None =
     """
     toks = limit_tokens(tokens(col), max_tokens) if max_tokens else tokens(col)
     return (
-        lines.select(F.inline(adjacent_pairs(toks)))
+        _adjacent(lines.select(toks.alias("t")))
         .groupBy("w1", "w2")
         .agg(F.count(F.lit(1)).alias("count"))
     )
 
 
+def _adjacent(tokenized: DataFrame) -> DataFrame:
+    """``(w1, w2)`` rows of adjacent tokens of the array column ``t``.
+
+    Each token is paired with the one after it by position; ``posexplode`` and
+    ``get`` stay in generated code, unlike a lambda over the array.
+    """
+    return (
+        tokenized.select("t", F.posexplode("t").alias("i", "w1"))
+        .select("w1", F.get(F.col("t"), F.col("i") + 1).alias("w2"))
+        .where(F.col("w2").isNotNull())
+    )
+
+
 def followers(lines: DataFrame, anchor: str = "perfect", min_count: int = 2, col: str = "line") -> DataFrame:
     """``(follower, count)``: tokens right after ``anchor`` on the same line.
 
     The anchor filter runs before the shuffle, so only follower rows move.
     Followers seen fewer than ``min_count`` times are dropped.
     """
-    pairs = lines.select(F.inline(adjacent_pairs(tokens(col)))).where(F.col("w1") == F.lit(anchor))
+    pairs = _adjacent(lines.select(tokens(col).alias("t"))).where(F.col("w1") == F.lit(anchor))
     return (
         pairs.groupBy(F.col("w2").alias("follower"))
         .agg(F.count(F.lit(1)).alias("count"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import graph, ordering
 from quarry.session import run_dir
-from quarry.sources.tables import export_csv, load_table
+from quarry.sources.tables import export_csv, load_table, small_result
 
 # The five hub nodes whose neighbourhood the personalized ranking describes.
 DEFAULT_SOURCES = ("3", "17", "42", "256", "1024")
@@ -42,9 +42,8 @@ def personalized_pagerank(
 
 
 def _top(ranks: DataFrame, k: int) -> DataFrame:
-    return ordering.top_k(ranks, [F.col("rank").desc(), F.col("node_id")], k, rank_col="position").select(
-        "position", "node_id", "rank"
-    )
+    top = ordering.top_k(ranks, [F.col("rank").desc(), F.col("node_id")], k, rank_col="position")
+    return small_result(top.select("position", "node_id", "rank"))
 
 
 def pagerank_top20_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 20) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ordering, text
-from quarry.session import run_dir
-from quarry.sources.tables import export_csv, load_table
+from quarry.session import reliable_checkpoint, run_dir
+from quarry.sources.tables import export_csv, load_table, small_result, stored_result
 
 
 def corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def word_count_top10_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
     """The ``k`` most frequent words, ties broken by the word; written as CSV."""
     counts = text.word_count(corpus(spark, tables_dir))
-    top = ordering.top_k(counts, [F.col("count").desc(), F.col("token")], k).select("rank", "token", "count")
+    top = small_result(ordering.top_k(counts, [F.col("count").desc(), F.col("token")], k).select("rank", "token", "count"))
     out_dir = out_dir or run_dir(spark, "word_count_top10")
     export_csv(top, f"{out_dir}/top_words", single_file=True)
     return top
@@ -43,9 +43,12 @@ def followers_report_job(
 ) -> DataFrame:
     """Words that follow ``anchor`` at least ``min_count`` times, ranked; written as CSV."""
     found = text.followers(corpus(spark, tables_dir), anchor=anchor, min_count=min_count)
-    ranked = ordering.top_k(found, [F.col("count").desc(), F.col("follower")]).select("rank", "follower", "count")
     out_dir = out_dir or run_dir(spark, "followers")
-    export_csv(ranked, f"{out_dir}/followers")
+    ranked = stored_result(
+        ordering.top_k(found, [F.col("count").desc(), F.col("follower")]).select("rank", "follower", "count"),
+        f"{out_dir}/followers_table",
+    )
+    export_csv(ranked.orderBy("rank"), f"{out_dir}/followers")
     return ranked
 
 
@@ -63,8 +66,10 @@ def same_line_pmi_report_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_tokens: int = 40, min_count: int = 5
 ) -> DataFrame:
     """Same-line PMI: pairs form sorted by pmi, then x, y, and stripes form, both as CSV."""
-    pairs = text.pmi_pairs(corpus(spark, tables_dir), max_tokens=max_tokens, min_count=min_count)
     out_dir = out_dir or run_dir(spark, "same_line_pmi")
+    pairs = stored_result(
+        text.pmi_pairs(corpus(spark, tables_dir), max_tokens=max_tokens, min_count=min_count), f"{out_dir}/pmi_pairs_table"
+    )
     export_csv(pairs.orderBy(F.col("pmi").desc(), "x", "y"), f"{out_dir}/pmi_pairs")
     export_csv(text.pmi_stripes(pairs), f"{out_dir}/pmi_stripes")
     return pairs
@@ -104,17 +109,16 @@ def bigram_frequency_top50_job(spark: SparkSession, tables_dir: str, out_dir: st
     Both forms share the bigram counts; the job checks that their top lists
     agree before writing the CSV report.
     """
-    counts = text.bigram_counts(corpus(spark, tables_dir)).persist()
+    counts = reliable_checkpoint(text.bigram_counts(corpus(spark, tables_dir)))
     cols = ["rank", "w1", "w2", "rel_freq", "count"]
     pairs_top = ordering.top_k(text.bigram_frequency(counts), frequency_order(), k).select(*cols)
     stripes_top = ordering.top_k(text.stripes_to_frequency(text.bigram_stripes(counts)), frequency_order(), k).select(*cols)
-    a = [tuple(r) for r in pairs_top.collect()]
-    b = [tuple(r) for r in stripes_top.collect()]
-    if a != b:
+    pairs_top = small_result(pairs_top)
+    stripes_top = small_result(stripes_top)
+    if [tuple(r) for r in pairs_top.collect()] != [tuple(r) for r in stripes_top.collect()]:
         raise ResultMismatch("pairs and stripes forms give different top bigrams")
     out_dir = out_dir or run_dir(spark, "bigram_frequency_top")
     export_csv(pairs_top, f"{out_dir}/bigram_frequency_top", single_file=True)
-    counts.unpersist()
     return pairs_top
 
 
@@ -129,7 +133,7 @@ def bigram_pmi_top100_job(
     """The ``k`` adjacent pairs with the highest PMI; written as CSV."""
     scored = text.bigram_pmi(corpus(spark, tables_dir), max_tokens=max_tokens, min_count=min_count)
     order = [F.col("pmi").desc(), F.col("count").desc(), F.col("w1"), F.col("w2")]
-    top = ordering.top_k(scored, order, k).select("rank", "w1", "w2", "pmi", "count")
+    top = small_result(ordering.top_k(scored, order, k).select("rank", "w1", "w2", "pmi", "count"))
     out_dir = out_dir or run_dir(spark, "bigram_pmi_top")
     export_csv(top, f"{out_dir}/bigram_pmi_top", single_file=True)
     return top

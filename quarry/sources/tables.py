@@ -66,3 +66,19 @@ def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -
     else:
         reader = reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def small_result(df: DataFrame) -> DataFrame:
+    """Compute a bounded result (such as a top-k report) once and keep its rows.
+
+    The rows are gathered on the driver and turned back into a DataFrame, so
+    writing the report and returning it do not run the query twice.  Use only
+    for results whose size is fixed by a parameter.
+    """
+    return df.sparkSession.createDataFrame(df.collect(), df.schema)
+
+
+def stored_result(df: DataFrame, path: str) -> DataFrame:
+    """Write a result of any size as Parquet at ``path`` and return the stored table."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)

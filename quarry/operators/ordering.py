@@ -27,12 +27,13 @@ def number_rows(
     df: DataFrame,
     order_cols: Sequence[str],
     bucket_cols: Sequence[Column | str] | None = None,
-    partition_col: str | None = None,
+    partition_col: str | Sequence[str] | None = None,
     out_col: str = "pos",
 ) -> DataFrame:
     """Add 0-based consecutive positions in the order of ``order_cols``.
 
-    Positions restart for each value of ``partition_col`` when one is given.
+    Positions restart for each value of ``partition_col`` (one column or
+    several) when given.
     A single global window would run in one task, so the order is cut into
     buckets: ``bucket_cols`` (defaulting to the ``order_cols`` apart from the
     last) must be non-decreasing along the order.  Rows are numbered inside each
@@ -41,7 +42,12 @@ def number_rows(
     so the order should be unique.
     """
     order_cols = list(order_cols)
-    parts = [partition_col] if partition_col else []
+    if partition_col is None:
+        parts = []
+    elif isinstance(partition_col, str):
+        parts = [partition_col]
+    else:
+        parts = list(partition_col)
     if bucket_cols is None:
         bucket_cols = [F.col(c) for c in order_cols[:-1]]
     bucket_names = [f"_bucket{i}" for i in range(len(bucket_cols))]

@@ -1,10 +1,14 @@
 """Minute price candles joined with chain activity: labels, rolling features and splits.
 
 Candles are one series per exchange.  Horizons and frames count rows, not
-minutes, so a gap in the series is skipped over.  The row windows are
-partitioned by exchange; each exchange's series is bounded by the time range
-covered, not by the number of exchanges, so adding markets adds tasks rather
-than growing one.
+minutes, so a gap in the series is skipped over.  A window partitioned by
+exchange alone would put a whole series into one task, so the row windows run
+on chunks: rows are numbered per series in parallel (per day, plus day
+offsets), the series is cut into chunks of ``CHUNK_ROWS`` rows, and each
+chunk also receives copies of the few neighbouring rows its frames reach
+(the ten rows after it for the horizon, the sixty before it for the rolling
+hour).  Windows then run per chunk and only each chunk's own rows are kept,
+which gives exactly the per-series result however long a series is.
 """
 
 from __future__ import annotations
@@ -15,6 +19,12 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import number_rows
+
+# Rows per chunk of a series; neighbouring copies are at most 60 rows per chunk.
+CHUNK_ROWS = 20_000
+SECONDS_PER_DAY = 86_400
+
 # Candle columns and the feature names they take.
 CANDLE_RENAMES = {
     "timestamp": "unix_timestamp",
@@ -85,14 +95,58 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def _series(partition_by: Sequence[str], order_col: str) -> Window:
-    return Window.partitionBy(*partition_by).orderBy(order_col)
+def series_positions(df: DataFrame, partition_by: Sequence[str] = ("exchange",), order_col: str = "timestamp_utc",
+                     out_col: str = "_pos") -> DataFrame:
+    """0-based row positions per series in time order, numbered per UTC day in parallel.
+
+    Rows equal in the ordering are copies of each other, so their mutual
+    order does not change any result.
+    """
+    day = F.floor(F.unix_seconds(F.col(order_col)) / F.lit(SECONDS_PER_DAY))
+    return number_rows(
+        df,
+        order_cols=[order_col],
+        bucket_cols=[*[F.col(c) for c in partition_by], day],
+        partition_col=list(partition_by),
+        out_col=out_col,
+    )
+
+
+def with_neighbours(df: DataFrame, pos_col: str = "_pos", behind: int = 0, ahead: int = 0,
+                    chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """Assign rows to chunks of ``chunk_rows`` positions, with neighbour copies.
+
+    Adds ``_chunk`` and ``_own``: every row appears once in its own chunk
+    (``_own`` true), once more in the previous chunk when it is among the
+    first ``ahead`` rows of its chunk, and once more in the next chunk when it
+    is among the last ``behind`` rows.
+    """
+    if behind > chunk_rows or ahead > chunk_rows:
+        raise ValueError("chunks must be at least as long as the frame")
+    pos = F.col(pos_col)
+    chunk = F.floor(pos / F.lit(chunk_rows))
+    offset = pos - chunk * F.lit(chunk_rows)
+    target = lambda c, own: F.array(F.struct(c.alias("_chunk"), F.lit(own).alias("_own")))
+    none = F.array().cast("array<struct<_chunk:bigint,_own:boolean>>")
+    targets = F.concat(
+        target(chunk, True),
+        F.when((offset < ahead) & (chunk > 0), target(chunk - 1, False)).otherwise(none),
+        F.when(offset >= chunk_rows - behind, target(chunk + 1, False)).otherwise(none),
+    )
+    return df.select("*", F.inline(targets))
+
+
+def _chunk_window(partition_by: Sequence[str], pos_col: str = "_pos") -> Window:
+    return Window.partitionBy(*partition_by, "_chunk").orderBy(pos_col)
 
 
 def future_value(df: DataFrame, col: str = "price_close", horizon: int = 10, partition_by: Sequence[str] = ("exchange",),
-                 order_col: str = "timestamp_utc", out_col: str = "future_price") -> DataFrame:
-    """The value of ``col`` ``horizon`` rows later in the series."""
-    return df.withColumn(out_col, F.lead(col, horizon).over(_series(partition_by, order_col)))
+                 order_col: str = "timestamp_utc", out_col: str = "future_price", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """The value of ``col`` ``horizon`` rows later in each series (null near the end)."""
+    numbered = series_positions(df, partition_by, order_col)
+    chunked = with_neighbours(numbered, ahead=horizon, chunk_rows=chunk_rows)
+    ahead = chunked.withColumn(out_col, F.lead(col, horizon).over(_chunk_window(partition_by)))
+    return ahead.where(F.col("_own")).drop("_pos", "_chunk", "_own")
 
 
 def label_direction(df: DataFrame, threshold: float = 0.001) -> DataFrame:
@@ -102,32 +156,36 @@ def label_direction(df: DataFrame, threshold: float = 0.001) -> DataFrame:
 
 
 def direction_labels(features: DataFrame, horizon: int = 10, threshold: float = 0.001,
-                     partition_by: Sequence[str] = ("exchange",)) -> DataFrame:
+                     partition_by: Sequence[str] = ("exchange",), chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Labelled candles; rows without a future close (null or NaN) are dropped."""
-    ahead = future_value(features, "price_close", horizon, partition_by)
+    ahead = future_value(features, "price_close", horizon, partition_by, chunk_rows=chunk_rows)
     kept = drop_incomplete(ahead, ["future_price"])
     return label_direction(kept, threshold).select(
         *partition_by, "timestamp_utc", "price_close", "future_price", "label", "tx_count", "tx_volume_btc"
     )
 
 
-def rolling_features(labelled: DataFrame, rows: int = 60, partition_by: Sequence[str] = ("exchange",)) -> DataFrame:
+def rolling_features(labelled: DataFrame, rows: int = 60, partition_by: Sequence[str] = ("exchange",),
+                     chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """One-hour rolling features over each row and the ``rows`` rows before it.
 
     ``price_1h_avg`` and ``tx_volume_btc_1h_avg`` are frame means (NaN when the
     frame holds a NaN), ``tx_count_1h_max`` the frame maximum and
     ``price_momentum = price_close / price_1h_avg``, null for a zero mean.
     Rows whose momentum or volume mean is null or NaN, or whose maximum is
-    null, are dropped.
+    null, are dropped.  Positions are taken afresh on the labelled rows, so
+    the frame counts rows that survived labelling.
     """
-    frame = _series(partition_by, "timestamp_utc").rowsBetween(-rows, 0)
-    out = labelled.withColumns(
+    numbered = series_positions(labelled, partition_by)
+    chunked = with_neighbours(numbered, behind=rows, chunk_rows=chunk_rows)
+    frame = _chunk_window(partition_by).rowsBetween(-rows, 0)
+    out = chunked.withColumns(
         {
             "price_1h_avg": F.avg("price_close").over(frame),
             "tx_volume_btc_1h_avg": F.avg("tx_volume_btc").over(frame),
             "tx_count_1h_max": F.max("tx_count").over(frame),
         }
-    ).withColumn("price_momentum", F.try_divide(F.col("price_close"), F.col("price_1h_avg")))
+    ).where(F.col("_own")).withColumn("price_momentum", F.try_divide(F.col("price_close"), F.col("price_1h_avg")))
     out = drop_incomplete(out, ["price_momentum", "tx_volume_btc_1h_avg"]).where(F.col("tx_count_1h_max").isNotNull())
     return out.select(
         *partition_by, "timestamp_utc", "price_close", "future_price", "label", "tx_count", "tx_volume_btc",

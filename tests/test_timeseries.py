@@ -126,3 +126,15 @@ def test_against_reference_sql(spark, job, sql, folder, sf001):
     cols, expected = duck_rows(load_sql(sql), tables_dir, ["price_candles"])
     assert got.columns == cols
     assert normalized_rows(got.collect()) == normalized_rows(expected)
+
+
+def test_small_chunks_match_whole_series(spark, sf001):
+    feats = price_jobs._features(spark, sf001)
+    whole = timeseries.rolling_features(timeseries.direction_labels(feats))
+    small = timeseries.rolling_features(timeseries.direction_labels(feats, chunk_rows=64), chunk_rows=61)
+    assert normalized_rows(small.collect()) == normalized_rows(whole.collect())
+
+
+def test_neighbours_need_long_enough_chunks(spark):
+    with pytest.raises(ValueError):
+        timeseries.rolling_features(features_from_closes(spark, range(80)), rows=60, chunk_rows=30)

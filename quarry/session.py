@@ -13,6 +13,7 @@ import tempfile
 import uuid
 import zipfile
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -62,10 +63,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
-    A reliable checkpoint survives executor loss, unlike a local one.
+    A reliable checkpoint survives executor loss, unlike a local one.  The
+    rows are cached while the checkpoint is written, so the plan runs once
+    instead of once for the eager count and again for the files.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
 
 
 _SHIPPED: set[str] = set()

@@ -8,6 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def count_by(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Rows per value of ``keys`` (columns or expressions); with no key, one row with the total."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("count"))
+
+
 def top_k(df: DataFrame, order: Sequence[Column | str], k: int | None = None, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` numbered 1..k in ``rank_col``.
 

@@ -204,6 +204,23 @@ def keyed_split(df: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     return df.withColumn("split", F.when(bucket < test_fraction, F.lit("test")).otherwise(F.lit("train")))
 
 
+def split_train_test(df: DataFrame, test_size: float = 0.2, seed: int = 42,
+                     key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(train, test)``: a keyed hash split when ``key`` is given, else ``randomSplit``.
+
+    ``randomSplit`` depends on how the rows are partitioned; the keyed split
+    does not, and rows equal in the key always land together.
+    """
+    if key is None:
+        train, test = df.randomSplit([1.0 - test_size, test_size], seed=seed)
+        return train, test
+    marked = keyed_split(df, test_size, seed, key)
+    return (
+        marked.where(F.col("split") == "train").drop("split"),
+        marked.where(F.col("split") == "test").drop("split"),
+    )
+
+
 def label_balance(labelled: DataFrame, by: Sequence[str] = ("exchange",)) -> DataFrame:
     """Rows per group and label value."""
     return labelled.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))

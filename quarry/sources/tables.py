@@ -35,6 +35,35 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
+def scan_binary_files(spark: SparkSession, path_glob: str) -> DataFrame:
+    """Whole files as rows ``(path, modification_time, length, content)``.
+
+    Selecting only ``path`` and ``length`` lists the files without reading
+    their contents, because the binary-file source prunes the content column.
+    Spark's file scan leaves out zero-length files; they hold no blocks, so
+    ingest results are the same.
+    """
+    return spark.read.format("binaryFile").load(path_glob)
+
+
+CANDLE_CSV_COLUMNS = ["Timestamp", "Open", "High", "Low", "Close", "Volume", "Volume_(Currency)", "Weighted_Price"]
+
+
+def read_prices(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """One-minute candles from CSV with a header, as the table columns used by the price jobs.
+
+    Column types are inferred unless a schema is given; the optional
+    currency-volume and weighted-price columns are kept when present.
+    """
+    raw = read_csv(spark, path, schema=schema)
+    renames = {
+        "Timestamp": "timestamp", "Open": "open", "High": "high", "Low": "low", "Close": "close",
+        "Volume": "volume", "Volume_(Currency)": "volume_currency", "Weighted_Price": "weighted_price",
+    }
+    present = {k: v for k, v in renames.items() if k in raw.columns}
+    return raw.withColumnsRenamed(present)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet; ``mode="overwrite"`` replaces earlier output at ``path``."""
     writer = df.write.mode(mode)

@@ -175,9 +175,13 @@ def spam_auc_report_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
 def shuffle_stability_study_job(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, trials: int = 10, epochs: int = 5, seed: int = 42
 ) -> DataFrame:
-    """AUC spread of shuffled trainings on group_y; the report is stored as Parquet."""
+    """AUC spread of shuffled trainings on group_y; the report is stored as Parquet.
+
+    Each trial trains with the sequential update when the dataset fits one
+    shard and with parameter mixing over hash shards beyond that.
+    """
     rows = instances(spark, tables_dir).where(F.col("dataset") == "group_y")
-    report = learn.stability_study(rows, trials=trials, epochs=epochs, seed=seed, shards=1)
+    report = learn.stability_study(rows, trials=trials, epochs=epochs, seed=seed, shards=None)
     out_dir = out_dir or run_dir(spark, "stability_study")
     write_table(report, f"{out_dir}/report")
     return read_table(spark, f"{out_dir}/report")

@@ -1,2 +1,2 @@
 -- Block files with their sizes and modification times.
-SELECT path, length, modification_time FROM block_files
+SELECT path, length, timezone('UTC', modification_time) AS modification_time FROM block_files

@@ -66,9 +66,27 @@ def utc_instant(value: str | datetime) -> Column:
     return F.timestamp_seconds(F.lit(int(value.timestamp())))
 
 
-def time_slice(df: DataFrame, start, end, col: str = "timestamp_utc") -> DataFrame:
-    """Rows with ``start <= col <= end``; both ends are UTC times and both are included."""
-    return df.where(F.col(col).between(utc_instant(start), utc_instant(end)))
+def time_slice(df: DataFrame, start, end, col: str = "timestamp_utc", epoch_col: str | None = None) -> DataFrame:
+    """Rows with ``start <= col <= end``; both ends are UTC times and both are included.
+
+    When ``col`` was derived from epoch seconds in ``epoch_col``, a looser
+    range on ``epoch_col`` is added as well: it keeps every matching row and
+    can be pushed into the Parquet scan to skip row groups.
+    """
+    out = df.where(F.col(col).between(utc_instant(start), utc_instant(end)))
+    if epoch_col is not None:
+        lo = _epoch(start) - 1
+        hi = _epoch(end) + 1
+        out = out.where((F.col(epoch_col) > F.lit(float(lo))) & (F.col(epoch_col) < F.lit(float(hi))))
+    return out
+
+
+def _epoch(value: str | datetime) -> int:
+    if isinstance(value, str):
+        value = datetime.fromisoformat(value)
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return int(value.timestamp())
 
 
 def join_activity(prices: DataFrame, activity: DataFrame) -> DataFrame:

@@ -103,7 +103,7 @@ def normalize_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def candle_time_slice(spark: SparkSession, tables_dir: str, start: str = "2016-10-30 01:00:00",
                       end: str = "2016-10-30 02:00:00") -> DataFrame:
     """Normalized candles between two UTC times, both included."""
-    return timeseries.time_slice(normalize_candles(spark, tables_dir), start, end)
+    return timeseries.time_slice(normalize_candles(spark, tables_dir), start, end, epoch_col="unix_timestamp")
 
 
 FEATURE_COLUMNS = [

@@ -62,8 +62,14 @@ def _edge_weights(edges: DataFrame, nodes: DataFrame, partitions: int) -> DataFr
     )
 
 
-def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float, iterations: int, jump) -> DataFrame:
-    """Run the power iteration; ``jump(mass)`` gives each node's teleport share."""
+def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float, iterations: int, jump,
+             trace: list | None = None) -> DataFrame:
+    """Run the power iteration; ``jump(mass)`` gives each node's teleport share.
+
+    With ``trace``, one ``(round, l1_change, dangling_mass, rank_sum)`` tuple
+    per round is appended; the old and new rank tables share their
+    partitioning, so the comparison does not shuffle.
+    """
     spark = nodes.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weights = _edge_weights(edges, nodes, partitions)
@@ -81,7 +87,15 @@ def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float,
             "teleport",
             (F.lit(alpha) * F.coalesce(F.col("inflow"), F.lit(0.0)) + jump(dangling_mass)).alias("rank"),
         )
-        ranks = reliable_checkpoint(nxt)
+        nxt = reliable_checkpoint(nxt)
+        if trace is not None:
+            stats = nxt.alias("n").join(ranks.alias("o"), "node_id").agg(
+                F.sum(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("l1"),
+                F.sum(F.when(F.col("o.dangling"), F.col("o.rank")).otherwise(0.0)).alias("mass"),
+                F.sum("n.rank").alias("total"),
+            ).collect()[0]
+            trace.append((len(trace) + 1, float(stats.l1), float(stats.mass), float(stats.total)))
+        ranks = nxt
     weights.unpersist()
     return ranks.select("node_id", "rank")
 
@@ -130,3 +144,26 @@ def personalized_pagerank(
         edges, nodes, start, alpha, iterations,
         lambda mass: F.col("teleport") * (F.lit(1.0 - alpha) + F.lit(alpha) * mass) / F.lit(k),
     )
+
+
+def pagerank_convergence(edges: DataFrame, nodes: DataFrame, alpha: float = 0.85, iterations: int = 10) -> DataFrame:
+    """Per PageRank round: ``(round, l1_change, dangling_mass, rank_sum)``.
+
+    ``l1_change`` is the summed absolute change of all ranks in that round and
+    shows whether the fixed number of rounds has settled; ``dangling_mass`` is
+    the rank the dangling nodes held going into the round and ``rank_sum``
+    stays 1.
+    """
+    n = nodes.count()
+    spark = nodes.sparkSession
+    schema = "round int, l1_change double, dangling_mass double, rank_sum double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    start = nodes.select("node_id", "dangling", F.lit(1.0).alias("teleport"), F.lit(1.0 / n).alias("rank"))
+    trace: list = []
+    _iterate(
+        edges, nodes, start, alpha, iterations,
+        lambda mass: (F.lit(1.0 - alpha) + F.lit(alpha) * mass) / F.lit(float(n)),
+        trace,
+    )
+    return spark.createDataFrame(trace, schema)

@@ -33,6 +33,12 @@ def pagerank(spark: SparkSession, tables_dir: str, alpha: float = 0.85, iteratio
     return graph.pagerank(graph.adjacency_edges(lines), graph.graph_nodes(lines), alpha, iterations)
 
 
+def pagerank_convergence(spark: SparkSession, tables_dir: str, alpha: float = 0.85, iterations: int = 10) -> DataFrame:
+    """How much PageRank still changes in each of its rounds."""
+    lines = _lines(spark, tables_dir)
+    return graph.pagerank_convergence(graph.adjacency_edges(lines), graph.graph_nodes(lines), alpha, iterations)
+
+
 def personalized_pagerank(
     spark: SparkSession, tables_dir: str, sources=DEFAULT_SOURCES, alpha: float = 0.85, iterations: int = 10
 ) -> DataFrame:

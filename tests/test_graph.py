@@ -53,6 +53,27 @@ def test_mass_and_all_sources_equal_pagerank(spark):
     assert ppr == pytest.approx(pr, abs=1e-12)
 
 
+def test_convergence_trace(spark):
+    lines = ["a b c", "b c", "c a", "d a"]
+    df = lines_df(spark, lines)
+    trace = graph.pagerank_convergence(graph.adjacency_edges(df), graph.graph_nodes(df), iterations=6).orderBy("round").collect()
+    assert [r["round"] for r in trace] == list(range(1, 7))
+    assert all(abs(r.rank_sum - 1.0) < 1e-12 for r in trace)
+    # brute force: the same rounds in plain Python
+    nodes = sorted({t for l in lines for t in l.split()})
+    out = {u: l.split()[1:] for l in lines for u in [l.split()[0]]}
+    r = {v: 1 / len(nodes) for v in nodes}
+    for row in trace:
+        mass = sum(r[v] for v in nodes if not out.get(v))
+        new = {v: (0.15 + 0.85 * mass) / len(nodes) for v in nodes}
+        for u, ts in out.items():
+            for t in ts:
+                new[t] += 0.85 * r[u] / len(ts)
+        assert row.dangling_mass == pytest.approx(mass, abs=1e-12)
+        assert row.l1_change == pytest.approx(sum(abs(new[v] - r[v]) for v in nodes), abs=1e-12)
+        r = new
+
+
 def test_edges_and_nodes(spark):
     df = lines_df(spark, ["  1 2\t2 1  ", "", "3"])
     edges = [(r.line_id, r.pos, r.src, r.dst) for r in graph.adjacency_edges(df).orderBy("pos").collect()]

@@ -165,7 +165,7 @@ def test_daily_quantiles_bounds(spark, sf001):
 
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
-            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
 
 
 def test_hourly_sums_to_transactions(spark, sf001):

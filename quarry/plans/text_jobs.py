@@ -44,8 +44,14 @@ def followers_report_job(
     """Words that follow ``anchor`` at least ``min_count`` times, ranked; written as CSV."""
     found = text.followers(corpus(spark, tables_dir), anchor=anchor, min_count=min_count)
     out_dir = out_dir or run_dir(spark, "followers")
+    # Ranking every follower: number rows per (count, first two letters), which
+    # are contiguous runs of the ranking order, instead of one global window.
+    keyed = found.withColumn("_neg", -F.col("count"))
+    numbered = ordering.number_rows(
+        keyed, order_cols=["_neg", "follower"], bucket_cols=[F.col("_neg"), F.substring("follower", 1, 2)], out_col="_pos"
+    )
     ranked = stored_result(
-        ordering.top_k(found, [F.col("count").desc(), F.col("follower")]).select("rank", "follower", "count"),
+        numbered.select((F.col("_pos") + 1).cast("int").alias("rank"), "follower", "count"),
         f"{out_dir}/followers_table",
     )
     export_csv(ranked.orderBy("rank"), f"{out_dir}/followers")

@@ -8,6 +8,7 @@ and the model stage reads the feature table and appends metrics to a CSV log.
 from __future__ import annotations
 
 import logging
+from datetime import datetime, timezone
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.operators import direction_model, ledger, learn, timeseries
 from quarry.session import run_dir
 from quarry.sources.tables import export_csv, load_table, read_table, write_table
-from quarry.sources.textfiles import log_metrics
+from quarry.sources.textfiles import METRICS_SCHEMA, log_metrics
 
 log = logging.getLogger(__name__)
 
@@ -169,6 +170,19 @@ class DirectionConfig:
     run_id: str = RUN_ID
     gbt: dict = field(default_factory=dict)
 
+    @classmethod
+    def from_mapping(cls, conf: dict) -> "DirectionConfig":
+        """Build from one parsed configuration (for example JSON or YAML).
+
+        ``paths`` holds ``block_files``, ``candles`` and ``work_dir``; the other
+        keys, at the top level or under ``params``, override the defaults.
+        """
+        paths = conf.get("paths", conf)
+        params = {**{k: v for k, v in conf.items() if k not in ("paths", "params")}, **conf.get("params", {})}
+        known = {f for f in cls.__dataclass_fields__ if f not in ("block_files", "candles", "work_dir")}
+        extra = {k: v for k, v in params.items() if k in known}
+        return cls(block_files=paths["block_files"], candles=paths["candles"], work_dir=paths["work_dir"], **extra)
+
     @property
     def transactions_path(self) -> str:
         return f"{self.work_dir}/transactions"
@@ -204,26 +218,27 @@ def run_direction_model(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
     """Read the feature table, train, evaluate on the test split and append three metric rows."""
     features = read_table(spark, cfg.features_path)
     labelled = timeseries.direction_labels(features, cfg.horizon, cfg.threshold)
-    balance = timeseries.label_balance(labelled, by=()).collect()
-    log.info("label distribution: %s", {r.label: r.n for r in balance})
+    balance = timeseries.label_balance(labelled, by=()).orderBy("label")
+    export_csv(balance, f"{run_dir(spark, 'label_distribution')}/{cfg.run_id}", single_file=True)
+    log.info("label distribution: %s", {r.label: r.n for r in balance.collect()})
     model, rows = fit_direction_model(features, cfg)
     test = rows.where(F.col("split") == "test")
     scored = direction_model.predict_gbt(model, test)
-    auc = learn.roc_auc(scored.select(F.col("probability").alias("score"), F.col("label").cast("double")), by=())
-    sizes = rows.groupBy("split").count()
-    metrics = (
-        auc.select(F.lit("evaluation").alias("stage"), F.lit("auc").alias("metric"), F.col("auc").alias("value"))
-        .unionByName(
-            sizes.select(
-                F.lit("data_split").alias("stage"),
-                F.concat(F.when(F.col("split") == "train", F.lit("training")).otherwise(F.lit("test")),
-                         F.lit("_set_size")).alias("metric"),
-                F.col("count").cast("double").alias("value"),
-            )
-        )
-        .select(F.lit(cfg.run_id).alias("run_id"), "stage", "metric", "value", F.current_timestamp().alias("timestamp"))
+    auc_rows = learn.roc_auc(scored.select(F.col("probability").alias("score"), F.col("label").cast("double")), by=()).collect()
+    auc = auc_rows[0].auc if auc_rows else None
+    sizes = rows.agg(
+        F.count(F.when(F.col("split") == "train", 1)).alias("train"),
+        F.count(F.when(F.col("split") == "test", 1)).alias("test"),
+    ).first()
+    now = datetime.now(timezone.utc)
+    metrics = spark.createDataFrame(
+        [
+            (cfg.run_id, "evaluation", "auc", auc, now),
+            (cfg.run_id, "data_split", "training_set_size", float(sizes.train), now),
+            (cfg.run_id, "data_split", "test_set_size", float(sizes.test), now),
+        ],
+        METRICS_SCHEMA,
     )
-    metrics = spark.createDataFrame(metrics.collect(), metrics.schema)
     log_metrics(metrics, cfg.metrics_path)
     rows.unpersist()
     return metrics

@@ -138,3 +138,32 @@ def test_small_chunks_match_whole_series(spark, sf001):
 def test_neighbours_need_long_enough_chunks(spark):
     with pytest.raises(ValueError):
         timeseries.rolling_features(features_from_closes(spark, range(80)), rows=60, chunk_rows=30)
+
+
+def test_pipeline_reruns_only_missing_stages(spark, sf0001, tmp_path, monkeypatch):
+    cfg = price_jobs.DirectionConfig(
+        block_files=f"{sf0001}/block_files.parquet",
+        candles=f"{sf0001}/price_candles.parquet",
+        work_dir=str(tmp_path / "work"),
+    )
+    first = price_jobs.run_pipeline(spark, cfg).collect()
+    assert sorted(r.metric for r in first) == ["auc", "test_set_size", "training_set_size"]
+
+    def no_ingest(*args, **kwargs):
+        raise AssertionError("transactions table exists; ingest must be skipped")
+
+    monkeypatch.setattr(price_jobs, "ingest_transactions", no_ingest)
+    second = price_jobs.run_pipeline(spark, cfg).collect()
+    assert [r.value for r in sorted(second, key=lambda r: r.metric)][1:] == [r.value for r in sorted(first, key=lambda r: r.metric)][1:]
+    from quarry.sources.textfiles import read_metrics
+
+    log = read_metrics(spark, cfg.metrics_path).collect()
+    assert len(log) == 6
+
+
+def test_config_from_one_mapping():
+    cfg = price_jobs.DirectionConfig.from_mapping(
+        {"paths": {"block_files": "b", "candles": "c", "work_dir": "w"}, "params": {"horizon": 5, "seed": 7}}
+    )
+    assert (cfg.block_files, cfg.candles, cfg.work_dir, cfg.horizon, cfg.seed, cfg.rolling_rows) == ("b", "c", "w", 5, 7, 60)
+    assert cfg.metrics_path == "w/metrics_log"

@@ -84,3 +84,12 @@ def test_table_round_trip_nested(spark, tmp_path):
     assert tables.read_table(spark, path).collect() == df.collect()
     with pytest.raises(Exception):
         tables.write_table(df, path)
+
+
+def test_command_line_lists_jobs(capsys):
+    from quarry.__main__ import jobs, main
+
+    found = jobs()
+    assert {"word_count_top10_job", "pagerank", "price_direction_end_to_end", "search_and"} <= set(found)
+    assert main(["--list"]) == 0
+    assert "bigram_pmi_top100_job" in capsys.readouterr().out

@@ -181,3 +181,11 @@ def test_listing_against_reference_sql(spark, folder, sf001):
     cols, expected = duck_rows(load_sql("block_file_listing"), tables_dir, ["block_files"])
     assert got.columns == cols
     assert normalized_rows(got.collect()) == normalized_rows(expected)
+
+
+def test_flatten_nested_blocks_equals_flat_decoding(block_files):
+    df = block_files[0]
+    cols = ["block_timestamp", "n_inputs", "n_outputs", "total_amount_satoshi", "total_amount_btc", "timestamp_utc"]
+    nested = sorted(tuple(r) for r in ledger.flatten_transactions(ledger.decode_blocks(df)).select(*cols).collect())
+    flat = sorted(tuple(r) for r in ledger.decode_transactions(df).select(*cols).collect())
+    assert nested == flat and len(flat) > 0

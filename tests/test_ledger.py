@@ -189,3 +189,19 @@ def test_flatten_nested_blocks_equals_flat_decoding(block_files):
     nested = sorted(tuple(r) for r in ledger.flatten_transactions(ledger.decode_blocks(df)).select(*cols).collect())
     flat = sorted(tuple(r) for r in ledger.decode_transactions(df).select(*cols).collect())
     assert nested == flat and len(flat) > 0
+
+
+def test_hourly_activity_brute_force(block_files):
+    df, _, expected, _ = block_files
+    tx = ledger.decode_transactions(df)
+    hours = {}
+    for kept in expected:
+        for _, time, _, summary in kept:
+            for n_in, n_out, sat in summary:
+                h = hours.setdefault(time - time % 3600, [0, 0.0])
+                h[0] += 1
+                h[1] += sat / 1e8
+    got = {int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()): r for r in ledger.window_activity(tx, "1 hour").collect()}
+    assert set(got) == set(hours)
+    for k, (n, btc) in hours.items():
+        assert got[k].tx_count == n and got[k].tx_volume_btc == pytest.approx(btc)

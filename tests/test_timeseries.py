@@ -167,3 +167,35 @@ def test_config_from_one_mapping():
     )
     assert (cfg.block_files, cfg.candles, cfg.work_dir, cfg.horizon, cfg.seed, cfg.rolling_rows) == ("b", "c", "w", 5, 7, 60)
     assert cfg.metrics_path == "w/metrics_log"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_minute_features_brute_force(spark, folder, sf001):
+    tables_dir = sf001.replace("sf0.01", folder)
+    tx = price_jobs._transactions(spark, tables_dir).toPandas()
+    tx["minute"] = tx["block_timestamp"] - tx["block_timestamp"] % 60
+    act = tx.groupby("minute").agg(tx_count=("n_inputs", "size"), tx_volume_btc=("total_amount_btc", "sum"),
+                                   avg_inputs=("n_inputs", "mean"), avg_outputs=("n_outputs", "mean"))
+    candles = spark.read.parquet(f"{tables_dir}/price_candles.parquet").toPandas()
+    candles["minute"] = candles["timestamp"].astype("int64")
+    want = candles.merge(act, left_on="minute", right_index=True, how="left").fillna(
+        {"tx_count": 0, "tx_volume_btc": 0.0, "avg_inputs": 0.0, "avg_outputs": 0.0})
+    got = price_jobs._features(spark, tables_dir).toPandas()
+    assert len(got) == len(want)
+    key = ["exchange", "unix_timestamp"]
+    g = got.sort_values(key, kind="stable").reset_index(drop=True)
+    w = want.rename(columns={"timestamp": "unix_timestamp"}).sort_values(key, kind="stable").reset_index(drop=True)
+    assert (g["tx_count"].to_numpy() == w["tx_count"].astype("int64").to_numpy()).all()
+    for c in ["tx_volume_btc", "avg_inputs", "avg_outputs"]:
+        assert np.allclose(g[c].to_numpy(), w[c].to_numpy(), rtol=1e-12, atol=1e-9)
+
+
+def test_model_split_sizes_and_predictions(spark, sf001):
+    cfg = price_jobs._config(spark, sf001, None, "direction_check")
+    features = price_jobs._features(spark, sf001)
+    rows = price_jobs.model_rows(features, cfg)
+    n = rows.count()
+    n_test = rows.where("split = 'test'").count()
+    preds = price_jobs.direction_predictions(spark, sf001).collect()
+    assert len(preds) == n_test and abs(n_test / n - 0.2) <= 0.01 + 2 / math.sqrt(n)
+    assert all(0.0 <= p.probability <= 1.0 and p.prediction == (1.0 if p.probability > 0.5 else 0.0) for p in preds)

@@ -12,10 +12,12 @@ sequential logistic SGD update inside Arrow-batched Python tasks, one task per
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -227,6 +229,7 @@ def auc_per_model(scores: DataFrame, labels: DataFrame, models: Sequence[str], e
 
 # ---------------------------------------------------------------- training
 
+MODEL_ARROW_SCHEMA = pa.schema([("model", pa.string()), ("feature", pa.int64()), ("weight", pa.float64())])
 MODEL_SCHEMA = T.StructType(
     [
         T.StructField("model", T.StringType()),
@@ -269,14 +272,45 @@ def _local_problem(pdf: pd.DataFrame):
     return vocab, feats, pdf["label"].to_numpy(dtype=np.float64)
 
 
-def _train_whole(rate: float, epochs: int, shuffle: bool, seed: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        model = str(pdf["model"].iloc[0])
-        vocab, feats, labels = _local_problem(pdf)
+def _train_whole(rate: float, epochs: int, shuffle: bool, seed: int, out_rows: int = 1 << 20):
+    """Grouped-map function: every epoch of one model in one ordered pass per epoch.
+
+    The group arrives as Arrow batches and is kept as compact arrays (line ids,
+    labels, feature offsets and int32 feature indices into the model's own
+    vocabulary), not as Python objects, so a large dataset costs a few bytes
+    per feature occurrence.
+    """
+
+    def run(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = str(key[0].as_py())
+        ids, labels, lengths, flat = [], [], [], []
+        for batch in batches:
+            feats = batch.column("features")
+            ids.append(batch.column("line_id").to_numpy(zero_copy_only=False))
+            labels.append(batch.column("label").to_numpy(zero_copy_only=False))
+            lengths.append(pc.list_value_length(feats).fill_null(0).to_numpy(zero_copy_only=False))
+            flat.append(pc.list_flatten(feats).to_numpy(zero_copy_only=False))
+        if not ids:
+            return
+        line_ids = np.concatenate(ids)
+        y = np.concatenate(labels).astype(np.float64)
+        lens = np.concatenate(lengths).astype(np.int64)
+        values = np.concatenate(flat).astype(np.int64) if flat else np.zeros(0, dtype=np.int64)
+        vocab, inverse = np.unique(values, return_inverse=True)
+        inverse = inverse.astype(np.int32)
+        starts = np.concatenate([[0], np.cumsum(lens)])
+        by_line = np.argsort(line_ids, kind="stable")
+        feats = [inverse[starts[i] : starts[i + 1]] for i in by_line]
+        ordered_labels = y[by_line]
         w = np.zeros(len(vocab))
         for epoch in range(epochs):
-            _sgd_epoch(feats, labels, w, rate, _order(len(feats), shuffle, seed, model, 0, epoch))
-        return pd.DataFrame({"model": model, "feature": vocab, "weight": w})
+            _sgd_epoch(feats, ordered_labels, w, rate, _order(len(feats), shuffle, seed, model, 0, epoch))
+        for lo in range(0, len(vocab), out_rows):
+            hi = lo + out_rows
+            yield pa.RecordBatch.from_pydict(
+                {"model": [model] * len(vocab[lo:hi]), "feature": vocab[lo:hi], "weight": w[lo:hi]},
+                schema=MODEL_ARROW_SCHEMA,
+            )
 
     return run
 
@@ -330,7 +364,7 @@ def train_sgd(
         largest = inst.groupBy("model").count().agg(F.max("count")).collect()[0][0] or 0
         shards = max(1, math.ceil(largest / rows_per_shard))
     if shards == 1:
-        return inst.groupBy("model").applyInPandas(_train_whole(learning_rate, epochs, shuffle, seed), MODEL_SCHEMA)
+        return inst.groupBy("model").applyInArrow(_train_whole(learning_rate, epochs, shuffle, seed), MODEL_SCHEMA)
 
     inst = inst.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(shards)).cast("int"))
     inst = inst.persist(StorageLevel.MEMORY_AND_DISK)

@@ -134,3 +134,20 @@ def test_against_reference_sql(spark, job, sql, folder, sf001):
     cols, expected = duck_rows(load_sql(sql), tables_dir, ["spam_instances", "spam_qrels", "spam_models"])
     assert got.columns == cols
     assert normalized_rows(got.collect(), 9) == normalized_rows(expected, 9)
+
+
+def test_sequential_training_brute_force(spark, sf001):
+    import math as _m
+
+    rows = spam_jobs._training_rows(spark, sf001).where("dataset = 'group_y'")
+    got = {r.feature: r.weight for r in learn.train_sgd(rows, epochs=2, shards=1).collect()}
+    data = sorted((r.line_id, r.label, list(r.features)) for r in rows.collect())
+    w = {}
+    for _ in range(2):
+        for _, y, feats in data:
+            s = sum(w.get(f, 0.0) for f in feats)
+            p = 1.0 if s > 20 else 0.0 if s < -20 else 1 / (1 + _m.exp(-s))
+            for f in feats:
+                w[f] = w.get(f, 0.0) + (y - p) * 0.002
+    assert set(got) == set(w)
+    assert all(abs(got[f] - w[f]) <= 1e-12 + 1e-9 * abs(w[f]) for f in w)

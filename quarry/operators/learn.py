@@ -61,6 +61,27 @@ def parse_model_lines(lines: DataFrame, col: str = "line") -> DataFrame:
     return f.select("model", F.col("_f")[0].cast("long").alias("feature"), F.col("_f")[1].cast("double").alias("weight"))
 
 
+def shared_features(weights: DataFrame, models: Sequence[str]) -> DataFrame:
+    """``(feature, <one weight column per model>)`` for features every listed model weighs.
+
+    A model's column holds its total weight for the feature: the sum when a
+    model lists a feature twice, which is how scoring counts it.  The pivot
+    values are given, so Spark needs no extra pass to find them, and the
+    per-feature grouping is map-side combined.
+    """
+    models = list(models)
+    wide = (
+        weights.where(F.col("model").isin(models))
+        .groupBy("feature")
+        .pivot("model", models)
+        .agg(F.sum("weight"))
+    )
+    present = F.lit(True)
+    for m in models:
+        present = present & F.col(m).isNotNull()
+    return wide.where(present).select("feature", *[F.col(m).alias(f"weight_{m}") for m in models])
+
+
 def label_balance(instances: DataFrame, by: Sequence[str] = ("dataset",)) -> DataFrame:
     """Instances per group and label."""
     return instances.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))

@@ -42,6 +42,11 @@ def read_spam_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models(spark, tables_dir)
 
 
+def spam_model_feature_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features weighed by all three stored models, with the three weights side by side."""
+    return learn.shared_features(models(spark, tables_dir), TRAINING_SETS)
+
+
 def instance_label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spam and ham instances per dataset."""
     return learn.label_balance(instances(spark, tables_dir))

@@ -116,6 +116,7 @@ ORACLES = [
     (spam_jobs.parse_qrels, "parse_qrels"),
     (spam_jobs.read_spam_models, "read_spam_models"),
     (spam_jobs.instance_label_balance, "instance_label_balance"),
+    (spam_jobs.spam_model_feature_overlap, "spam_model_feature_overlap"),
     (spam_jobs.score_linear, "score_linear"),
     (spam_jobs.spam_apply_job, "spam_apply_group_x"),
     (spam_jobs.ensemble_average, "ensemble_average"),

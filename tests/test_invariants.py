@@ -7,7 +7,7 @@ import re
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from quarry.operators import graph, search, text
+from quarry.operators import search, text
 from quarry.plans import graph_jobs, search_jobs, spam_jobs, text_jobs
 
 from conftest import normalized_rows

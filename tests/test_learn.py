@@ -5,7 +5,6 @@ from __future__ import annotations
 import itertools
 
 import pytest
-from pyspark.sql import functions as F
 
 from quarry.operators import learn
 from quarry.plans import spam_jobs

@@ -7,11 +7,12 @@ shared checkpoint root when not given).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import ordering, text
-from quarry.session import reliable_checkpoint, run_dir
+from quarry.session import run_dir
 from quarry.sources.tables import export_csv, load_table, small_result, stored_result
 
 
@@ -115,12 +116,15 @@ def bigram_frequency_top50_job(spark: SparkSession, tables_dir: str, out_dir: st
     Both forms share the bigram counts; the job checks that their top lists
     agree before writing the CSV report.
     """
-    counts = reliable_checkpoint(text.bigram_counts(corpus(spark, tables_dir)))
+    # reused by both forms inside this job only; its lineage is one scan and
+    # one aggregation, so a cache (rebuilt cheaply after executor loss) suffices
+    counts = text.bigram_counts(corpus(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     cols = ["rank", "w1", "w2", "rel_freq", "count"]
     pairs_top = ordering.top_k(text.bigram_frequency(counts), frequency_order(), k).select(*cols)
     stripes_top = ordering.top_k(text.stripes_to_frequency(text.bigram_stripes(counts)), frequency_order(), k).select(*cols)
     pairs_top = small_result(pairs_top)
     stripes_top = small_result(stripes_top)
+    counts.unpersist()
     if [tuple(r) for r in pairs_top.collect()] != [tuple(r) for r in stripes_top.collect()]:
         raise ResultMismatch("pairs and stripes forms give different top bigrams")
     out_dir = out_dir or run_dir(spark, "bigram_frequency_top")

@@ -151,3 +151,20 @@ def test_sequential_training_brute_force(spark, sf001):
                 w[f] = w.get(f, 0.0) + (y - p) * 0.002
     assert set(got) == set(w)
     assert all(abs(got[f] - w[f]) <= 1e-12 + 1e-9 * abs(w[f]) for f in w)
+
+
+def test_votes_ties_and_models_without_matches(spark):
+    rows = inst(spark, ["d1 spam 1", "d2 ham 2", "d3 ham"], dataset="test")
+    weights = spark.createDataFrame(
+        [("m1", 1, 0.5), ("m2", 1, -0.5), ("m1", 2, 0.0), ("m3", 9, 1.0)],
+        "model string, feature long, weight double")
+    scores = learn.score_linear(rows, weights, ["m1", "m2"])
+    s = {(r.doc_id, r.model): (r.score, r.prediction) for r in scores.collect()}
+    assert s[("d2", "m1")] == (0.0, "ham") and s[("d3", "m2")] == (0.0, "ham")
+    vote = {r.doc_id: (r.score, r.prediction) for r in learn.ensemble(scores, "vote").collect()}
+    assert vote["d1"] == (0.0, "ham")  # one +1 and one -1: a tie is ham
+    three = learn.score_linear(rows, weights, ["m1", "m2", "m3"])
+    avg = {r.doc_id: r.score for r in learn.ensemble(three, "average").collect()}
+    assert avg["d1"] == pytest.approx(0.0) and avg["d3"] == 0.0
+    votes3 = {r.doc_id: r.score for r in learn.ensemble(three, "vote").collect()}
+    assert votes3 == {"d1": -1.0, "d2": -3.0, "d3": -3.0}

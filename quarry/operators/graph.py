@@ -1,11 +1,12 @@
 """Directed graphs from adjacency text: edges, nodes, PageRank and personalized PageRank.
 
-The rank loop keeps the edge table hash-partitioned on its source and cached,
-and checkpoints the rank vector each round in the shared checkpoint folder with
-the same partitioning, so a round joins edges to ranks without shuffling the
-edges again, only the per-target partial sums move, and the plan does not grow
-with the number of rounds.  The dangling mass of a round is a scalar subquery
-over the previous ranks.
+The rank loop keeps the edge table (repeated edges merged into weights)
+hash-partitioned on its source and cached, so no round shuffles the edges:
+a round moves only the rank vector (one row per node, broadcast when small)
+and the per-target partial sums.  The ranks are checkpointed each round in the
+shared checkpoint folder, so the plan does not grow with the number of rounds
+and a lost executor costs at most one round.  The dangling mass of a round is
+a scalar subquery over the previous ranks.
 """
 
 from __future__ import annotations
@@ -67,13 +68,12 @@ def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float,
     """Run the power iteration; ``jump(mass)`` gives each node's teleport share.
 
     With ``trace``, one ``(round, l1_change, dangling_mass, rank_sum)`` tuple
-    per round is appended; the old and new rank tables share their
-    partitioning, so the comparison does not shuffle.
+    per round is appended, from a join of the old and new rank vectors.
     """
     spark = nodes.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     weights = _edge_weights(edges, nodes, partitions)
-    ranks = reliable_checkpoint(start.repartition(partitions, "node_id"))
+    ranks = reliable_checkpoint(start)
     for _ in range(iterations):
         dangling_mass = ranks.where(F.col("dangling")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = (

@@ -71,7 +71,8 @@ def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float,
     per round is appended, from a join of the old and new rank vectors.
     """
     spark = nodes.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
     weights = _edge_weights(edges, nodes, partitions)
     ranks = reliable_checkpoint(start)
     for _ in range(iterations):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import direction_model, ledger, learn, timeseries
 from quarry.session import run_dir
-from quarry.sources.tables import export_csv, load_table, read_table, write_table
+from quarry.sources.tables import export_csv, load_table, read_prices, read_table, scan_binary_files, write_table
 from quarry.sources.textfiles import METRICS_SCHEMA, log_metrics
 
 log = logging.getLogger(__name__)
@@ -252,6 +252,18 @@ def _config(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str
     )
 
 
+def read_block_input(spark: SparkSession, path: str) -> DataFrame:
+    """Block files from a stored binary-file listing (``.parquet``) or straight from the files."""
+    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan_binary_files(spark, path)
+
+
+def read_candle_input(spark: SparkSession, path: str) -> DataFrame:
+    """Candles from a Parquet table, or from CSV with a header (``.csv``)."""
+    if path.rstrip("/").endswith(".csv"):
+        return read_prices(spark, path)
+    return spark.read.parquet(path)
+
+
 def _table_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
@@ -268,19 +280,19 @@ def run_pipeline(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
     """
     redo = not _table_exists(spark, cfg.transactions_path)
     if redo:
-        ingest_transactions(spark.read.parquet(cfg.block_files), cfg.transactions_path)
+        ingest_transactions(read_block_input(spark, cfg.block_files), cfg.transactions_path)
     if redo or not _table_exists(spark, cfg.features_path):
         redo = True
         tx = read_table(spark, cfg.transactions_path)
-        write_table(build_features(spark.read.parquet(cfg.candles), tx), cfg.features_path, mode="overwrite")
+        write_table(build_features(read_candle_input(spark, cfg.candles), tx), cfg.features_path, mode="overwrite")
     return run_direction_model(spark, cfg)
 
 
 def direction_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table, then train, evaluate and log the direction model."""
     cfg = _config(spark, tables_dir, out_dir, "direction_model")
-    tx = ingest_transactions(spark.read.parquet(cfg.block_files), cfg.transactions_path)
-    write_table(build_features(spark.read.parquet(cfg.candles), tx), cfg.features_path, mode="overwrite")
+    tx = ingest_transactions(read_block_input(spark, cfg.block_files), cfg.transactions_path)
+    write_table(build_features(read_candle_input(spark, cfg.candles), tx), cfg.features_path, mode="overwrite")
     return run_direction_model(spark, cfg)
 
 

@@ -199,3 +199,22 @@ def test_model_split_sizes_and_predictions(spark, sf001):
     preds = price_jobs.direction_predictions(spark, sf001).collect()
     assert len(preds) == n_test and abs(n_test / n - 0.2) <= 0.01 + 2 / math.sqrt(n)
     assert all(0.0 <= p.probability <= 1.0 and p.prediction == (1.0 if p.probability > 0.5 else 0.0) for p in preds)
+
+
+def test_pipeline_inputs_from_raw_files(spark, sf0001, tmp_path):
+    blocks = spark.read.parquet(f"{sf0001}/block_files.parquet").collect()
+    folder = tmp_path / "blocks"
+    folder.mkdir()
+    for i, r in enumerate(blocks):
+        (folder / f"blk{i:05d}.dat").write_bytes(bytes(r.content))
+    candles = spark.read.parquet(f"{sf0001}/price_candles.parquet").toPandas()
+    candles.rename(columns={"timestamp": "Timestamp", "open": "Open", "high": "High", "low": "Low", "close": "Close",
+                            "volume": "Volume", "volume_currency": "Volume_(Currency)", "weighted_price": "Weighted_Price"}
+                   ).drop(columns=["exchange"]).to_csv(tmp_path / "candles.csv", index=False)
+    raw = price_jobs.read_block_input(spark, str(folder / "*.dat"))
+    stored = price_jobs.read_block_input(spark, f"{sf0001}/block_files.parquet")
+    n_raw = price_jobs.ledger.decode_transactions(raw).count()
+    n_stored = price_jobs.ledger.decode_transactions(stored).count()
+    assert n_raw == n_stored > 0
+    csv = price_jobs.read_candle_input(spark, str(tmp_path / "candles.csv"))
+    assert csv.count() == len(candles) and "close" in csv.columns

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import bpe, source_mix
+from quarry.llm import bpe, line_quality, source_mix
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -26,3 +26,10 @@ def encode_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return bpe.token_digests(_table(spark, tables_dir, "documents"), bpe.Vocabulary(path))
+
+
+def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text measures of every document and whether line-first cleaning keeps it."""
+    return line_quality.clean_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop(
+        "text", "clean_text"
+    )

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import bpe, line_quality, source_mix
+from quarry.llm import bpe, jaccard_join, line_quality, repeated_text, source_mix
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -33,3 +34,15 @@ def judge_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_quality.clean_lines(_table(spark, tables_dir, "documents").select("doc_id", "text")).drop(
         "text", "clean_text"
     )
+
+
+def link_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by near-equal sets of five-word shingles."""
+    return jaccard_join.link_similar(_table(spark, tables_dir, "documents"))
+
+
+def strip_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats elsewhere, and a digest of what is left."""
+    return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )

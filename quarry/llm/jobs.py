@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, jaccard_join, line_quality, repeated_text, source_mix
+from quarry.llm import bpe, jaccard_join, language_id, line_quality, passage_quality, repeated_text, source_mix
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -46,3 +46,20 @@ def strip_repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_text.remove_repeats(_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Every ``folds``-th document by a checksum of its id, kept out of training."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document; a quarter of them is kept out of training."""
+    return language_id.identify_language(_table(spark, tables_dir, "documents"), _held_out(4, 2))
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quality score of every document; a fifth of the labels is kept out of training."""
+    return passage_quality.score_quality(
+        _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _held_out(5, 0)
+    )

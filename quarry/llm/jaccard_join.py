@@ -13,7 +13,8 @@ A pair at similarity s passes one group with probability s**ORDERS, so a pair at
 Documents with equal sets are represented by one of them.  Inside each candidate
 group, documents are first compared with the group's most connected member, and
 only those that end up in different components are compared pair by pair, so a
-large group of copies costs one comparison for each member.
+large group of copies costs one comparison for each member.  Of those pairs, only
+the ones that have enough shingles in common with anybody are verified.
 """
 
 from __future__ import annotations
@@ -115,14 +116,21 @@ def link_similar(docs: DataFrame, *, threshold: int = 80) -> DataFrame:
     near = reliable_checkpoint(_similar(spokes.select(F.col("hub").alias("a"), F.col("doc").alias("b")), docs, threshold))
     found = connected_components(near)
 
-    # what is still apart inside a group is compared pair by pair
+    # what is still apart inside a group is compared pair by pair, unless shingles that
+    # nobody else there has already rule out enough overlap
     placed = members.join(found, members.doc == found.node, "left").select(
         "signature", "doc", F.coalesce("component", "doc").alias("part")
     )
-    split = placed.groupBy("signature").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low != high")
-    apart = reliable_checkpoint(placed.join(split.select("signature"), "signature"))
-    left, right = (apart.select("signature", F.col("doc").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
-    rest = left.join(right, "signature").where("a < b and part_a != part_b").select("a", "b")
+    parts = placed.groupBy("signature", "part").agg(F.count("*").alias("n"))
+    split = parts.groupBy("signature").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main"))
+    apart = reliable_checkpoint(placed.join(split.where("parts > 1").select("signature", "main"), "signature"))
+    size = _common_shingles(apart.select("doc").distinct(), docs).where(f"100 * common >= {threshold} * size")
+    apart = apart.join(size, "doc")
+    left = apart.where("part != main").select("signature", *(F.col(c).alias(f"{c}_a") for c in ("doc", "part", "size", "common")))
+    overlap = F.least("common_a", "common")
+    possible = 100 * overlap >= threshold * (F.col("size_a") + F.col("size") - overlap)
+    rest = left.join(apart, (left.signature == apart.signature) & (F.col("part_a") != F.col("part")) & possible)
+    rest = rest.select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b"))
     tested = spokes.select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b"))
     more = _similar(rest.distinct().join(tested.distinct(), ["a", "b"], "left_anti"), docs, threshold)
     found = connected_components(near.union(more))
@@ -142,6 +150,28 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
     return signed.join(shared, "signature")
 
 
+def _common_shingles(chosen: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each chosen document, its shingles (``size``) and those that another chosen one has (``common``)."""
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 1):
+            sets = [s.view(np.int64) for s in shingle_sets(*text_bytes(batch.column(1)))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["doc", "shingles"])
+
+    texts = docs.withColumnRenamed("doc_id", "doc").join(chosen, "doc").select("doc", "text")
+    sets = reliable_checkpoint(texts.mapInArrow(list_shingles, "doc long, shingles array<long>"))
+    own = (
+        sets.select("doc", F.explode("shingles").alias("shingle"))
+        .groupBy("shingle")
+        .agg(F.min("doc").alias("doc"), F.max("doc").alias("last"))
+        .where("doc = last")
+        .groupBy("doc")
+        .agg(F.count("*").alias("own"))
+    )
+    sizes = sets.select("doc", F.size("shingles").alias("size")).groupBy("doc").agg(F.max("size").alias("size"))
+    return sizes.join(own, "doc", "left").select("doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar enough."""
     texts = pairs.distinct().join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

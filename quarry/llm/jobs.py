@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, jaccard_join, language_id, line_quality, passage_quality, repeated_text, source_mix
+from quarry.llm import (
+    bpe,
+    jaccard_join,
+    language_id,
+    line_quality,
+    nearest_vectors,
+    passage_quality,
+    personal_data,
+    repeated_text,
+    source_mix,
+)
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -63,3 +73,13 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return passage_quality.score_quality(
         _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"), _held_out(5, 0)
     )
+
+
+def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts, places and a digest."""
+    return personal_data.count_personal_data(_table(spark, tables_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_vectors.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import text_bytes, text_slices
@@ -104,6 +104,12 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job has written itself."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def remove_repeats(docs: DataFrame) -> DataFrame:
     """Cut every byte that a repeated 200-byte string covers, in its own text or another.
 
@@ -118,35 +124,47 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     ship_package(spark)
     docs = docs.select("doc_id", "text")
     folder = run_dir(spark, "repeated-text")
-    docs.mapInArrow(_cut_runs, "doc_id long, start long, windows long, anchor long, content long").write.parquet(
-        f"{folder}/runs"
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        # shuffle files of finished jobs go when the JVM finds them unused
+        spark.sparkContext._jvm.System.gc()
+        return spark.read.parquet(f"{folder}/{name}")
+
+    runs = stored(
+        docs.mapInArrow(_cut_runs, "doc_id long, start long, windows long, anchor long, content long"), "runs"
     )
-    runs = spark.read.parquet(f"{folder}/runs")
-    contents = runs.groupBy("anchor", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("run")
+    contents = stored(
+        runs.groupBy("anchor", "content").agg(
+            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("run")
+        ),
+        "contents",
     )
-    contents.write.parquet(f"{folder}/contents")
-    contents = spark.read.parquet(f"{folder}/contents")
-    whole = runs.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
-
+    repeated = contents.where("copies > 1").select("anchor", "content")
+    whole = stored(runs.join(repeated, ["anchor", "content"]).select("doc_id", "start", "windows"), "whole")
     mixed = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    unclear = (
+    unclear = stored(
         contents.join(mixed, "anchor")
         .select("run.*", (F.col("copies") == 1).alias("alone"))
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows", "alone")).alias("runs"))
+        .agg(F.collect_list(F.struct("start", "windows", "alone")).alias("runs")),
+        "unclear",
     )
+    for done in ("runs", "contents"):  # the two large tables written above
+        remove_folder(spark, f"{folder}/{done}")
+
+    # hashed twice rather than stored: single windows outnumber all else
     single = docs.join(unclear, "doc_id").mapInArrow(
         _single_windows, "doc_id long, start long, window long, alone boolean"
     )
-    single.write.parquet(f"{folder}/windows")
-    single = spark.read.parquet(f"{folder}/windows")
-    repeated = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
-    edges = single.where("alone").join(repeated, "window").select("doc_id", "start", F.lit(1).cast("long").alias("windows"))
+    repeated = stored(single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "windows")
+    edges = stored(
+        single.where("alone").join(repeated, "window").select("doc_id", "start", F.lit(1).cast("long").alias("windows")),
+        "edges",
+    )
 
     cuts = (
-        whole.select("doc_id", "start", "windows")
-        .union(edges)
+        whole.union(edges)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("cuts"))
     )

@@ -14,6 +14,7 @@ with one anchor each.
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterator
 
 import numpy as np
@@ -127,7 +128,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
-        # shuffle files of finished jobs go when the JVM finds them unused
+        # shuffle files of finished jobs go when neither Python nor the JVM refers to them
+        gc.collect()
         spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{folder}/{name}")
 

@@ -361,9 +361,8 @@ def train_sgd(
     epochs: int = 10,
     shuffle: bool = False,
     seed: int = 42,
-    shards: int | None = None,
+    shards: int = 4,
     by: str = "dataset",
-    rows_per_shard: int = 20000,
 ) -> DataFrame:
     """Logistic SGD on sparse features: ``(model, feature, weight)`` per value of ``by``.
 
@@ -376,19 +375,17 @@ def train_sgd(
 
     ``shards`` splits each model's rows by a seeded hash of ``line_id``; each
     epoch every shard runs the update from the shared weights and the changes
-    are averaged.  ``shards=1`` is the exact sequential algorithm; ``None``
-    picks one shard per ``rows_per_shard`` rows of the largest model.
+    are averaged.  ``shards=1`` is the exact sequential algorithm, in one task for
+    each model.  The weights depend on ``shards``, so it never follows from the data's size.
     """
     ship_package(instances.sparkSession)
     inst = instances.select(F.col(by).cast("string").alias("model"), "line_id", "label", "features")
-    if shards is None:
-        largest = inst.groupBy("model").count().agg(F.max("count")).collect()[0][0] or 0
-        shards = max(1, math.ceil(largest / rows_per_shard))
     if shards == 1:
         return inst.groupBy("model").applyInArrow(_train_whole(learning_rate, epochs, shuffle, seed), MODEL_SCHEMA)
 
     inst = inst.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(shards)).cast("int"))
-    inst = inst.persist(StorageLevel.MEMORY_AND_DISK)
+    # dealt out once; every epoch groups by the same columns
+    inst = inst.repartition("model", "_shard").persist(StorageLevel.MEMORY_AND_DISK)
     shard_feats = inst.select("model", "_shard", F.explode("features").alias("feature")).distinct()
     weights = reliable_checkpoint(
         inst.select("model", F.explode("features").alias("feature")).distinct().withColumn("weight", F.lit(0.0))
@@ -422,7 +419,7 @@ def stability_study(
     epochs: int = 5,
     learning_rate: float = 0.002,
     seed: int = 42,
-    shards: int | None = None,
+    shards: int = 1,
 ) -> DataFrame:
     """AUC of ``trials`` shuffled trainings, scored on the same instances by their own labels.
 

@@ -11,12 +11,12 @@ import logging
 from datetime import datetime, timezone
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import direction_model, ledger, learn, timeseries
 from quarry.session import run_dir
+from quarry.sources.paths import committed
 from quarry.sources.tables import export_csv, load_table, read_prices, read_table, scan_binary_files, write_table
 from quarry.sources.textfiles import METRICS_SCHEMA, log_metrics
 
@@ -60,7 +60,7 @@ def ingest_transactions(files: DataFrame, path: str) -> DataFrame:
     The file listing (count and names) is written beside it as CSV.
     """
     listing = ledger.list_block_files(files)
-    export_csv(listing.select("path", "length"), f"{path}_files", single_file=True)
+    export_csv(listing.select("path", "length"), f"{path}_files", mode="overwrite")
     n_files = listing.count()
     log.info("ingesting %d block files", n_files)
     tx = ledger.decode_transactions(files).select(*TX_COLUMNS)
@@ -264,24 +264,16 @@ def read_candle_input(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
 def run_pipeline(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
     """Block files and candles to logged model metrics, restartable by stage.
 
     Each stage writes its table under ``cfg.work_dir``; a rerun starts at the
-    first stage whose table is missing and recomputes every stage after it.
+    first stage whose table is missing or unfinished and recomputes every stage after it.
     """
-    redo = not _table_exists(spark, cfg.transactions_path)
+    redo = not committed(spark, cfg.transactions_path)
     if redo:
         ingest_transactions(read_block_input(spark, cfg.block_files), cfg.transactions_path)
-    if redo or not _table_exists(spark, cfg.features_path):
+    if redo or not committed(spark, cfg.features_path):
         redo = True
         tx = read_table(spark, cfg.transactions_path)
         write_table(build_features(read_candle_input(spark, cfg.candles), tx), cfg.features_path, mode="overwrite")

@@ -77,16 +77,14 @@ def train_sgd_sharded(
     learning_rate: float = 0.002,
     epochs: int = 10,
     seed: int = 42,
-    rows_per_shard: int = 20000,
+    shards: int = 4,
 ) -> DataFrame:
     """Per-dataset models trained by iterative parameter mixing over hash shards of the rows.
 
-    Each dataset is cut into one shard per ``rows_per_shard`` rows; a dataset
-    that fits one shard is trained by the exact sequential update.
+    Each dataset is cut into ``shards`` parts, whatever its size.
     """
     return learn.train_sgd(
-        _training_rows(spark, tables_dir), learning_rate, epochs, shuffle=False, seed=seed, shards=None,
-        rows_per_shard=rows_per_shard,
+        _training_rows(spark, tables_dir), learning_rate, epochs, shuffle=False, seed=seed, shards=shards
     )
 
 

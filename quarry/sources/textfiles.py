@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import fields
-from quarry.session import ship_package
+from quarry.session import reliable_checkpoint, ship_package
 
 
 @F.pandas_udf(T.StringType())
@@ -30,7 +30,8 @@ def fixed5(score: pd.Series) -> pd.Series:
 
 def write_model(weights: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Store ``(model, feature, weight)`` as ``path/model=<name>/`` text in feature order."""
-    lines = weights.orderBy("model", "feature").select(
+    # a global sort reads its input twice, first to sample it
+    lines = reliable_checkpoint(weights).orderBy("model", "feature").select(
         "model", F.concat_ws("\t", F.col("feature").cast("string"), F.col("weight").cast("string")).alias("value")
     )
     lines.write.mode(mode).partitionBy("model").text(path)

@@ -21,7 +21,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> bool:
     target = f"{table_dir.rstrip('/')}/batch={batch_id}"
     if committed(df.sparkSession, target):
         return False
-    df.write.mode("append").parquet(target)
+    df.write.mode("overwrite").parquet(target)
     return True
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime
-import math
 import os
 import tempfile
 
@@ -46,37 +44,3 @@ def sf0001() -> str:
 @pytest.fixture(scope="session")
 def odd() -> str:
     return os.path.join(tables_root(), "odd")
-
-
-def _norm(v, places):
-    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
-        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, places)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x, places)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(), places)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, places) for x in v)
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist(), places)
-    return v
-
-
-def normalized_rows(rows, places: int = 9):
-    return sorted((tuple(_norm(v, places) for v in r) for r in rows), key=repr)
-
-
-def duck_rows(sql: str, tables_dir: str, tables: list[str]):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in tables:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
-    cur = con.execute(sql)
-    cols = [d[0] for d in cur.description]
-    return cols, cur.fetchall()

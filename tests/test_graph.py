@@ -8,7 +8,7 @@ from quarry.operators import graph
 from quarry.plans import graph_jobs
 from quarry.plans.sql import load_sql
 
-from conftest import duck_rows, normalized_rows
+from result_rows import duck_rows, normalized_rows
 
 
 def lines_df(spark, lines):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from quarry.operators import search, text
 from quarry.plans import graph_jobs, search_jobs, spam_jobs, text_jobs
 
-from conftest import normalized_rows
+from result_rows import normalized_rows
 
 ALPHABET = st.sampled_from(list("abcXYZ  \t\r'-.,09éßİœK"))
 

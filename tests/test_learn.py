@@ -11,7 +11,7 @@ from quarry.plans import spam_jobs
 from quarry.plans.sql import load_sql
 from quarry.sources.textfiles import read_model, read_predictions, write_model, write_predictions
 
-from conftest import duck_rows, normalized_rows
+from result_rows import duck_rows, normalized_rows
 
 
 def inst(spark, lines, dataset="group_x"):
@@ -30,7 +30,7 @@ def test_sgd_worked_example(spark):
     assert got == pytest.approx({1: 0.001, 2: -0.0000005, 3: -0.0010005}, abs=5e-8)
 
 
-def test_one_shard_mixing_equals_sequential(spark, sf001):
+def test_mixing_learns_the_same_features(spark, sf001):
     rows = spam_jobs._training_rows(spark, sf001)
     seq = {(r.model, r.feature): r.weight for r in learn.train_sgd(rows, epochs=3, shards=1).collect()}
     mixed = learn.train_sgd(rows, epochs=3, shards=2)
@@ -94,7 +94,7 @@ def test_model_round_trip(spark, tmp_path):
 
 
 def test_sharded_training_quality(spark, sf001):
-    weights = spam_jobs.train_sgd_sharded(spark, sf001, rows_per_shard=50)
+    weights = spam_jobs.train_sgd_sharded(spark, sf001)
     names = ["group_y"]
     scores = spam_jobs._test_scores(spark, sf001, names)
     scores = learn.score_linear(
@@ -107,7 +107,7 @@ def test_stability_is_reproducible(spark, sf001):
     a = spam_jobs.shuffle_stability_study_job(spark, sf001, trials=3, epochs=2).orderBy("trial").collect()
     b = spam_jobs.shuffle_stability_study_job(spark, sf001, trials=3, epochs=2).orderBy("trial").collect()
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
-    assert len({r.auc for r in a}) >= 1 and all(0 <= r.auc <= 1 for r in a)
+    assert len(a) == 3 and all(0 <= r.auc <= 1 for r in a)
 
 
 ORACLES = [

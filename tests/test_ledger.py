@@ -13,7 +13,7 @@ from quarry.operators import ledger
 from quarry.plans import price_jobs
 from quarry.plans.sql import load_sql
 
-from conftest import duck_rows, normalized_rows
+from result_rows import duck_rows, normalized_rows
 
 MAGIC = bytes.fromhex("f9beb4d9")
 

@@ -10,7 +10,7 @@ from quarry.operators import text
 from quarry.plans import text_jobs
 from quarry.plans.sql import load_sql
 
-from conftest import duck_rows, normalized_rows
+from result_rows import duck_rows, normalized_rows
 
 EXAMPLE = ["A perfect day, a perfect day.", "", "Perfect night", "day"]
 

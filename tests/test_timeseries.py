@@ -13,7 +13,7 @@ from quarry.operators import timeseries
 from quarry.plans import price_jobs
 from quarry.plans.sql import load_sql
 
-from conftest import duck_rows, normalized_rows
+from result_rows import duck_rows, normalized_rows
 
 
 def features_from_closes(spark, closes, exchange="x.btcusd", start=1477785600, step=60):

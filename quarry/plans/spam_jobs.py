@@ -184,11 +184,10 @@ def shuffle_stability_study_job(
 ) -> DataFrame:
     """AUC spread of shuffled trainings on group_y; the report is stored as Parquet.
 
-    Each trial trains with the sequential update when the dataset fits one
-    shard and with parameter mixing over hash shards beyond that.
+    Each trial trains with the sequential update, in one task of its own.
     """
     rows = instances(spark, tables_dir).where(F.col("dataset") == "group_y")
-    report = learn.stability_study(rows, trials=trials, epochs=epochs, seed=seed, shards=None)
+    report = learn.stability_study(rows, trials=trials, epochs=epochs, seed=seed, shards=1)
     out_dir = out_dir or run_dir(spark, "stability_study")
     write_table(report, f"{out_dir}/report")
     return read_table(spark, f"{out_dir}/report")

@@ -12,9 +12,9 @@ A pair at similarity s passes one group with probability s**ORDERS, so a pair at
 
 Documents with equal sets are represented by one of them.  Inside each candidate
 group, documents are first compared with the group's most connected member, and
-only those that end up in different components are compared pair by pair, so a
-large group of copies costs one comparison for each member.  Of those pairs, only
-the ones that have enough shingles in common with anybody are verified.
+a large group of copies costs one comparison for each member.  Members that end up
+in different components can still be similar, but only if they deviate from that
+member in the same way; such pairs are found by the shingles it lacks.
 """
 
 from __future__ import annotations
@@ -116,23 +116,19 @@ def link_similar(docs: DataFrame, *, threshold: int = 80) -> DataFrame:
     near = reliable_checkpoint(_similar(spokes.select(F.col("hub").alias("a"), F.col("doc").alias("b")), docs, threshold))
     found = connected_components(near)
 
-    # what is still apart inside a group is compared pair by pair, unless shingles that
-    # nobody else there has already rule out enough overlap
+    # members still apart inside a group are paired only if they deviate from its hub alike
     placed = members.join(found, members.doc == found.node, "left").select(
         "signature", "doc", F.coalesce("component", "doc").alias("part")
     )
-    parts = placed.groupBy("signature", "part").agg(F.count("*").alias("n"))
-    split = parts.groupBy("signature").agg(F.count("*").alias("parts"), F.max_by("part", F.struct("n", "part")).alias("main"))
-    apart = reliable_checkpoint(placed.join(split.where("parts > 1").select("signature", "main"), "signature"))
-    size = _common_shingles(apart.select("doc").distinct(), docs).where(f"100 * common >= {threshold} * size")
-    apart = apart.join(size, "doc")
-    left = apart.where("part != main").select("signature", *(F.col(c).alias(f"{c}_a") for c in ("doc", "part", "size", "common")))
-    overlap = F.least("common_a", "common")
-    possible = 100 * overlap >= threshold * (F.col("size_a") + F.col("size") - overlap)
-    rest = left.join(apart, (left.signature == apart.signature) & (F.col("part_a") != F.col("part")) & possible)
-    rest = rest.select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b"))
+    split = placed.groupBy("signature").agg(F.countDistinct("part").alias("parts")).where("parts > 1").join(hubs, "signature")
+    apart = reliable_checkpoint(
+        placed.join(split, "signature").where("doc != hub").select("hub", "doc", "part").distinct()
+    )
+    able = _common_shingles(apart.select("doc").distinct(), docs).where(f"100 * common >= {threshold} * size")
+    deviations = reliable_checkpoint(_deviations(apart.join(able.select("doc"), "doc", "left_semi"), docs))
     tested = spokes.select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b"))
-    more = _similar(rest.distinct().join(tested.distinct(), ["a", "b"], "left_anti"), docs, threshold)
+    rest = _deviating_alike(deviations, threshold).join(tested.distinct(), ["a", "b"], "left_anti")
+    more = _similar(rest, docs, threshold)
     found = connected_components(near.union(more))
 
     placed = sets.join(found, sets.doc == found.node, "left").select(
@@ -172,6 +168,66 @@ def _common_shingles(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     return sizes.join(own, "doc", "left").select("doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
+def _deviations(spokes: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each ``hub, doc, part``: both set sizes, the shingles they share, and those only ``doc`` has (``extra``)."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 4):
+            sizes, shared, extra = [], [], []
+            hubs = shingle_sets(*text_bytes(batch.column(3)))
+            for hub, own in zip(hubs, shingle_sets(*text_bytes(batch.column(4)))):
+                only = np.setdiff1d(own, hub, assume_unique=True)
+                sizes.append((len(hub), len(own)))
+                shared.append(len(own) - len(only))
+                extra.append(only.view(np.int64))
+            hub_size, size = (pa.array(c, pa.int64()) for c in zip(*sizes))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], hub_size, size, pa.array(shared, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
+                ["hub", "doc", "part", "hub_size", "size", "shared", "extra"],
+            )
+
+    texts = spokes.join(docs.select(F.col("doc_id").alias("doc"), "text"), "doc")
+    texts = texts.join(docs.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+    return texts.select("hub", "doc", "part", "hub_text", "text").mapInArrow(
+        compare, "hub long, doc long, part long, hub_size long, size long, shared long, extra array<long>"
+    )
+
+
+def _deviating_alike(deviations: DataFrame, threshold: int) -> DataFrame:
+    """Pairs ``a, b`` from different parts that can be similar, given how each deviates from their hub.
+
+    Two sets have in common at most what the one with less of the hub shares with
+    it, plus the extra shingles that both have.  Of two sets in different parts, one
+    is not similar to the hub, so without a common extra shingle they can only be
+    similar if the other set is smaller than the hub.
+    """
+
+    def enough(common: str, sizes: str) -> str:
+        return f"100 * ({common}) >= {threshold} * ({sizes} - ({common}))"
+
+    facts = ["doc", "part", "size", "shared"]
+    other = [F.col(c).alias(f"{c}_a") for c in facts]
+    extra = deviations.select("hub", *facts, F.explode("extra").alias("shingle"))
+    alike = (
+        extra.select("hub", "shingle", *other)
+        .join(extra, ["hub", "shingle"])
+        .where("doc_a < doc and part_a != part")
+        .groupBy("hub", "doc_a", "doc", "size_a", "size", "shared_a", "shared")
+        .agg(F.count("*").alias("both"))
+        .where(enough("least(shared_a, shared) + both", "size_a + size"))
+    )
+    far = deviations.where("not " + enough("shared", "hub_size + size")).select("hub", *other)
+    sizes = deviations.select("hub", "size").distinct()
+    smaller = (
+        far.join(sizes, "hub")
+        .where(enough("shared_a", "size_a + size"))
+        .join(deviations.select("hub", *facts), ["hub", "size"])
+        .where("part_a != part and " + enough("least(shared_a, shared)", "size_a + size"))
+    )
+    pairs = alike.select("doc_a", "doc").union(smaller.select("doc_a", "doc"))
+    return pairs.select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b")).distinct()
+
+
 def _similar(pairs: DataFrame, docs: DataFrame, threshold: int) -> DataFrame:
     """The pairs ``a, b`` whose texts are similar enough."""
     texts = pairs.distinct().join(docs.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")

@@ -15,7 +15,6 @@ from quarry.llm import (
     nearest_vectors,
     passage_quality,
     personal_data,
-    quote_links,
     repeated_text,
     source_mix,
 )
@@ -84,8 +83,3 @@ def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_vectors.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
-
-
-def link_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every message without its quotes, and the message it answers."""
-    return quote_links.link_quotes(_table(spark, tables_dir, "conversations"))

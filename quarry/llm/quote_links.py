@@ -1,39 +1,138 @@
-"""Link quoted passages in messages to the messages they come from, and drop the quotes."""
+"""Turn messages that quote each other into conversations ordered by replies, without the quotes.
+
+A quoted line has ``>`` marks in front, as many as its level: what ``>> x`` says
+was ``> x`` in the quoted message, and ``x`` in an earlier one.  So a passage at some
+level comes from the message that had it one level lower.  Neighbouring lines of
+one level form a block.  Its lines and its sentences are hashed in a normal form,
+so a quote is found again if it is partial or if a mail program has wrapped it anew.
+"""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import groupby
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-QUOTE = r"^[\x20\t]*(?:>[\x20\t]*)+"
+from quarry.llm.arrow_text import text_slices
+from quarry.session import reliable_checkpoint, ship_package
 
+MARKS = re.compile(r"[ \t]*(?:>[ \t]?)+")
+SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
+INTRODUCTION = re.compile(r"On .+ wrote:\s*")
 
-def link_quotes(messages: DataFrame) -> DataFrame:
-    """Find what each message answers.
-
-    ``messages`` has ``conv_id, turn, role, text``.  A line with ``>`` marks in
-    front is a quote, as deep as it has marks.  Quoted lines, in lower case
-    and with single spaces, are matched by hash with the first message of the conversation that
-    wrote the line itself.  Returns ``conv_id, turn, role, text`` (without quotes; null
-    stays null), ``quote_depth`` and ``reply_to``, the latest earlier turn quoted at
-    the first level, or null.  Sorted by ``turn``, replies follow what they answer.
+
+def quote_levels(text: str) -> list[tuple[int, str]]:
+    """Each line's quote level and the line without its marks."""
+    lines = []
+    for line in text.split("\n"):
+        marks = MARKS.match(line)
+        lines.append((marks[0].count(">"), line[marks.end() :]) if marks else (0, line))
+    return lines
+
+
+def passages(lines: list[tuple[int, str]]) -> set[tuple[int, str]]:
+    """The level and normal form of every line and sentence."""
+    found = set()
+    for level, block in groupby(lines, key=lambda line: line[0]):
+        block = [line for _, line in block]
+        for piece in [*block, *SENTENCE_END.split(" ".join(block))]:
+            found.add((level, " ".join(piece.lower().split())))
+    return {(level, piece) for level, piece in found if piece}
+
+
+def own_text(lines: list[tuple[int, str]]) -> str:
+    """The lines that are neither quoted nor introduce a quote; blank lines around them go if there were quotes."""
+    following = [level for level, _ in lines[1:]] + [0]
+    kept = [line for (level, line), after in zip(lines, following) if not level and not (after and INTRODUCTION.fullmatch(line))]
+    return "\n".join(kept) if len(kept) == len(lines) else "\n".join(kept).strip("\r\n")
+
+
+def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches, 2):
+        rows = [
+            (conversation, turn, level, piece)
+            for conversation, turn, text in zip(*(column.to_pylist() for column in batch.columns))
+            for level, piece in passages(quote_levels(text))
+        ]
+        yield pa.RecordBatch.from_pylist(
+            [dict(zip(("conv_id", "turn", "level", "piece"), row)) for row in rows],
+            pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("level", pa.int32()), ("piece", pa.string())]),
+        )
+
+
+def find_replies(messages: DataFrame) -> DataFrame:
+    """``conv_id, turn, reply_to`` for each message that quotes an earlier one of its conversation.
+
+    A passage belongs to the first message that has it one level lower; the
+    latest message so found is the one answered.
     """
-    lines = messages.select("conv_id", "turn", F.explode(F.split("text", "\n", -1)).alias("line"))
-    marks = F.regexp_count(F.regexp_extract("line", QUOTE, 0), F.lit(">"))
-    plain = F.lower(F.trim(F.regexp_replace(F.regexp_replace("line", QUOTE, ""), r"\s+", " ")))
-    lines = lines.select("conv_id", "turn", marks.alias("depth"), plain.alias("plain")).where("plain != ''")
-    lines = lines.select("conv_id", "turn", "depth", F.xxhash64("plain").alias("passage"))
-    origin = lines.where("depth = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    links = (
-        lines.where("depth = 1")
-        .join(origin, ["conv_id", "passage"])
+    texts = messages.where("text is not null and conv_id is not null and turn is not null")
+    pieces = texts.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "text").mapInArrow(
+        _cut_passages, "conv_id long, turn long, level int, piece string"
+    )
+    pieces = reliable_checkpoint(pieces.select("conv_id", "turn", "level", F.xxhash64("piece").alias("piece")))
+    sources = pieces.groupBy("conv_id", "piece", (F.col("level") + 1).alias("level")).agg(F.min("turn").alias("source"))
+    return (
+        pieces.where("level > 0")
+        .join(sources, ["conv_id", "piece", "level"])
         .where("source < turn")
         .groupBy("conv_id", "turn")
         .agg(F.max("source").alias("reply_to"))
     )
-    all_lines = F.split("text", "\n", -1)
-    depth = F.array_max(F.transform(all_lines, lambda x: F.regexp_count(F.regexp_extract(x, QUOTE, 0), F.lit(">"))))
-    own = F.array_join(F.filter(all_lines, lambda x: ~x.rlike(QUOTE)), "\n")
-    return messages.join(links, ["conv_id", "turn"], "left").select(
-        "conv_id", "turn", "role", own.alias("text"), F.coalesce(depth, F.lit(0)).alias("quote_depth"), "reply_to"
+
+
+def _find_openings(replies: DataFrame) -> DataFrame:
+    """Add ``thread``, the message that a chain of replies leads to, and ``depth``, its length.
+
+    Each round doubles the distance looked ahead, so long chains take few rounds.
+    """
+    ahead = reliable_checkpoint(replies.select("*", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth")))
+    while True:
+        onward = ahead.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
+        ahead = reliable_checkpoint(
+            ahead.join(onward, ["conv_id", "thread"], "left").select(
+                "conv_id", "turn", "reply_to",
+                F.coalesce("next", "thread").alias("thread"),
+                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                F.col("next").isNotNull().alias("moved"),
+            )
+        )
+        if ahead.where("moved").isEmpty():
+            return ahead.drop("moved")
+
+
+def link_quotes(messages: DataFrame) -> DataFrame:
+    """Order conversations by replies and remove the quotes.
+
+    ``messages`` has ``conv_id`` and ``turn`` (whole numbers), ``role`` and ``text``; other
+    columns are ignored.  Returns for every row ``conv_id, thread, depth, turn, role``,
+    ``reply_to`` (the turn that its quotes come from, or null) and ``text``
+    without quotes.  ``thread`` is the turn that opens the chain of replies and ``depth`` the
+    number of replies since.  Sorted by ``conv_id, thread, depth, turn``, every message follows
+    the one it answers.
+
+    A message that quotes nothing known opens a thread.  Null texts stay null, and a
+    text of quotes only becomes empty.  Rows without ``conv_id`` or ``turn`` are kept
+    and linked with nothing; rows that repeat both share their links.
+    """
+    ship_package(messages.sparkSession)
+    messages = messages.select("conv_id", "turn", "role", "text")
+    links = _find_openings(find_replies(messages))
+
+    def strip_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 6):
+            texts = [None if t is None else own_text(quote_levels(t)) for t in batch.column(6).to_pylist()]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(texts, pa.string())], batch.schema.names)
+
+    linked = messages.join(links, ["conv_id", "turn"], "left").select(
+        F.col("conv_id").cast("long"), F.coalesce("thread", "turn").cast("long").alias("thread"),
+        F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), F.col("turn").cast("long"),
+        F.col("role").cast("string"), F.col("reply_to").cast("long"), "text",
+    )
+    return linked.mapInArrow(
+        strip_quotes, "conv_id long, thread long, depth long, turn long, role string, reply_to long, text string"
     )

@@ -66,6 +66,29 @@ def test_similar_documents_match_brute_force(docs, texts):
     }
 
 
+def test_near_copies_of_one_text_match_brute_force(spark):
+    """Many edits of one text, some equal, some cut short; most are too far from the text itself."""
+    rng, words = random.Random(9), prose(8, 150).split()
+    texts = [" ".join(words)]
+    for i in range(160):
+        edited = list(words)
+        for at in rng.sample(range(150), rng.randint(1, 8)):
+            edited[at] = rng.choice(["new", "other", ""])
+        texts.append(" ".join(edited[: rng.choice([150, 150, 135, 125, 118])]))
+        if i % 9 == 0:
+            texts.append(texts[-1] + " and so on")
+    sets = [{tuple(w[k : k + 5]) for k in range(len(w) - 4)} for w in (WORD.findall(t) for t in texts)]
+    group = list(range(len(sets)))
+    for i in range(len(sets)):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert len(set(group)) > 20
+    rows = jaccard_join.link_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(group))
+
+
 def test_repeats_match_brute_force(docs, texts):
     data = [(t or "").encode() for t in texts]
     seen = collections.Counter(d[i : i + 200] for d in data for i in range(len(d) - 199))

@@ -116,20 +116,25 @@ def link_similar(docs: DataFrame, *, threshold: int = 80) -> DataFrame:
     near = reliable_checkpoint(_similar(spokes.select(F.col("hub").alias("a"), F.col("doc").alias("b")), docs, threshold))
     found = connected_components(near)
 
-    # members still apart inside a group are paired only if they deviate from its hub alike
+    # members still apart inside a group are paired only if they deviate alike from a common
+    # reference; the hub that its group's hub has in its largest group serves many groups at once
+    best = ranked.join(hubs, "signature").join(reach.select(F.col("doc").alias("hub"), F.col("reach").alias("hub_reach")), "hub")
+    references = best.groupBy("doc").agg(F.max_by("hub", F.struct("hub_reach", -F.col("hub"))).alias("reference"))
     placed = members.join(found, members.doc == found.node, "left").select(
         "signature", "doc", F.coalesce("component", "doc").alias("part")
     )
-    split = placed.groupBy("signature").agg(F.countDistinct("part").alias("parts")).where("parts > 1").join(hubs, "signature")
+    split = placed.groupBy("signature").agg(F.countDistinct("part").alias("parts")).where("parts > 1")
+    split = split.join(hubs, "signature").join(references.withColumnRenamed("doc", "hub"), "hub").select("signature", "reference")
     apart = reliable_checkpoint(
-        placed.join(split, "signature").where("doc != hub").select("hub", "doc", "part").distinct()
+        placed.join(split, "signature").where("doc != reference").select("reference", "doc", "part").distinct()
     )
     able = _common_shingles(apart.select("doc").distinct(), docs).where(f"100 * common >= {threshold} * size")
     deviations = reliable_checkpoint(_deviations(apart.join(able.select("doc"), "doc", "left_semi"), docs))
     tested = spokes.select(F.least("hub", "doc").alias("a"), F.greatest("hub", "doc").alias("b"))
     rest = _deviating_alike(deviations, threshold).join(tested.distinct(), ["a", "b"], "left_anti")
     more = _similar(rest, docs, threshold)
-    found = connected_components(near.union(more))
+    direct = deviations.where(_enough("shared", "reference_size + size", threshold)).select("reference", "doc")
+    found = connected_components(near.union(more).union(direct))
 
     placed = sets.join(found, sets.doc == found.node, "left").select(
         *name, F.coalesce("component", "doc").alias("component_id")
@@ -168,61 +173,62 @@ def _common_shingles(chosen: DataFrame, docs: DataFrame) -> DataFrame:
     return sizes.join(own, "doc", "left").select("doc", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("common"))
 
 
-def _deviations(spokes: DataFrame, docs: DataFrame) -> DataFrame:
-    """For each ``hub, doc, part``: both set sizes, the shingles they share, and those only ``doc`` has (``extra``)."""
+def _enough(common: str, sizes: str, threshold: int) -> str:
+    """Whether sets with so many common shingles, and so many in both together, are similar."""
+    return f"100 * ({common}) >= {threshold} * ({sizes} - ({common}))"
+
+
+def _deviations(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """For each ``reference, doc, part``: both set sizes, the shingles they share, and those only ``doc`` has (``extra``)."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 4):
             sizes, shared, extra = [], [], []
-            hubs = shingle_sets(*text_bytes(batch.column(3)))
-            for hub, own in zip(hubs, shingle_sets(*text_bytes(batch.column(4)))):
-                only = np.setdiff1d(own, hub, assume_unique=True)
-                sizes.append((len(hub), len(own)))
+            references = shingle_sets(*text_bytes(batch.column(3)))
+            for reference, own in zip(references, shingle_sets(*text_bytes(batch.column(4)))):
+                only = np.setdiff1d(own, reference, assume_unique=True)
+                sizes.append((len(reference), len(own)))
                 shared.append(len(own) - len(only))
                 extra.append(only.view(np.int64))
-            hub_size, size = (pa.array(c, pa.int64()) for c in zip(*sizes))
+            reference_size, size = (pa.array(c, pa.int64()) for c in zip(*sizes))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:3], hub_size, size, pa.array(shared, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
-                ["hub", "doc", "part", "hub_size", "size", "shared", "extra"],
+                [*batch.columns[:3], reference_size, size, pa.array(shared, pa.int64()), pa.array(extra, pa.list_(pa.int64()))],
+                ["reference", "doc", "part", "reference_size", "size", "shared", "extra"],
             )
 
-    texts = spokes.join(docs.select(F.col("doc_id").alias("doc"), "text"), "doc")
-    texts = texts.join(docs.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
-    return texts.select("hub", "doc", "part", "hub_text", "text").mapInArrow(
-        compare, "hub long, doc long, part long, hub_size long, size long, shared long, extra array<long>"
+    texts = members.join(docs.select(F.col("doc_id").alias("doc"), "text"), "doc")
+    texts = texts.join(docs.select(F.col("doc_id").alias("reference"), F.col("text").alias("reference_text")), "reference")
+    return texts.select("reference", "doc", "part", "reference_text", "text").mapInArrow(
+        compare, "reference long, doc long, part long, reference_size long, size long, shared long, extra array<long>"
     )
 
 
 def _deviating_alike(deviations: DataFrame, threshold: int) -> DataFrame:
-    """Pairs ``a, b`` from different parts that can be similar, given how each deviates from their hub.
+    """Pairs ``a, b`` from different parts that can be similar, given how each deviates from their reference.
 
-    Two sets have in common at most what the one with less of the hub shares with
-    it, plus the extra shingles that both have.  Of two sets in different parts, one
-    is not similar to the hub, so without a common extra shingle they can only be
-    similar if the other set is smaller than the hub.
+    Two sets have in common at most what the one with less of the reference shares
+    with it, plus the extra shingles that both have.  Sets similar to the reference
+    are linked through it, so one of a pair is not; without a common extra shingle
+    they can then only be similar if the other set is smaller than the reference.
     """
-
-    def enough(common: str, sizes: str) -> str:
-        return f"100 * ({common}) >= {threshold} * ({sizes} - ({common}))"
-
     facts = ["doc", "part", "size", "shared"]
     other = [F.col(c).alias(f"{c}_a") for c in facts]
-    extra = deviations.select("hub", *facts, F.explode("extra").alias("shingle"))
+    extra = deviations.select("reference", *facts, F.explode("extra").alias("shingle"))
     alike = (
-        extra.select("hub", "shingle", *other)
-        .join(extra, ["hub", "shingle"])
+        extra.select("reference", "shingle", *other)
+        .join(extra, ["reference", "shingle"])
         .where("doc_a < doc and part_a != part")
-        .groupBy("hub", "doc_a", "doc", "size_a", "size", "shared_a", "shared")
+        .groupBy("reference", "doc_a", "doc", "size_a", "size", "shared_a", "shared")
         .agg(F.count("*").alias("both"))
-        .where(enough("least(shared_a, shared) + both", "size_a + size"))
+        .where(_enough("least(shared_a, shared) + both", "size_a + size", threshold))
     )
-    far = deviations.where("not " + enough("shared", "hub_size + size")).select("hub", *other)
-    sizes = deviations.select("hub", "size").distinct()
+    far = deviations.where("not " + _enough("shared", "reference_size + size", threshold)).select("reference", *other)
+    sizes = deviations.select("reference", "size").distinct()
     smaller = (
-        far.join(sizes, "hub")
-        .where(enough("shared_a", "size_a + size"))
-        .join(deviations.select("hub", *facts), ["hub", "size"])
-        .where("part_a != part and " + enough("least(shared_a, shared)", "size_a + size"))
+        far.join(sizes, "reference")
+        .where(_enough("shared_a", "size_a + size", threshold))
+        .join(deviations.select("reference", *facts), ["reference", "size"])
+        .where("part_a != part and " + _enough("least(shared_a, shared)", "size_a + size", threshold))
     )
     pairs = alike.select("doc_a", "doc").union(smaller.select("doc_a", "doc"))
     return pairs.select(F.least("doc_a", "doc").alias("a"), F.greatest("doc_a", "doc").alias("b")).distinct()

@@ -37,17 +37,12 @@ def adjacency_edges(lines: DataFrame, col: str = "line", key: str = "line_id") -
 
 def graph_nodes(lines: DataFrame, col: str = "line") -> DataFrame:
     """``(node_id, out_degree, dangling)`` for every id that starts a line or is a target."""
-    f = lines.select(fields(col).alias("f")).where(F.size("f") >= 1)
-    starts = f.select(F.col("f")[0].alias("node_id"))
-    targets = f.select(F.explode(F.slice("f", 2, F.size("f") - 1)).alias("node_id"))
-    degrees = f.groupBy(F.col("f")[0].alias("node_id")).agg(
-        F.sum(F.size("f") - 1).cast("long").alias("out_degree")
-    )
-    nodes = starts.unionByName(targets).distinct()
-    return nodes.join(degrees, "node_id", "left").select(
-        "node_id",
-        F.coalesce(F.col("out_degree"), F.lit(0)).cast("long").alias("out_degree"),
-        (F.coalesce(F.col("out_degree"), F.lit(0)) == 0).alias("dangling"),
+    # the first id of a line starts as many edges as ids follow it
+    ids = lines.select(fields(col).alias("f")).select(F.size("f").alias("n"), F.posexplode("f").alias("pos", "node_id"))
+    return (
+        ids.groupBy("node_id")
+        .agg(F.sum(F.when(F.col("pos") == 0, F.col("n") - 1).otherwise(0)).cast("long").alias("out_degree"))
+        .select("node_id", "out_degree", (F.col("out_degree") == 0).alias("dangling"))
     )
 
 

@@ -159,10 +159,11 @@ def pmi_pairs(lines: DataFrame, max_tokens: int = 40, min_count: int = 5, col: s
         )
         .groupBy("x", "y")
         .agg(F.count(F.lit(1)).alias("count"))
+        .where(F.col("y").isNull() | (F.col("count") >= min_count))
     )
     n_lines = counted.where(F.col("x").isNull()).select(F.sum("count").cast("double")).scalar()
     marginals = counted.where(F.col("x").isNotNull() & F.col("y").isNull()).select(F.col("x").alias("w"), F.col("count").alias("c"))
-    pair_counts = counted.where(F.col("y").isNotNull() & (F.col("count") >= min_count))
+    pair_counts = counted.where(F.col("y").isNotNull())
     cx = marginals.select(F.col("w").alias("x"), F.col("c").alias("cx"))
     cy = marginals.select(F.col("w").alias("y"), F.col("c").alias("cy"))
     return (

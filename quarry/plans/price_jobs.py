@@ -162,6 +162,12 @@ class DirectionConfig:
     block_files: str
     candles: str
     work_dir: str
+    #: ``parquet`` for a stored listing with contents, ``binaryFile`` for the files themselves
+    block_format: str = "parquet"
+    #: ``parquet`` or ``csv``
+    candle_format: str = "parquet"
+    #: the exchange of CSV candles that do not name it
+    exchange: str | None = None
     horizon: int = 10
     threshold: float = 0.001
     rolling_rows: int = 60
@@ -252,16 +258,16 @@ def _config(spark: SparkSession, tables_dir: str, out_dir: str | None, name: str
     )
 
 
-def read_block_input(spark: SparkSession, path: str) -> DataFrame:
-    """Block files from a stored binary-file listing (``.parquet``) or straight from the files."""
-    return spark.read.parquet(path) if path.rstrip("/").endswith(".parquet") else scan_binary_files(spark, path)
+def read_block_input(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
+    """Block files in the configured format."""
+    readers = {"parquet": spark.read.parquet, "binaryFile": lambda path: scan_binary_files(spark, path)}
+    return readers[cfg.block_format](cfg.block_files)
 
 
-def read_candle_input(spark: SparkSession, path: str) -> DataFrame:
-    """Candles from a Parquet table, or from CSV with a header (``.csv``)."""
-    if path.rstrip("/").endswith(".csv"):
-        return read_prices(spark, path)
-    return spark.read.parquet(path)
+def read_candle_input(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
+    """Candles in the configured format."""
+    readers = {"parquet": spark.read.parquet, "csv": lambda path: read_prices(spark, path, exchange=cfg.exchange)}
+    return readers[cfg.candle_format](cfg.candles)
 
 
 def run_pipeline(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
@@ -272,19 +278,19 @@ def run_pipeline(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
     """
     redo = not committed(spark, cfg.transactions_path)
     if redo:
-        ingest_transactions(read_block_input(spark, cfg.block_files), cfg.transactions_path)
+        ingest_transactions(read_block_input(spark, cfg), cfg.transactions_path)
     if redo or not committed(spark, cfg.features_path):
         redo = True
         tx = read_table(spark, cfg.transactions_path)
-        write_table(build_features(read_candle_input(spark, cfg.candles), tx), cfg.features_path, mode="overwrite")
+        write_table(build_features(read_candle_input(spark, cfg), tx), cfg.features_path, mode="overwrite")
     return run_direction_model(spark, cfg)
 
 
 def direction_model_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table, then train, evaluate and log the direction model."""
     cfg = _config(spark, tables_dir, out_dir, "direction_model")
-    tx = ingest_transactions(read_block_input(spark, cfg.block_files), cfg.transactions_path)
-    write_table(build_features(read_candle_input(spark, cfg.candles), tx), cfg.features_path, mode="overwrite")
+    tx = ingest_transactions(read_block_input(spark, cfg), cfg.transactions_path)
+    write_table(build_features(read_candle_input(spark, cfg), tx), cfg.features_path, mode="overwrite")
     return run_direction_model(spark, cfg)
 
 

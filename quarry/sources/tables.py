@@ -49,11 +49,12 @@ def scan_binary_files(spark: SparkSession, path_glob: str) -> DataFrame:
 CANDLE_CSV_COLUMNS = ["Timestamp", "Open", "High", "Low", "Close", "Volume", "Volume_(Currency)", "Weighted_Price"]
 
 
-def read_prices(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def read_prices(spark: SparkSession, path: str, schema=None, exchange: str | None = None) -> DataFrame:
     """One-minute candles from CSV with a header, as the table columns used by the price jobs.
 
     Column types are inferred unless a schema is given; the optional
-    currency-volume and weighted-price columns are kept when present.
+    currency-volume and weighted-price columns are kept when present.  Files of
+    one exchange often do not name it; ``exchange`` then fills the column.
     """
     raw = read_csv(spark, path, schema=schema)
     renames = {
@@ -61,7 +62,8 @@ def read_prices(spark: SparkSession, path: str, schema=None) -> DataFrame:
         "Volume": "volume", "Volume_(Currency)": "volume_currency", "Weighted_Price": "weighted_price",
     }
     present = {k: v for k, v in renames.items() if k in raw.columns}
-    return raw.withColumnsRenamed(present)
+    prices = raw.withColumnsRenamed(present)
+    return prices if exchange is None or "exchange" in raw.columns else prices.withColumn("exchange", F.lit(exchange))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:

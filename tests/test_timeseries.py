@@ -211,10 +211,15 @@ def test_pipeline_inputs_from_raw_files(spark, sf0001, tmp_path):
     candles.rename(columns={"timestamp": "Timestamp", "open": "Open", "high": "High", "low": "Low", "close": "Close",
                             "volume": "Volume", "volume_currency": "Volume_(Currency)", "weighted_price": "Weighted_Price"}
                    ).drop(columns=["exchange"]).to_csv(tmp_path / "candles.csv", index=False)
-    raw = price_jobs.read_block_input(spark, str(folder / "*.dat"))
-    stored = price_jobs.read_block_input(spark, f"{sf0001}/block_files.parquet")
+    files = price_jobs.DirectionConfig(
+        str(folder / "*.dat"), str(tmp_path / "candles.csv"), "", block_format="binaryFile", candle_format="csv", exchange="one"
+    )
+    raw = price_jobs.read_block_input(spark, files)
+    stored = price_jobs.read_block_input(spark, price_jobs.DirectionConfig(f"{sf0001}/block_files.parquet", "", ""))
     n_raw = price_jobs.ledger.decode_transactions(raw).count()
     n_stored = price_jobs.ledger.decode_transactions(stored).count()
     assert n_raw == n_stored > 0
-    csv = price_jobs.read_candle_input(spark, str(tmp_path / "candles.csv"))
+    csv = price_jobs.read_candle_input(spark, files)
     assert csv.count() == len(candles) and "close" in csv.columns
+    features = price_jobs.build_features(csv, price_jobs.ledger.decode_transactions(raw))
+    assert features.where("exchange = 'one' and tx_count > 0").count() > 0

@@ -9,7 +9,10 @@ with one anchor each.
 
 - A run whose whole content occurs elsewhere is repeated entirely.
 - A run whose anchor occurs nowhere else holds no repeated window.
-- Only for the rest, at the edges of copied passages, are single windows compared.
+- The rest, at the edges of copied passages, is cut into blocks of ``BLOCK``
+  windows at equal distances from the anchor.  Blocks are sorted out in the same
+  way, with the bytes that all windows of a block share as their anchor.
+- Only for what is left of them, single windows are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,14 +32,16 @@ from quarry.session import run_dir, ship_package
 
 WINDOW = 200
 GRAM = 64
+BLOCK = 16
+PIECES = "doc_id long, start long, windows long, before long, core long, content long"
 
 
 def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: text index, start in its text, windows, anchor, content."""
+    """Runs of neighbouring windows with one anchor: text index, start in its text, windows, bytes before the anchor, anchor, content."""
     n = len(data)
     windows = n - WINDOW + 1
     if windows <= 0:
-        return tuple(np.empty(0, dtype=np.int64) for _ in range(5))
+        return tuple(np.empty(0, dtype=np.int64) for _ in range(6))
     span = SpanHasher(data)
     grams = n - GRAM + 1
     hashes = mix((span.sums[GRAM:] - span.sums[:-GRAM]) * span.inverse[:grams])
@@ -53,35 +59,56 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     starts = np.concatenate([[0], np.flatnonzero(changed) + 1])
     ends = np.append(starts[1:], windows)
     starts, ends = starts[inside[starts]], ends[inside[starts]]
-    anchors = hashes[(lowest[starts] & ((np.uint64(1) << room) - np.uint64(1))).astype(np.int64)]
+    at = (lowest[starts] & ((np.uint64(1) << room) - np.uint64(1))).astype(np.int64)
     text = text[starts]
     content = span(starts, ends - 1 + WINDOW)
-    return text, starts - offsets[text], ends - starts, anchors.view(np.int64), content.view(np.int64)
+    return text, starts - offsets[text], ends - starts, at - starts, hashes[at].view(np.int64), content.view(np.int64)
 
 
 def _cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 1):
-        text, start, windows, anchor, content = anchored_runs(*text_bytes(batch.column(1)))
+        text, *facts = anchored_runs(*text_bytes(batch.column(1)))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0).take(pa.array(text)), *map(pa.array, (start, windows, anchor, content))],
-            ["doc_id", "start", "windows", "anchor", "content"],
+            [batch.column(0).take(pa.array(text)), *map(pa.array, facts)],
+            ["doc_id", "start", "windows", "before", "core", "content"],
         )
 
 
-def _single_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges that begin at ``starts``, and the index of the range of each."""
+    owner = np.repeat(np.arange(len(starts)), lengths)
+    first = np.cumsum(lengths) - lengths
+    return starts[owner] + np.arange(len(owner)) - first[owner], owner
+
+
+def _cut_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of the given runs, with the hash of each window."""
     for batch in text_slices(batches, 1):
         data, offsets = text_bytes(batch.column(1))
         span = SpanHasher(data)
-        for i, runs in enumerate(batch.column(2).to_pylist()):
-            size = offsets[i + 1] - offsets[i] - WINDOW + 1
-            at = np.concatenate([np.arange(r["start"], min(r["start"] + r["windows"], size)) for r in runs])
-            alone = np.concatenate([np.full(max(min(r["windows"], size - r["start"]), 0), r["alone"]) for r in runs])
-            if len(at):
-                hashes = span(at + offsets[i], at + offsets[i] + WINDOW).view(np.int64)
-                ids = batch.column(0).take(pa.array(np.full(len(at), i)))
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(at), pa.array(hashes), pa.array(alone)], ["doc_id", "start", "window", "alone"]
-                )
+        runs = batch.column(2).flatten()
+        text = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(batch.column(2))))
+        start, windows, before = (np.asarray(column) for column in runs.flatten())
+        # rows that repeat an id get each other's runs, which may pass the end of a shorter text
+        inside = start + windows + WINDOW - 1 <= np.diff(offsets)[text]
+        text, start, windows, before = (values[inside] for values in (text, start, windows, before))
+        anchor = start + before + offsets[text]
+        nearest = before - windows + 1  # distance from the last window's start to the anchor
+        block, run = _ranges(nearest // BLOCK, before // BLOCK - nearest // BLOCK + 1)
+        low = np.maximum(nearest[run], block * BLOCK)
+        high = np.minimum(before[run], block * BLOCK + BLOCK - 1)
+        first, sizes = anchor[run] - high, high - low + 1
+        shared = anchor[run] - block * BLOCK
+        core = span(shared, shared - BLOCK + 1 + WINDOW)
+        content = span(first, first + sizes - 1 + WINDOW)
+        each, _ = _ranges(first, sizes)
+        hashes = pa.array(span(each, each + WINDOW).view(np.int64))
+        bounds = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+        facts = (first - offsets[text[run]], sizes, high, core.view(np.int64), content.view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0).take(pa.array(text[run])), *map(pa.array, facts), pa.ListArray.from_arrays(bounds, hashes)],
+            ["doc_id", "start", "windows", "before", "core", "content", "hashes"],
+        )
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,40 +160,46 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         spark.sparkContext._jvm.System.gc()
         return spark.read.parquet(f"{folder}/{name}")
 
-    runs = stored(
-        docs.mapInArrow(_cut_runs, "doc_id long, start long, windows long, anchor long, content long"), "runs"
-    )
-    contents = stored(
-        runs.groupBy("anchor", "content").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows")).alias("run")
+    def sort_out(pieces: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """Pieces that are repeated entirely, and one of each content that may hold repeated windows."""
+        contents = stored(
+            pieces.groupBy("core", "content").agg(
+                F.count("*").alias("copies"), F.min(F.struct("doc_id", "start", "windows", "before")).alias("piece")
+            ),
+            f"{name}-contents",
+        )
+        repeated = contents.where("copies > 1").select("core", "content")
+        whole = stored(
+            pieces.join(repeated, ["core", "content"]).select("doc_id", "start", "windows"), f"{name}-whole"
+        )
+        mixed = contents.groupBy("core").agg(F.count("*").alias("n")).where("n > 1").select("core")
+        unclear = stored(contents.join(mixed, "core").select("piece.*"), f"{name}-unclear")
+        remove_folder(spark, f"{folder}/{name}-contents")
+        return whole, unclear
+
+    whole_runs, unclear = sort_out(stored(docs.mapInArrow(_cut_runs, PIECES), "runs"), "runs")
+    remove_folder(spark, f"{folder}/runs")
+    unclear = unclear.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "before")).alias("runs"))
+    blocks = stored(docs.join(unclear, "doc_id").mapInArrow(_cut_blocks, f"{PIECES}, hashes array<long>"), "blocks")
+    whole_blocks, unclear = sort_out(blocks.drop("hashes"), "blocks")
+    single = stored(
+        blocks.join(unclear.select("doc_id", "start"), ["doc_id", "start"]).select(
+            "doc_id", "start", F.posexplode("hashes").alias("at", "window")
         ),
-        "contents",
-    )
-    repeated = contents.where("copies > 1").select("anchor", "content")
-    whole = stored(runs.join(repeated, ["anchor", "content"]).select("doc_id", "start", "windows"), "whole")
-    mixed = contents.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    unclear = stored(
-        contents.join(mixed, "anchor")
-        .select("run.*", (F.col("copies") == 1).alias("alone"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("start", "windows", "alone")).alias("runs")),
-        "unclear",
+        "single",
     )
-    for done in ("runs", "contents"):  # the two large tables written above
-        remove_folder(spark, f"{folder}/{done}")
-
-    # hashed twice rather than stored: single windows outnumber all else
-    single = docs.join(unclear, "doc_id").mapInArrow(
-        _single_windows, "doc_id long, start long, window long, alone boolean"
-    )
-    repeated = stored(single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window"), "windows")
+    remove_folder(spark, f"{folder}/blocks")
+    repeated = single.groupBy("window").agg(F.count("*").alias("n")).where("n > 1").select("window")
     edges = stored(
-        single.where("alone").join(repeated, "window").select("doc_id", "start", F.lit(1).cast("long").alias("windows")),
+        single.join(repeated, "window").select(
+            "doc_id", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("windows")
+        ),
         "edges",
     )
 
     cuts = (
-        whole.union(edges)
+        whole_runs.union(whole_blocks)
+        .union(edges)
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("start", "windows")).alias("cuts"))
     )

@@ -163,3 +163,28 @@ def pagerank_convergence(edges: DataFrame, nodes: DataFrame, alpha: float = 0.85
         trace,
     )
     return spark.createDataFrame(trace, schema)
+
+
+def hop_distances(edges: DataFrame, nodes: DataFrame, sources: Iterable[str]) -> DataFrame:
+    """``(node_id, hops)``: the fewest edges from any source to each node, null when none leads there.
+
+    Breadth-first: every round joins the edges with the nodes found in the round
+    before, so the number of rounds is the greatest distance.  A source that is
+    not a node is an error.
+    """
+    sources = sorted(set(sources))
+    spark = nodes.sparkSession
+    known = {r.node_id for r in nodes.where(F.col("node_id").isin(sources)).select("node_id").distinct().collect()}
+    if missing := [s for s in sources if s not in known]:
+        raise ValueError(f"sources that are not nodes: {missing}")
+    edges = reliable_checkpoint(edges.where("src != dst").select("src", "dst").distinct())
+    reached = spark.createDataFrame([(s, 0) for s in sources], "node_id string, hops int")
+    hops = 0
+    while True:
+        last = reached.where(F.col("hops") == hops).select(F.col("node_id").alias("src"))
+        found = edges.join(last, "src").select(F.col("dst").alias("node_id")).distinct()
+        hops += 1
+        fresh = found.join(reached, "node_id", "left_anti").select("node_id", F.lit(hops).alias("hops"))
+        reached = reliable_checkpoint(reached.union(fresh))
+        if reached.where(F.col("hops") == hops).isEmpty():
+            return nodes.select("node_id").join(reached, "node_id", "left")

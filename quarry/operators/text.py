@@ -245,3 +245,13 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001, col: str = "line"
     return counts.where(F.col("count").cast("double") >= F.lit(share) * total).select(
         "token", F.col("count").alias("est_count")
     )
+
+
+def word_count_by_file(lines: DataFrame, col: str = "line", file_col: str = "file_name") -> DataFrame:
+    """``(token, count, files)``: occurrences of every token, and the number of files that hold it."""
+    per_file = (
+        lines.select(file_col, F.explode(tokens(col)).alias("token"))
+        .groupBy("token", file_col)
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    return per_file.groupBy("token").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("files"))

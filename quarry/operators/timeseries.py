@@ -242,3 +242,23 @@ def split_train_test(df: DataFrame, test_size: float = 0.2, seed: int = 42,
 def label_balance(labelled: DataFrame, by: Sequence[str] = ("exchange",)) -> DataFrame:
     """Rows per group and label value."""
     return labelled.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))
+
+
+def hourly_candles(candles: DataFrame) -> DataFrame:
+    """One candle per exchange and UTC hour from the usable one-minute candles.
+
+    A minute with a null or NaN price or volume is not usable, and a repeated
+    minute counts once.  Open and close come from the hour's first and last
+    usable minute, in whatever order the rows are stored.
+    """
+    measures = ["open", "high", "low", "close", "volume"]
+    usable = candles.dropDuplicates(["exchange", "timestamp"]).dropna(subset=measures)
+    hour = F.timestamp_seconds(F.floor(F.col("timestamp") / 3600) * 3600)
+    return usable.groupBy("exchange", hour.alias("hour_start")).agg(
+        F.min_by("open", "timestamp").alias("price_open"),
+        F.max("high").alias("price_high"),
+        F.min("low").alias("price_low"),
+        F.max_by("close", "timestamp").alias("price_close"),
+        F.sum("volume").alias("volume_btc"),
+        F.count(F.lit(1)).alias("candles"),
+    )

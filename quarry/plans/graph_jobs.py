@@ -68,3 +68,9 @@ def personalized_pagerank_top20_job(
     out_dir = out_dir or run_dir(spark, "personalized_pagerank_top")
     export_csv(top, f"{out_dir}/personalized_pagerank_top", single_file=True)
     return top
+
+
+def peer_hop_distance_job(spark: SparkSession, tables_dir: str, sources=DEFAULT_SOURCES) -> DataFrame:
+    """How many hops a message from ``sources`` needs to reach every node."""
+    lines = _lines(spark, tables_dir)
+    return graph.hop_distances(graph.adjacency_edges(lines), graph.graph_nodes(lines), sources)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import logging
 from datetime import datetime, timezone
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,15 @@ from pyspark.sql import functions as F
 from quarry.operators import direction_model, ledger, learn, timeseries
 from quarry.session import run_dir
 from quarry.sources.paths import committed
-from quarry.sources.tables import export_csv, load_table, read_prices, read_table, scan_binary_files, write_table
+from quarry.sources.tables import (
+    export_csv,
+    load_table,
+    read_candle_csv,
+    read_prices,
+    read_table,
+    scan_binary_files,
+    write_table,
+)
 from quarry.sources.textfiles import METRICS_SCHEMA, log_metrics
 
 log = logging.getLogger(__name__)
@@ -127,6 +136,25 @@ def minute_features_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return read_table(spark, f"{out_dir}/features")
 
 
+def candle_csv_features(block_files: DataFrame, candle_files: dict[str, str], out_dir: str | None = None) -> DataFrame:
+    """The minute feature table from CSV candles; ``candle_files`` gives each exchange's path.
+
+    The files need not name their exchange nor hold the optional columns, which
+    are then null.
+    """
+    spark = block_files.sparkSession
+    out_dir = out_dir or run_dir(spark, "candle_csv_features")
+    candles = reduce(DataFrame.unionByName, [read_candle_csv(spark, p, e) for e, p in candle_files.items()])
+    tx = ingest_transactions(block_files, f"{out_dir}/transactions")
+    write_table(build_features(candles, tx), f"{out_dir}/features", mode="overwrite")
+    return read_table(spark, f"{out_dir}/features")
+
+
+def hourly_candles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles per exchange."""
+    return timeseries.hourly_candles(_candles(spark, tables_dir))
+
+
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_features(_candles(spark, tables_dir), _transactions(spark, tables_dir))
 

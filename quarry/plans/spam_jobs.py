@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import learn
-from quarry.session import run_dir
+from quarry.session import reliable_checkpoint, run_dir
 from quarry.sources.tables import load_table, read_table, write_table
 from quarry.sources.textfiles import read_model, read_predictions, write_model, write_predictions
 
@@ -191,3 +191,44 @@ def shuffle_stability_study_job(
     out_dir = out_dir or run_dir(spark, "stability_study")
     write_table(report, f"{out_dir}/report")
     return read_table(spark, f"{out_dir}/report")
+
+
+def spam_train_evaluate_job(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, learning_rate: float = 0.002, epochs: int = 10
+) -> DataFrame:
+    """Train and store the spam models, apply the stored ones, and report how well they rank spam.
+
+    Each model, and the vote of the group_x and group_y models, is tested on the
+    test documents and on the group_x training documents.  Models, predictions
+    and the report stay under ``out_dir``.
+    """
+    out_dir = out_dir or run_dir(spark, "spam_train_evaluate")
+    write_model(train_sgd_sharded(spark, tables_dir, learning_rate, epochs), f"{out_dir}/models", mode="overwrite")
+    weights = read_model(spark, f"{out_dir}/models")
+
+    tested = (TEST_SET, "group_x")
+    rows = instances(spark, tables_dir).where(F.col("dataset").isin(list(tested)))
+    names = rows.select("line_id", F.col("dataset").alias("tested_on"))
+    scores = reliable_checkpoint(learn.score_linear(rows, weights, TRAINING_SETS))
+    vote = learn.ensemble(scores.where(F.col("model").isin("group_x", "group_y")), "vote")
+    scores = scores.withColumnRenamed("model", "evaluation").unionByName(
+        vote.withColumn("evaluation", F.lit("vote_group_x_group_y"))
+    )
+    by = ("evaluation", "tested_on")
+    write_predictions(scores.join(names, "line_id"), f"{out_dir}/predictions", mode="overwrite", by=by)
+
+    labels = qrels(spark, tables_dir).select(F.lit(TEST_SET).alias("tested_on"), "doc_id", "label").unionByName(
+        rows.where("dataset = 'group_x'").select(F.col("dataset").alias("tested_on"), "doc_id", "label")
+    )
+    examples = read_predictions(spark, f"{out_dir}/predictions", by).join(labels, ["tested_on", "doc_id"])
+    evaluations = [*TRAINING_SETS, "vote_group_x_group_y"]
+    every = spark.createDataFrame([(e, t) for e in evaluations for t in tested], "evaluation string, tested_on string")
+    positives = F.coalesce("positives", F.lit(0)).cast("long")
+    report = every.join(learn.roc_auc(examples, by), list(by), "left").select(
+        *by,
+        (positives + F.coalesce("negatives", F.lit(0))).cast("long").alias("examples"),
+        positives.alias("positives"),
+        "auc",
+    )
+    write_table(report, f"{out_dir}/report", mode="overwrite")
+    return read_table(spark, f"{out_dir}/report")

@@ -157,3 +157,12 @@ def approx_distinct_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_heavy_hitter_words(spark: SparkSession, tables_dir: str, share: float = 0.001) -> DataFrame:
     """Words that make up at least ``share`` of all token occurrences."""
     return text.heavy_hitter_words(corpus(spark, tables_dir), share=share)
+
+
+def count_words_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Word counts over a library of text files, stored as ``path/file_name=<name>/`` text parts.
+
+    A long text may be split into parts; it counts as one file.
+    """
+    lines = spark.read.schema("line string, file_name string").text(path)
+    return text.word_count_by_file(lines)

@@ -66,6 +66,21 @@ def read_prices(spark: SparkSession, path: str, schema=None, exchange: str | Non
     return prices if exchange is None or "exchange" in raw.columns else prices.withColumn("exchange", F.lit(exchange))
 
 
+def read_candle_csv(spark: SparkSession, path: str, exchange: str) -> DataFrame:
+    """Candles of one exchange with every table column as double; absent columns are null.
+
+    Columns are found by the header and cast, so no pass over the files is spent
+    on guessing types.
+    """
+    raw = spark.read.option("header", "true").csv(path)
+    names = [c.lower().replace("(", "").replace(")", "") for c in CANDLE_CSV_COLUMNS]
+    measures = [
+        (F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("double").alias(name)
+        for c, name in zip(CANDLE_CSV_COLUMNS, names)
+    ]
+    return raw.select(F.lit(exchange).alias("exchange"), *measures)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet; ``mode="overwrite"`` replaces earlier output at ``path``."""
     writer = df.write.mode(mode)

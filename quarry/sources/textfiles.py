@@ -48,16 +48,21 @@ def read_model(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Store ``(doc_id, score, prediction)`` as ``docid,score,label`` lines without header."""
+def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists", by: tuple[str, ...] = ()) -> None:
+    """Store ``(doc_id, score, prediction)`` as ``docid,score,label`` lines without header.
+
+    Rows with different values in the columns ``by`` go to folders of their own.
+    """
     ship_package(predictions.sparkSession)
-    predictions.select(F.concat_ws(",", "doc_id", fixed5("score"), "prediction").alias("value")).write.mode(mode).text(path)
+    lines = predictions.select(*by, F.concat_ws(",", "doc_id", fixed5("score"), "prediction").alias("value"))
+    lines.write.mode(mode).partitionBy(*by).text(path)
 
 
-def read_predictions(spark: SparkSession, path: str) -> DataFrame:
-    """Reload stored predictions as ``(doc_id, score, prediction)``; short lines are skipped."""
-    f = spark.read.text(path).select(F.split("value", ",").alias("_f")).where(F.size("_f") >= 2)
+def read_predictions(spark: SparkSession, path: str, by: tuple[str, ...] = ()) -> DataFrame:
+    """Reload stored predictions as ``(*by, doc_id, score, prediction)``; short lines are skipped."""
+    f = spark.read.text(path).select(*by, F.split("value", ",").alias("_f")).where(F.size("_f") >= 2)
     return f.select(
+        *by,
         F.col("_f")[0].alias("doc_id"),
         F.col("_f")[1].cast("double").alias("score"),
         F.get(F.col("_f"), 2).alias("prediction"),

@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers have forms that
 can be checked.  Other identifiers are found by bootstrapping: known entities
-(the checked ones and long hexadecimal keys) are the seeds; the words before
-them are lexical patterns.  Patterns and the strings they introduce form a
+(the checked ones and long hexadecimal keys) are the seeds; the one, two and
+three words before them are lexical patterns.  Patterns and the strings they introduce form a
 graph, on which Spark scores both sides in turn: a pattern is as good as the
 share of its strings that are trusted, a string as good as its best pattern.
 Patterns with a high score then reveal the identifiers that no form describes.
@@ -31,7 +31,9 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
 IDENTIFIER = re.compile(r"[A-Za-z0-9_/+=.@-]")
 IDENTIFIER_TAIL = re.compile(r"[A-Za-z0-9_/+=.@-]*")
-CONTEXT = re.compile(r"""\S+\s+\S+\s*["'(<]?$""")
+OPENING = ("'", '"', "(", "<")
+CONTEXT_WORDS = 3
+CONTEXT_CHARS = 200
 KEY = re.compile(r"(?=.*[0-9])(?=.*[a-f])[0-9a-f]{32,}", re.IGNORECASE)
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -68,12 +70,15 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def find_candidates(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[str, str, int, int, bool]]:
-    """Strings of six or more characters with a digit, each after two words.
+def contexts(text: str, start: int) -> list[str]:
+    """The last one, two and three words before ``start``, in lower case; fewer near the start of the text."""
+    before = text[max(0, start - CONTEXT_CHARS) : start]
+    words = (before[:-1] if before[-1:] in OPENING else before).lower().split()[-CONTEXT_WORDS:]
+    return [" ".join(words[at:]) for at in range(len(words))]
 
-    Gives (pattern, string, start, end, whether it is a seed); the pattern is the
-    lower-cased context before the string.
-    """
+
+def find_candidates(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[int, int, bool]]:
+    """Strings of six or more characters with a digit, as (start, end, whether it is a seed)."""
     known = {start: end for _, start, end in entities}
     found, last = [], 0
     for digits in DIGITS.finditer(text):
@@ -84,10 +89,23 @@ def find_candidates(text: str, entities: list[tuple[str, int, int]]) -> list[tup
             start -= 1
         end = known.get(start) or IDENTIFIER_TAIL.match(text, digits.end()).end()
         last = end
-        before = CONTEXT.search(text[max(0, start - 40) : start]) if end - start >= 6 else None
-        if before:
-            value = text[start:end]
-            found.append((before[0].lower(), value, start, end, start in known or bool(KEY.fullmatch(value))))
+        if end - start >= 6:
+            found.append((start, end, start in known or bool(KEY.fullmatch(text, start, end))))
+    return found
+
+
+def find_revealed(text: str, entities: list[tuple[str, int, int]], trusted: frozenset[str]) -> list[tuple[str, int, int]]:
+    """Candidates that a trusted pattern introduces and that overlap no checked entity."""
+    if not trusted:
+        return []
+    taken = sorted((start, end) for _, start, end in entities)
+    found, at, covered = [], 0, 0
+    for start, end, _ in find_candidates(text, entities):
+        while at < len(taken) and taken[at][0] < end:
+            covered = max(covered, taken[at][1])
+            at += 1
+        if covered <= start and not trusted.isdisjoint(contexts(text, start)):
+            found.append(("other", start, end))
     return found
 
 
@@ -109,6 +127,28 @@ def trusted_patterns(uses: DataFrame, *, rounds: int = 3, min_strings: int = 5,
     return patterns.where(F.col("score") >= min_score).select("pattern")
 
 
+def learn_patterns(docs: DataFrame) -> frozenset[str]:
+    """The patterns that introduce personal data in ``docs``; only these reach the driver."""
+    ship_package(docs.sparkSession)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, 0):
+            uses = {
+                (pattern, text[start:end], seed)
+                for text in batch.column(0).to_pylist()
+                if text
+                for start, end, seed in find_candidates(text, find_entities(text))
+                for pattern in contexts(text, start)
+            }
+            columns = zip(*uses) if uses else ((), (), ())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], ["pattern", "value", "seed"]
+            )
+
+    uses = docs.select("text").mapInArrow(scan, "pattern string, value string, seed boolean")
+    return frozenset(row.pattern for row in trusted_patterns(uses).collect())
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """Find personal data in every whole text.
 
@@ -118,63 +158,52 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     start, end`` in characters, end exclusive.  Null texts have no spans.
     Strings that overlap a checked entity are not revealed again.
     """
-    ship_package(docs.sparkSession)
+    trusted = learn_patterns(docs)
+    span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    def as_array(spans: list[list[tuple[str, int, int]]]) -> pa.Array:
+        return pa.array([[dict(zip(("kind", "start", "end"), s)) for s in found] for found in spans], span)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        use = pa.struct(
-            [("pattern", pa.string()), ("value", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("seed", pa.bool_())]
-        )
         for batch in text_slices(batches, 1):
-            entities = [find_entities(t or "") for t in batch.column(1).to_pylist()]
-            candidates = [find_candidates(t or "", e) for t, e in zip(batch.column(1).to_pylist(), entities)]
-            named = [[dict(zip(("kind", "start", "end"), e)) for e in found] for found in entities]
-            uses = [[dict(zip(("pattern", "value", "start", "end", "seed"), c)) for c in found] for found in candidates]
+            texts = [t or "" for t in batch.column(1).to_pylist()]
+            entities = [find_entities(t) for t in texts]
+            revealed = [find_revealed(t, e, trusted) for t, e in zip(texts, entities)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(named, span), pa.array(uses, pa.list_(use))], ["doc_id", "entities", "uses"]
+                [batch.column(0), as_array(entities), as_array(revealed)], ["doc_id", "entities", "revealed"]
             )
 
-    use_type = "array<struct<pattern:string,value:string,start:int,end:int,seed:boolean>>"
-    scanned = docs.select("doc_id", "text").mapInArrow(scan, f"doc_id long, entities {SPANS}, uses {use_type}")
-    scanned = reliable_checkpoint(scanned.withColumn("row", F.monotonically_increasing_id()))
-    uses = scanned.where(F.size("uses") > 0).select("row", "entities", F.inline("uses"))
-    free = ~F.exists("entities", lambda e: (e["start"] < F.col("end")) & (F.col("start") < e["end"]))
-    revealed = (
-        uses.where(free)
-        .join(trusted_patterns(uses.select("pattern", "value", "seed")), "pattern")
-        .groupBy("row")
-        .agg(F.sort_array(F.collect_list(F.struct(F.lit("other").alias("kind"), "start", "end"))).alias("revealed"))
-    )
-    return scanned.join(revealed, "row", "left").select(
-        "doc_id", "entities", F.coalesce("revealed", F.array().cast(SPANS)).alias("revealed")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        scan, f"doc_id long, entities {SPANS}, revealed {SPANS}"
     )
 
 
 def redact(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets, such as ``[EMAIL]``.
 
-    Keeps every row and column.  ``doc_id`` must be unique.  Overlapping spans
-    are replaced together, under the first one's kind; null texts stay null.
+    Keeps every row and column.  Overlapping spans are replaced together, under
+    the first one's kind; null texts stay null.
     """
-    spans = find_personal_data(docs).select("doc_id", F.concat("entities", "revealed").alias("spans"))
-    columns = docs.columns
-    at = columns.index("text")
+    trusted = learn_patterns(docs)
+    at = docs.columns.index("text")
+
+    def replace(text: str | None) -> str | None:
+        if text is None:
+            return None
+        entities = find_entities(text)
+        parts, last = [], 0
+        for kind, start, end in sorted(entities + find_revealed(text, entities, trusted), key=lambda s: (s[1], -s[2])):
+            if start >= last:
+                parts += [text[last:start], f"[{kind.upper()}]"]
+            last = max(last, end)
+        return "".join(parts) + text[last:]
 
-    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, at):
-            texts = []
-            for text, found in zip(batch.column(at).to_pylist(), batch.column(len(columns)).to_pylist()):
-                parts, last = [], 0
-                for s in sorted(found or (), key=lambda s: (s["start"], -s["end"])):
-                    if s["start"] >= last:
-                        parts += [text[last : s["start"]], f"[{s['kind'].upper()}]"]
-                    last = max(last, s["end"])
-                texts.append(text if text is None else "".join(parts) + text[last:])
-            arrays = [*batch.columns[:at], pa.array(texts, pa.string()), *batch.columns[at + 1 : len(columns)]]
-            yield pa.RecordBatch.from_arrays(arrays, columns)
-
-    touched = spans.where(F.size("spans") > 0)
-    return docs.join(touched, "doc_id", "left").select(*columns, "spans").mapInArrow(replace, docs.schema)
+            texts = pa.array(map(replace, batch.column(at).to_pylist()), pa.string())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:at], texts, *batch.columns[at + 1 :]], batch.schema.names)
+
+    return docs.mapInArrow(scan, docs.schema)
 
 
 def count_personal_data(docs: DataFrame) -> DataFrame:

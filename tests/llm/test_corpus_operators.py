@@ -164,6 +164,16 @@ def test_context_reveals_identifiers(spark):
     assert [(s.start, s.end) for s in found[100]] == [(17, 27)] and found[101] == []
 
 
+def test_one_word_reveals_identifiers(spark):
+    """The word before the cue differs each time; keys and passport numbers are made up for the test."""
+    keys = [hashlib.sha1(str(i).encode()).hexdigest() for i in range(30)]
+    rows = [(i, f"{prose(i, 9)[:-1]}{i} passport: {k} {prose(i + 99, 5)}") for i, k in enumerate(keys)]
+    rows += [(100, "Passport: X1234567"), (101, "yesterday Passport: X7654321 came")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    redacted = {r.doc_id: r.text for r in personal_data.redact(table).collect()}
+    assert (redacted[100], redacted[101]) == ("Passport: [OTHER]", "yesterday Passport: [OTHER] came")
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)).round(3)

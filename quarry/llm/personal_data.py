@@ -70,43 +70,64 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def contexts(text: str, start: int) -> list[str]:
-    """The last one, two and three words before ``start``, in lower case; fewer near the start of the text."""
-    before = text[max(0, start - CONTEXT_CHARS) : start]
-    words = (before[:-1] if before[-1:] in OPENING else before).lower().split()[-CONTEXT_WORDS:]
+def fold(text: str) -> str:
+    """``text`` in lower case, with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+
+
+def contexts(folded: str, start: int) -> list[str]:
+    """The last one, two and three words before ``start``; fewer near the start of the text."""
+    before = folded[max(0, start - CONTEXT_CHARS) : start]
+    words = (before[:-1] if before[-1:] in OPENING else before).split()[-CONTEXT_WORDS:]
     return [" ".join(words[at:]) for at in range(len(words))]
 
 
 def find_candidates(text: str, entities: list[tuple[str, int, int]]) -> list[tuple[int, int, bool]]:
-    """Strings of six or more characters with a digit, as (start, end, whether it is a seed)."""
+    """All checked entities, and strings of six or more characters with a digit.
+
+    Gives (start, end, whether it is a seed).
+    """
     known = {start: end for _, start, end in entities}
-    found, last = [], 0
+    found, last = [(start, end, True) for _, start, end in entities], 0
     for digits in DIGITS.finditer(text):
         start = digits.start()
         if start < last:
             continue
         while start > last and IDENTIFIER.match(text, start - 1):
             start -= 1
-        end = known.get(start) or IDENTIFIER_TAIL.match(text, digits.end()).end()
-        last = end
-        if end - start >= 6:
-            found.append((start, end, start in known or bool(KEY.fullmatch(text, start, end))))
+        last = known.get(start) or IDENTIFIER_TAIL.match(text, digits.end()).end()
+        if last - start >= 6 and start not in known:
+            found.append((start, last, bool(KEY.fullmatch(text, start, last))))
     return found
 
 
-def find_revealed(text: str, entities: list[tuple[str, int, int]], trusted: frozenset[str]) -> list[tuple[str, int, int]]:
-    """Candidates that a trusted pattern introduces and that overlap no checked entity."""
-    if not trusted:
-        return []
+def compile_cues(patterns: frozenset[str]) -> re.Pattern:
+    """Finds strings of six or more characters, with a digit or not, after the last word of a pattern."""
+    words = sorted({re.escape(pattern.split()[-1]) for pattern in patterns})
+    return re.compile(rf"""(?<!\S)(?:{"|".join(words)})\s*["'(<]?(?<![A-Za-z0-9_/+=.@-])(?=([A-Za-z0-9_/+=.@-]{{6,}}))""")
+
+
+def find_introduced(
+    text: str, entities: list[tuple[str, int, int]], patterns: frozenset[str], cues: re.Pattern
+) -> Iterator[tuple[int, int, set[str]]]:
+    """Strings that ``patterns`` introduce and that overlap no checked entity, as (start, end, their patterns)."""
     taken = sorted((start, end) for _, start, end in entities)
-    found, at, covered = [], 0, 0
-    for start, end, _ in find_candidates(text, entities):
+    folded, at, covered = fold(text), 0, 0
+    for m in cues.finditer(folded):
+        start, end = m.start(1), IDENTIFIER_TAIL.match(text, m.start(1)).end()
         while at < len(taken) and taken[at][0] < end:
             covered = max(covered, taken[at][1])
             at += 1
-        if covered <= start and not trusted.isdisjoint(contexts(text, start)):
-            found.append(("other", start, end))
-    return found
+        if covered <= start and (found := patterns.intersection(contexts(folded, start))):
+            yield start, end, found
+
+
+def find_revealed(
+    text: str, entities: list[tuple[str, int, int]], trusted: frozenset[str], cues: re.Pattern
+) -> list[tuple[str, int, int]]:
+    """The strings that a trusted pattern introduces, of kind ``other``."""
+    return [("other", start, end) for start, end, _ in find_introduced(text, entities, trusted, cues)] if trusted else []
 
 
 def trusted_patterns(uses: DataFrame, *, rounds: int = 3, min_strings: int = 5, min_score: float = 0.8) -> DataFrame:
@@ -127,26 +148,49 @@ def trusted_patterns(uses: DataFrame, *, rounds: int = 3, min_strings: int = 5,
     return patterns.where(F.col("score") >= min_score).select("pattern")
 
 
-def learn_patterns(docs: DataFrame) -> frozenset[str]:
-    """The patterns that introduce personal data in ``docs``; only these reach the driver."""
-    ship_package(docs.sparkSession)
+def _uses(docs: DataFrame, patterns: frozenset[str] | None = None) -> DataFrame:
+    """Which pattern introduces which string: ``pattern, value, seed``.
+
+    Without ``patterns``, any words before entities and strings with a digit;
+    else these patterns only, before every string.
+    """
+    cues = compile_cues(patterns or frozenset())
+
+    def find(text: str) -> Iterator[tuple[str, str, bool]]:
+        entities = find_entities(text)
+        if patterns:
+            for start, end, found in find_introduced(text, entities, patterns, cues):
+                yield from ((pattern, text[start:end], False) for pattern in found)
+        else:
+            folded = fold(text)
+            for start, end, seed in find_candidates(text, entities):
+                yield from ((pattern, text[start:end], seed) for pattern in contexts(folded, start))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0):
-            uses = {
-                (pattern, text[start:end], seed)
-                for text in batch.column(0).to_pylist()
-                if text
-                for start, end, seed in find_candidates(text, find_entities(text))
-                for pattern in contexts(text, start)
-            }
+            uses = {use for text in batch.column(0).to_pylist() if text for use in find(text)}
             columns = zip(*uses) if uses else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], ["pattern", "value", "seed"]
             )
 
-    uses = docs.select("text").mapInArrow(scan, "pattern string, value string, seed boolean")
-    return frozenset(row.pattern for row in trusted_patterns(uses).collect())
+    return docs.select("text").mapInArrow(scan, "pattern string, value string, seed boolean")
+
+
+def learn_patterns(docs: DataFrame) -> frozenset[str]:
+    """The patterns that introduce personal data in ``docs``; only these reach the driver.
+
+    Entities and strings with a digit are few, so they are scored first.  The
+    patterns that are good so far are scored again with every string that they
+    introduce, which sorts out common words.
+    """
+    ship_package(docs.sparkSession)
+    special = reliable_checkpoint(_uses(docs).groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
+    likely = frozenset(row.pattern for row in trusted_patterns(special).collect())
+    if not likely:
+        return likely
+    uses = special.unionByName(_uses(docs, likely))
+    return likely & frozenset(row.pattern for row in trusted_patterns(uses).collect())
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -159,6 +203,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Strings that overlap a checked entity are not revealed again.
     """
     trusted = learn_patterns(docs)
+    cues = compile_cues(trusted)
     span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def as_array(spans: list[list[tuple[str, int, int]]]) -> pa.Array:
@@ -168,7 +213,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         for batch in text_slices(batches, 1):
             texts = [t or "" for t in batch.column(1).to_pylist()]
             entities = [find_entities(t) for t in texts]
-            revealed = [find_revealed(t, e, trusted) for t, e in zip(texts, entities)]
+            revealed = [find_revealed(t, e, trusted, cues) for t, e in zip(texts, entities)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), as_array(entities), as_array(revealed)], ["doc_id", "entities", "revealed"]
             )
@@ -185,6 +230,7 @@ def redact(docs: DataFrame) -> DataFrame:
     the first one's kind; null texts stay null.
     """
     trusted = learn_patterns(docs)
+    cues = compile_cues(trusted)
     at = docs.columns.index("text")
 
     def replace(text: str | None) -> str | None:
@@ -192,7 +238,7 @@ def redact(docs: DataFrame) -> DataFrame:
             return None
         entities = find_entities(text)
         parts, last = [], 0
-        for kind, start, end in sorted(entities + find_revealed(text, entities, trusted), key=lambda s: (s[1], -s[2])):
+        for kind, start, end in sorted(entities + find_revealed(text, entities, trusted, cues), key=lambda s: (s[1], -s[2])):
             if start >= last:
                 parts += [text[last:start], f"[{kind.upper()}]"]
             last = max(last, end)

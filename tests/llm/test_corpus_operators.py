@@ -174,6 +174,15 @@ def test_one_word_reveals_identifiers(spark):
     assert (redacted[100], redacted[101]) == ("Passport: [OTHER]", "yesterday Passport: [OTHER] came")
 
 
+def test_addresses_without_digits_reveal_names(spark):
+    """Addresses and user names, all made up for the test, have no digit."""
+    names = ["".join(random.Random(i).choices("klmnopqr", k=7)) for i in range(30)]
+    rows = [(i, f"{prose(i, 9)} login: {n}@example.org {prose(i + 99, 5)}") for i, n in enumerate(names)]
+    rows += [(100, "then login: annleeroot came"), (101, "then annleeroot came")]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: [(s.start, s.end) for s in r.revealed] for r in found if r.revealed} == {100: [(12, 22)]}
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)).round(3)

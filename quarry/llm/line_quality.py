@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -81,8 +81,20 @@ def line_fails(line: Column) -> Column:
     navigation = (noise >= 3) & (_count(line, "|»›") >= 3)
     shouting = (length >= 10) & (_count(line, r"\p{Lu}") * 5 > length * 2)
     ended = F.substring(line, -8, 8).rlike(r"""[.!?:;,…。！？"'”’)\]][\x20\x09-\x0D]*$""")
-    boilerplate = _bind(F.lower(line), lambda lower: reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE)))
-    return navigation | (noise * 25 > length) | shouting | ((length < 30) & ~ended) | boilerplate
+    return navigation | (noise * 25 > length) | shouting | ((length < 30) & ~ended) | _is_boilerplate(line)
+
+
+def _is_boilerplate(line: Column) -> Column:
+    """Whether template phrases make up a fifth of the line or more; prose that mentions one stays."""
+
+    def phrase_chars(lower: Column) -> Column:
+        return reduce(add, (F.regexp_count(lower, F.lit(phrase)) * len(phrase) for phrase in BOILERPLATE))
+
+    def substantial(lower: Column) -> Column:
+        found = reduce(or_, (lower.contains(phrase) for phrase in BOILERPLATE))
+        return found & (phrase_chars(lower) * 5 >= F.length(lower))
+
+    return _bind(F.lower(line), substantial)
 
 
 def clean_lines(

@@ -116,6 +116,13 @@ def test_navigation_lines_go(spark):
     assert row.kept and row.clean_text == prose(4, 80) + "\n" + prose(5, 80)
 
 
+def test_prose_may_mention_a_template_phrase(spark):
+    article = prose(4, 80)[:-1] + " the privacy policy of the town, " + prose(5, 80)
+    text = article + "\nBy using this site you accept our privacy policy and terms of use."
+    row = line_quality.clean_lines(spark.createDataFrame([(text,)], "text string")).first()
+    assert row.kept and row.clean_text == article
+
+
 def test_overlapping_sources_share_words():
     sizes, members = {"a": 10, "ab": 10, "b": 4}, {"a": ("A",), "ab": ("A", "B"), "b": ("B",)}
     taken = source_mix.route_patterns(sizes, members, {"A": 10, "B": 14}, 2)

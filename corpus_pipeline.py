@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage reads what the one before it kept, as Parquet, and writes its result
-for the next one, so a stopped run loses one stage at most.
+for the next one, so a stopped run loses one stage at most.  The first stage
+gives every row a key of its own, ``row_id``, because document ids may be
+missing or repeated; the last stage drops it.
 """
 
 from __future__ import annotations
@@ -23,14 +25,17 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Remove failing lines, and documents that are short, repetitive or lose too much text."""
     judged = clean_lines(docs).where("kept")
     return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
-        docs.columns
+        *docs.columns, F.monotonically_increasing_id().alias("row_id")
     )
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    first = link_similar(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep the document with the smallest id of each group of near-duplicates; missing ids come last."""
+    groups = link_similar(docs.select(F.col("row_id").alias("doc_id"), "text"))
+    grouped = docs.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
+    first = grouped.groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id"))
+    return docs.join(first, "row_id", "left_semi").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +45,10 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the source mix leaves out; one taken twice has two rows."""
-    sized = docs.select("doc_id", F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
-    copies = mix_sources(sized).where("taken > 0").select("doc_id", F.expr("int(taken / size)").alias("copies"))
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    sized = docs.select(F.col("row_id").alias("doc_id"), F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+    taken = mix_sources(sized).where("taken > 0")
+    copies = taken.select(F.col("doc_id").alias("row_id"), F.expr("int(taken / size)").alias("copies"))
+    repeated = docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(docs.columns)
 
 

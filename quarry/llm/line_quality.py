@@ -105,7 +105,8 @@ def clean_lines(
     Adds ``n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
     base_failed, lost_share, kept`` and ``clean_text``; columns of these names
     are replaced.  Null texts count as empty: no words, base failed, not kept,
-    and ``clean_text`` is empty.  ``lost_share`` is the share of visible lines'
+    and ``clean_text`` is empty.  Blank lines stay in ``clean_text``, as they part
+    paragraphs, but do not count in the measures.  ``lost_share`` is the share of visible lines'
     characters that the line rules remove.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -113,18 +114,18 @@ def clean_lines(
     split = docs.withColumns(
         {
             "words": F.array_remove(F.split(text, SPACE, -1), ""),
-            "lines": F.filter(F.split(text, "\n", -1), has_word),
+            "all_lines": F.split(text, "\n", -1),
             "n_symbols": _count(text, SYMBOLS).cast("long"),
         }
     )
     size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
-    measured = split.withColumns(
+    measured = split.withColumn("lines", F.filter("all_lines", has_word)).withColumns(
         {
             "n_words": F.size("words").cast("long"),
             "word_chars": F.length(F.array_join("words", "")).cast("long"),
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
             "n_repeat_words": repeated_window_words(F.col("words")).cast("long"),
-            "good_lines": F.filter("lines", lambda line: ~line_fails(line)),
+            "good_lines": F.filter("all_lines", lambda line: ~has_word(line) | ~line_fails(line)),
             "all_chars": size(F.col("lines")),
         }
     )
@@ -133,10 +134,10 @@ def clean_lines(
             {
                 "base_failed": (F.col("n_words") < min_words)
                 | (F.col("n_repeat_words") > max_repeated * F.col("n_words")),
-                "lost_share": F.coalesce(1 - F.try_divide(size(F.col("good_lines")), F.col("all_chars")), F.lit(0.0)),
+                "lost_share": F.coalesce(1 - F.try_divide(size(F.filter("good_lines", has_word)), F.col("all_chars")), F.lit(0.0)),
                 "clean_text": F.array_join("good_lines", "\n"),
             }
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("lost_share") <= max_lost))
-        .drop("words", "lines", "good_lines", "all_chars")
+        .drop("words", "all_lines", "lines", "good_lines", "all_chars")
     )

@@ -123,6 +123,12 @@ def test_prose_may_mention_a_template_phrase(spark):
     assert row.kept and row.clean_text == article
 
 
+def test_paragraph_breaks_stay(spark):
+    text = prose(4, 80) + "\n\n" + prose(5, 80) + "\n"
+    row = line_quality.clean_lines(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row.kept, row.lost_share, row.n_dup_lines, row.clean_text) == (True, 0.0, 0, text)
+
+
 def test_overlapping_sources_share_words():
     sizes, members = {"a": 10, "ab": 10, "b": 4}, {"a": ("A",), "ab": ("A", "B"), "b": ("B",)}
     taken = source_mix.route_patterns(sizes, members, {"A": 10, "B": 14}, 2)

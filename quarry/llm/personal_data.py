@@ -135,15 +135,16 @@ def trusted_patterns(uses: DataFrame, *, rounds: int = 3, min_strings: int = 5,
 
     ``uses`` has ``pattern, value, seed``.  A pattern needs ``min_strings``
     different strings; one string more, untrusted, is added to its share to
-    distrust small numbers.
+    distrust small numbers.  Patterns with that many strings are few and are sent
+    to all tasks, so a common pattern's strings need not meet in one.
     """
-    edges = uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed"))
+    edges = reliable_checkpoint(uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
     support = edges.groupBy("pattern").agg(F.count("*").alias("strings")).where(f"strings >= {min_strings}")
-    edges = reliable_checkpoint(edges.join(support, "pattern"))
+    edges = reliable_checkpoint(edges.join(F.broadcast(support), "pattern"))
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.max("strings") + 1)).alias("score"))
-        strings = edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
+        strings = edges.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("score").alias("best"))
         scored = edges.join(strings, "value").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
     return patterns.where(F.col("score") >= min_score).select("pattern")
 

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
     bpe,
+    exact_copies,
+    hard_negatives,
     jaccard_join,
     language_id,
     line_quality,
+    merkle_manifest,
     nearest_vectors,
     passage_quality,
     personal_data,
@@ -83,3 +87,25 @@ def list_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_vectors.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def mark_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, the one that stays of all documents with equal text."""
+    return exact_copies.mark_copies(_table(spark, tables_dir, "documents"))
+
+
+def audit_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Merkle manifest of all documents, and whether it notices a text that was altered.
+
+    One document in five, by a checksum of its id, claims its text in lower case.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    altered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    chosen = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    return merkle_manifest.build_manifest(docs, F.when(chosen, altered).otherwise(F.col("text")))
+
+
+def mine_embedding_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth embedding; one row in seven counts with the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, label)

@@ -3,10 +3,9 @@
 Scoring is a join of exploded feature ids against a weight table, so models
 never pass through the driver and a common feature is just a skewed join key.
 AUC is computed exactly from per-score class counts with a bucketed running
-sum, so no single task sorts all scores of a model.  Training runs the
-sequential logistic SGD update inside Arrow-batched Python tasks, one task per
-(model, shard), and averages the shards' weights after every epoch
-(iterative parameter mixing); one shard is exactly the sequential update.
+sum, so no single task sorts all scores of a model.  The exact sequential SGD
+update runs in one task per model; :mod:`quarry.operators.gradient` trains on
+datasets of any size.
 """
 
 from __future__ import annotations
@@ -15,16 +14,14 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import fields
-from quarry.session import reliable_checkpoint, ship_package
+from quarry.session import ship_package
 
 # ---------------------------------------------------------------- parsing
 
@@ -99,25 +96,34 @@ def model_names(weights: DataFrame) -> list[str]:
     return sorted(r.model for r in weights.select("model").distinct().collect())
 
 
+def sum_weights(instances: DataFrame, weights: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """``(*keys, scores)``: for each instance, the sums of its features' weights under ``size`` models.
+
+    ``weights`` has one row per feature with the array ``weights``.  Repeated
+    features count each time, unknown ones weigh zero.
+    """
+    sums = F.array(*[F.coalesce(F.sum(F.get("weights", F.lit(i))), F.lit(0.0)) for i in range(size)])
+    listed = instances.select(*keys, F.explode_outer("features").alias("feature"))
+    return listed.join(weights, "feature", "left").groupBy(*keys).agg(sums.alias("scores"))
+
+
 def score_linear(instances: DataFrame, weights: DataFrame, models: Sequence[str] | None = None) -> DataFrame:
     """``(line_id, model, doc_id, score, prediction)`` for every instance row and model.
 
     ``score`` sums the model's weight over the listed features, repeats
     counted and unknown features weighing zero; an instance without matching
-    features scores 0, which is ``ham``.
+    features scores 0, which is ``ham``.  The weights of all models are put side
+    by side, so the instances are read once however many models there are.
     """
     models = list(models) if models is not None else model_names(weights)
-    weights = weights.where(F.col("model").isin(models))
-    sums = (
-        instances.select("line_id", F.explode("features").alias("feature"))
-        .join(weights, "feature")
-        .groupBy("line_id", "model")
-        .agg(F.sum("weight").alias("_sum"))
-    )
-    every = instances.select("line_id", "doc_id", F.explode(F.array(*[F.lit(m) for m in models])).alias("model"))
-    score = F.coalesce(F.col("_sum"), F.lit(0.0))
-    return every.join(sums, ["line_id", "model"], "left").select(
-        "line_id", "model", "doc_id", score.alias("score"), _prediction(score).alias("prediction")
+    if not models:
+        return instances.select("line_id", F.lit("").alias("model"), "doc_id", F.lit(0.0).alias("score"), F.lit("").alias("prediction")).limit(0)
+    of = [F.coalesce(F.sum(F.when(F.col("model") == m, F.col("weight"))), F.lit(0.0)) for m in models]
+    wide = weights.where(F.col("model").isin(models)).groupBy("feature").agg(F.array(*of).alias("weights"))
+    scores = sum_weights(instances, wide, ("line_id", "doc_id"), len(models))
+    named = F.arrays_zip(F.array(*map(F.lit, models)).alias("model"), F.col("scores").alias("score"))
+    return scores.select("line_id", "doc_id", F.inline(named).alias("model", "score")).select(
+        "line_id", "model", "doc_id", "score", _prediction(F.col("score")).alias("prediction")
     )
 
 
@@ -275,24 +281,14 @@ def _sgd_epoch(feats: list[np.ndarray], labels: np.ndarray, w: np.ndarray, rate:
             np.add.at(w, idx, (labels[i] - p) * rate)
 
 
-def _order(n: int, shuffle: bool, seed: int, key: str, shard: int, epoch: int) -> np.ndarray:
+def _order(n: int, shuffle: bool, seed: int, key: str, epoch: int) -> np.ndarray:
     if not shuffle:
         return np.arange(n)
     salt = int.from_bytes(key.encode("utf-8")[:8].ljust(8, b"\0"), "little")
-    rng = np.random.default_rng([seed, salt, len(key), shard, epoch])
+    rng = np.random.default_rng([seed, salt, len(key), epoch])
     return rng.permutation(n)
 
 
-def _local_problem(pdf: pd.DataFrame):
-    pdf = pdf.sort_values("line_id", kind="stable")
-    lists = [np.asarray(f if f is not None else [], dtype=np.int64) for f in pdf["features"]]
-    allf = np.concatenate(lists) if lists else np.zeros(0, dtype=np.int64)
-    vocab, inverse = np.unique(allf, return_inverse=True)
-    bounds = np.cumsum([0] + [len(x) for x in lists])
-    feats = [inverse[bounds[i] : bounds[i + 1]] for i in range(len(lists))]
-    return vocab, feats, pdf["label"].to_numpy(dtype=np.float64)
-
-
 def _train_whole(rate: float, epochs: int, shuffle: bool, seed: int, out_rows: int = 1 << 20):
     """Grouped-map function: every epoch of one model in one ordered pass per epoch.
 
@@ -325,7 +321,7 @@ def _train_whole(rate: float, epochs: int, shuffle: bool, seed: int, out_rows: i
         ordered_labels = y[by_line]
         w = np.zeros(len(vocab))
         for epoch in range(epochs):
-            _sgd_epoch(feats, ordered_labels, w, rate, _order(len(feats), shuffle, seed, model, 0, epoch))
+            _sgd_epoch(feats, ordered_labels, w, rate, _order(len(feats), shuffle, seed, model, epoch))
         for lo in range(0, len(vocab), out_rows):
             hi = lo + out_rows
             yield pa.RecordBatch.from_pydict(
@@ -336,33 +332,8 @@ def _train_whole(rate: float, epochs: int, shuffle: bool, seed: int, out_rows: i
     return run
 
 
-def _train_shard_epoch(rate: float, shuffle: bool, seed: int, epoch: int):
-    def run(inst: pd.DataFrame, start: pd.DataFrame) -> pd.DataFrame:
-        if inst.empty:
-            return pd.DataFrame({"model": [], "feature": [], "delta": []})
-        model = str(inst["model"].iloc[0])
-        shard = int(inst["_shard"].iloc[0])
-        vocab, feats, labels = _local_problem(inst)
-        w0 = np.zeros(len(vocab))
-        if not start.empty:
-            pos = np.searchsorted(vocab, start["feature"].to_numpy(dtype=np.int64))
-            ok = (pos < len(vocab)) & (vocab[np.minimum(pos, len(vocab) - 1)] == start["feature"].to_numpy())
-            w0[pos[ok]] = start["weight"].to_numpy(dtype=np.float64)[ok]
-        w = w0.copy()
-        _sgd_epoch(feats, labels, w, rate, _order(len(feats), shuffle, seed, model, shard, epoch))
-        return pd.DataFrame({"model": model, "feature": vocab, "delta": w - w0})
-
-    return run
-
-
 def train_sgd(
-    instances: DataFrame,
-    learning_rate: float = 0.002,
-    epochs: int = 10,
-    shuffle: bool = False,
-    seed: int = 42,
-    shards: int = 4,
-    by: str = "dataset",
+    instances: DataFrame, learning_rate: float = 0.002, epochs: int = 10, shuffle: bool = False, seed: int = 42, by: str = "dataset"
 ) -> DataFrame:
     """Logistic SGD on sparse features: ``(model, feature, weight)`` per value of ``by``.
 
@@ -373,76 +344,10 @@ def train_sgd(
     Instances are visited in ``line_id`` order, or in a fresh seeded order per
     epoch when ``shuffle`` is set.
 
-    ``shards`` splits each model's rows by a seeded hash of ``line_id``; each
-    epoch every shard runs the update from the shared weights and the changes
-    are averaged.  ``shards=1`` is the exact sequential algorithm, in one task for
-    each model.  The weights depend on ``shards``, so it never follows from the data's size.
+    Each step needs the one before it, so a model is trained in one task that
+    holds its whole dataset.  Use :func:`quarry.operators.gradient.train_by_gradient`
+    for datasets beyond that.
     """
     ship_package(instances.sparkSession)
     inst = instances.select(F.col(by).cast("string").alias("model"), "line_id", "label", "features")
-    if shards == 1:
-        return inst.groupBy("model").applyInArrow(_train_whole(learning_rate, epochs, shuffle, seed), MODEL_SCHEMA)
-
-    inst = inst.withColumn("_shard", F.pmod(F.xxhash64(F.lit(seed), "line_id"), F.lit(shards)).cast("int"))
-    # dealt out once; every epoch groups by the same columns
-    inst = inst.repartition("model", "_shard").persist(StorageLevel.MEMORY_AND_DISK)
-    shard_feats = inst.select("model", "_shard", F.explode("features").alias("feature")).distinct()
-    weights = reliable_checkpoint(
-        inst.select("model", F.explode("features").alias("feature")).distinct().withColumn("weight", F.lit(0.0))
-    )
-    delta_schema = "model string, feature long, delta double"
-    for epoch in range(epochs):
-        start = shard_feats.join(weights, ["model", "feature"]).select(
-            F.col("model").alias("_start_model"), F.col("_shard").alias("_start_shard"), "feature", "weight"
-        )
-        deltas = (
-            inst.groupBy("model", "_shard")
-            .cogroup(start.groupBy("_start_model", "_start_shard"))
-            .applyInPandas(_train_shard_epoch(learning_rate, shuffle, seed, epoch), delta_schema)
-            .groupBy("model", "feature")
-            .agg(F.sum("delta").alias("_sum"))
-        )
-        weights = reliable_checkpoint(
-            weights.join(deltas, ["model", "feature"], "left").select(
-                "model",
-                "feature",
-                (F.col("weight") + F.coalesce(F.col("_sum"), F.lit(0.0)) / F.lit(float(shards))).alias("weight"),
-            )
-        )
-    inst.unpersist()
-    return weights
-
-
-def stability_study(
-    instances: DataFrame,
-    trials: int = 10,
-    epochs: int = 5,
-    learning_rate: float = 0.002,
-    seed: int = 42,
-    shards: int = 1,
-) -> DataFrame:
-    """AUC of ``trials`` shuffled trainings, scored on the same instances by their own labels.
-
-    All trials train at once: each instance row is repeated once per trial
-    and the trial number is the model key, so every trial gets its own seeded
-    visiting order.  Returns ``(trial, auc, mean_auc, stddev_auc)``.
-    """
-    per_trial = instances.withColumn("trial", F.explode(F.sequence(F.lit(1), F.lit(trials))))
-    weights = train_sgd(per_trial, learning_rate, epochs, shuffle=True, seed=seed, shards=shards, by="trial")
-    feats = per_trial.select("trial", "line_id", F.explode("features").alias("feature"))
-    sums = (
-        feats.join(weights.withColumn("trial", F.col("model").cast("int")), ["trial", "feature"])
-        .groupBy("trial", "line_id")
-        .agg(F.sum("weight").alias("_sum"))
-    )
-    examples = per_trial.select("trial", "line_id", "label").join(sums, ["trial", "line_id"], "left").select(
-        F.col("trial").cast("string").alias("model"), F.coalesce("_sum", F.lit(0.0)).alias("score"), "label"
-    )
-    aucs = roc_auc(examples).select(F.col("model").cast("int").alias("trial"), "auc")
-    every = Window.partitionBy()
-    return aucs.select(
-        "trial",
-        "auc",
-        F.avg("auc").over(every).alias("mean_auc"),
-        F.coalesce(F.stddev_samp("auc").over(every), F.lit(0.0)).alias("stddev_auc"),
-    )
+    return inst.groupBy("model").applyInArrow(_train_whole(learning_rate, epochs, shuffle, seed), MODEL_SCHEMA)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import learn
+from quarry.operators import gradient, learn
 from quarry.session import reliable_checkpoint, run_dir
 from quarry.sources.tables import load_table, read_table, write_table
 from quarry.sources.textfiles import read_model, read_predictions, write_model, write_predictions
@@ -65,27 +65,16 @@ def spam_train_job(
     :func:`train_sgd_sharded` for the version that spreads a dataset over
     many tasks.
     """
-    weights = learn.train_sgd(_training_rows(spark, tables_dir), learning_rate, epochs, shards=1)
+    weights = learn.train_sgd(_training_rows(spark, tables_dir), learning_rate, epochs)
     out_dir = out_dir or run_dir(spark, "spam_train")
-    write_model(weights, f"{out_dir}/models")
+    write_model(weights, f"{out_dir}/models", mode="overwrite")
     return read_model(spark, f"{out_dir}/models")
 
 
-def train_sgd_sharded(
-    spark: SparkSession,
-    tables_dir: str,
-    learning_rate: float = 0.002,
-    epochs: int = 10,
-    seed: int = 42,
-    shards: int = 4,
-) -> DataFrame:
-    """Per-dataset models trained by iterative parameter mixing over hash shards of the rows.
-
-    Each dataset is cut into ``shards`` parts, whatever its size.
-    """
-    return learn.train_sgd(
-        _training_rows(spark, tables_dir), learning_rate, epochs, shuffle=False, seed=seed, shards=shards
-    )
+def train_sgd_sharded(spark: SparkSession, tables_dir: str, learning_rate: float = 0.002, epochs: int = 10) -> DataFrame:
+    """Per-dataset models whose every step is summed up over all partitions."""
+    models = gradient.train_by_gradient(_training_rows(spark, tables_dir), learning_rate, epochs)
+    return models.select(F.col("dataset").alias("model"), "feature", F.col("weights")[0].alias("weight"))
 
 
 def score_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,14 +96,14 @@ def spam_apply_job(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     """The group_x model applied to the test instances; predictions stored as text."""
     preds = _apply(spark, tables_dir)
     out_dir = out_dir or run_dir(spark, "spam_apply")
-    write_predictions(preds, f"{out_dir}/predictions")
+    write_predictions(preds, f"{out_dir}/predictions", mode="overwrite")
     return preds
 
 
 def _ensemble_job(spark, tables_dir, method, out_dir, name) -> DataFrame:
     preds = learn.ensemble(_test_scores(spark, tables_dir, TRAINING_SETS), method)
     out_dir = out_dir or run_dir(spark, name)
-    write_predictions(preds, f"{out_dir}/predictions")
+    write_predictions(preds, f"{out_dir}/predictions", mode="overwrite")
     return preds
 
 
@@ -143,7 +132,7 @@ def binned_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
 def predictions_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group_x test predictions written as text and read back."""
     out_dir = out_dir or run_dir(spark, "predictions_roundtrip")
-    write_predictions(_apply(spark, tables_dir), f"{out_dir}/predictions")
+    write_predictions(_apply(spark, tables_dir), f"{out_dir}/predictions", mode="overwrite")
     return read_predictions(spark, f"{out_dir}/predictions")
 
 
@@ -156,7 +145,7 @@ def spam_auc_report_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
         "vote_group_x_group_y": learn.ensemble(_test_scores(spark, tables_dir, ["group_x", "group_y"]), "vote"),
     }
     for name, preds in stored.items():
-        write_predictions(preds, f"{out_dir}/predictions/{name}")
+        write_predictions(preds, f"{out_dir}/predictions/{name}", mode="overwrite")
     labels = qrels(spark, tables_dir).select("doc_id", "label")
     parts = [
         read_predictions(spark, f"{out_dir}/predictions/{name}").withColumn("model", F.lit(name))
@@ -175,7 +164,7 @@ def spam_auc_report_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
             F.coalesce("examples", F.lit(0)).cast("long").alias("examples"),
         )
     )
-    write_table(report, f"{out_dir}/report")
+    write_table(report, f"{out_dir}/report", mode="overwrite")
     return read_table(spark, f"{out_dir}/report")
 
 
@@ -184,12 +173,12 @@ def shuffle_stability_study_job(
 ) -> DataFrame:
     """AUC spread of shuffled trainings on group_y; the report is stored as Parquet.
 
-    Each trial trains with the sequential update, in one task of its own.
+    All trials train at once, each on its own random order of the rows.
     """
     rows = instances(spark, tables_dir).where(F.col("dataset") == "group_y")
-    report = learn.stability_study(rows, trials=trials, epochs=epochs, seed=seed, shards=1)
+    report = gradient.stability_study(rows, trials=trials, epochs=epochs, seed=seed)
     out_dir = out_dir or run_dir(spark, "stability_study")
-    write_table(report, f"{out_dir}/report")
+    write_table(report, f"{out_dir}/report", mode="overwrite")
     return read_table(spark, f"{out_dir}/report")
 
 
@@ -218,7 +207,9 @@ def spam_train_evaluate_job(
     write_predictions(scores.join(names, "line_id"), f"{out_dir}/predictions", mode="overwrite", by=by)
 
     labels = qrels(spark, tables_dir).select(F.lit(TEST_SET).alias("tested_on"), "doc_id", "label").unionByName(
-        rows.where("dataset = 'group_x'").select(F.col("dataset").alias("tested_on"), "doc_id", "label")
+        learn.parse_labels(load_table(spark, tables_dir, "spam_instances").where("dataset = 'group_x'")).select(
+            F.lit("group_x").alias("tested_on"), "doc_id", "label"
+        )
     )
     examples = read_predictions(spark, f"{out_dir}/predictions", by).join(labels, ["tested_on", "doc_id"])
     evaluations = [*TRAINING_SETS, "vote_group_x_group_y"]

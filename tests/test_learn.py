@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 import pytest
 
-from quarry.operators import learn
+from quarry.operators import gradient, learn
 from quarry.plans import spam_jobs
 from quarry.plans.sql import load_sql
 from quarry.sources.textfiles import read_model, read_predictions, write_model, write_predictions
@@ -25,18 +26,49 @@ def test_parse_odd_lines(spark):
 
 
 def test_sgd_worked_example(spark):
-    w = learn.train_sgd(inst(spark, ["d1 spam 1 2", "d2 ham 2 3"]), epochs=1, shards=1)
+    w = learn.train_sgd(inst(spark, ["d1 spam 1 2", "d2 ham 2 3"]), epochs=1)
     got = {r.feature: r.weight for r in w.collect()}
     assert got == pytest.approx({1: 0.001, 2: -0.0000005, 3: -0.0010005}, abs=5e-8)
 
 
-def test_mixing_learns_the_same_features(spark, sf001):
+def plain_gradient(rows, epochs, rate, step_rows):
+    """Weights of one dataset, each epoch one average change."""
+    weights = {f: 0.0 for _, features in rows for f in features}
+    for _ in range(epochs):
+        change = dict.fromkeys(weights, 0.0)
+        for label, features in rows:
+            s = sum(weights[f] for f in features)
+            p = 1.0 if s > 20 else 0.0 if s < -20 else 1 / (1 + math.exp(-s))
+            for f in features:
+                change[f] += label - p
+        weights = {f: w + rate * step_rows * change[f] / len(rows) for f, w in weights.items()}
+    return weights
+
+
+@pytest.mark.parametrize("epochs,step_rows", [(1, 250), (4, 250), (3, 100_000)])
+def test_gradient_equals_plain_sums(spark, sf001, epochs, step_rows):
     rows = spam_jobs._training_rows(spark, sf001)
-    seq = {(r.model, r.feature): r.weight for r in learn.train_sgd(rows, epochs=3, shards=1).collect()}
-    mixed = learn.train_sgd(rows, epochs=3, shards=2)
-    got = {(r.model, r.feature): r.weight for r in mixed.collect()}
-    assert set(got) == set(seq)
-    assert all(v == v and abs(v) < 1e3 for v in got.values())
+    got = gradient.train_by_gradient(rows.repartition(5), 0.002, epochs, step_rows=step_rows, trials=2)
+    weights = {(r.dataset, r.feature): r.weights for r in got.collect()}
+    by_dataset = {}
+    for r in rows.collect():
+        by_dataset.setdefault(r.dataset, []).append((r.label, r.features))
+    want = {(d, f): w for d, x in by_dataset.items() for f, w in plain_gradient(x, epochs, 0.002, step_rows).items()}
+    assert weights.keys() == want.keys()
+    for key, (first, second) in weights.items():
+        assert first == second == pytest.approx(want[key], rel=1e-6, abs=1e-9)
+
+
+def test_random_parts_cover_every_row_once(spark):
+    # weights stay so small that each row's change is that of the first step
+    rows = inst(spark, [f"d{i} spam {i}" for i in range(60)] + ["none ham"])
+    got = gradient.train_by_gradient(rows, 1e-9, 1, steps=4, trials=3).collect()
+    assert len(got) == 60
+    assert all(w == pytest.approx(1e-9 * 250 * 4 / 61 / 2, rel=1e-3) for r in got for w in r.weights)
+
+
+def test_gradient_on_no_rows(spark):
+    assert gradient.train_by_gradient(inst(spark, ["lonely"]), epochs=1).collect() == []
 
 
 def test_auc_worked_example_and_binned(spark):
@@ -140,7 +172,7 @@ def test_sequential_training_brute_force(spark, sf001):
     import math as _m
 
     rows = spam_jobs._training_rows(spark, sf001).where("dataset = 'group_y'")
-    got = {r.feature: r.weight for r in learn.train_sgd(rows, epochs=2, shards=1).collect()}
+    got = {r.feature: r.weight for r in learn.train_sgd(rows, epochs=2).collect()}
     data = sorted((r.line_id, r.label, list(r.features)) for r in rows.collect())
     w = {}
     for _ in range(2):

@@ -14,11 +14,6 @@ from pyspark.sql import functions as F
 from quarry.operators.timeseries import MODEL_FEATURES
 
 
-def assemble_features(df: DataFrame, cols: Sequence[str] = MODEL_FEATURES, out_col: str = "features") -> DataFrame:
-    """Pack numeric columns into one vector column."""
-    return VectorAssembler(inputCols=list(cols), outputCol=out_col).transform(df)
-
-
 def train_gbt(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES, seed: int = 42, max_iter: int = 20,
               max_depth: int = 5, step_size: float = 0.1, max_bins: int = 32) -> PipelineModel:
     """Fit assembler and boosted trees on ``label``; the defaults are MLlib's."""
@@ -30,6 +25,11 @@ def train_gbt(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES, seed: int
     return Pipeline(stages=[assembler, gbt]).fit(train.withColumn("label", F.col("label").cast("double")))
 
 
+def load_gbt(path: str) -> PipelineModel:
+    """Reload a stored model."""
+    return PipelineModel.load(path)
+
+
 def predict_gbt(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability`` of label 1 and ``prediction`` (1.0 when above one half)."""
     scored = model.transform(rows)

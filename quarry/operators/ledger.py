@@ -20,6 +20,7 @@ before it are kept and the size field is read but not checked.
 
 from __future__ import annotations
 
+import hashlib
 import struct
 from collections.abc import Iterator
 
@@ -53,11 +54,12 @@ BLOCK_SCHEMA = pa.schema(
         ("nonce", pa.int64()),
         ("n_transactions", pa.int32()),
         ("transactions", pa.list_(TX_STRUCT)),
+        ("block_hash", pa.string()),
     ]
 )
 BLOCK_DDL = (
     "path string, block_index int, prev_block_hash string, timestamp bigint, nonce bigint, "
-    f"n_transactions int, transactions array<struct<{TX_DDL}>>"
+    f"n_transactions int, transactions array<struct<{TX_DDL}>>, block_hash string"
 )
 
 FLAT_SCHEMA = pa.schema(
@@ -136,7 +138,7 @@ def decode_file(content: bytes):
     """Decode one block file.
 
     Returns ``(blocks, bytes_read, stop_reason)`` where each block is
-    ``(prev_block_hash, time, nonce, [(n_in, n_out, satoshi), ...])``,
+    ``(prev_block_hash, time, nonce, [(n_in, n_out, satoshi), ...], header)``,
     ``bytes_read`` is the offset just after the last kept block and
     ``stop_reason`` is ``end``, ``truncated`` or ``bad_magic``.
     """
@@ -167,10 +169,15 @@ def decode_file(content: bytes):
             return blocks, pos, "truncated"
         except _Corrupt:
             return blocks, pos, "bad_magic"
-        blocks.append((prev_hash, time, nonce, txs))
+        blocks.append((prev_hash, time, nonce, txs, bytes(buf[header : header + HEADER_BYTES])))
         pos = cur
 
 
+def block_hash(header: bytes) -> str:
+    """The name of a block: its header hashed twice, in the usual reverse byte order."""
+    return hashlib.sha256(hashlib.sha256(header).digest()).digest()[::-1].hex()
+
+
 def _batched(rows: dict[str, list], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(rows, schema=schema)
 
@@ -196,7 +203,7 @@ def _decode_batches(mode: str, rows_per_batch: int = 50_000):
                     out["bytes_read"].append(read)
                     out["stop_reason"].append(reason)
                     size += 1
-                for b_index, (prev_hash, time, nonce, txs) in enumerate(blocks):
+                for b_index, (prev_hash, time, nonce, txs, header) in enumerate(blocks):
                     if mode == "blocks":
                         out["path"].append(path)
                         out["block_index"].append(b_index)
@@ -204,6 +211,7 @@ def _decode_batches(mode: str, rows_per_batch: int = 50_000):
                         out["timestamp"].append(time)
                         out["nonce"].append(nonce)
                         out["n_transactions"].append(len(txs))
+                        out["block_hash"].append(block_hash(header))
                         out["transactions"].append(
                             [
                                 {
@@ -243,12 +251,32 @@ def list_block_files(files: DataFrame) -> DataFrame:
     return files.select("path", "length", "modification_time")
 
 
-def decode_blocks(files: DataFrame) -> DataFrame:
-    """One row per kept block with header fields and nested transaction summaries."""
+def name_blocks(files: DataFrame) -> DataFrame:
+    """One row per kept block with header fields, nested transaction summaries and ``block_hash``."""
     ship_package(files.sparkSession)
     return files.select("path", "content").mapInArrow(_decode_batches("blocks"), BLOCK_DDL)
 
 
+def decode_blocks(files: DataFrame) -> DataFrame:
+    """One row per kept block with header fields and nested transaction summaries."""
+    return name_blocks(files).drop("block_hash")
+
+
+def unique_blocks(named: DataFrame) -> DataFrame:
+    """Each block once: ``(block_hash, prev_block_hash, timestamp, n_transactions, copies, first_path, block_index)``.
+
+    ``named`` are the rows of :func:`name_blocks`; their transactions aren't read.  ``copies`` counts the
+    rows that hold the block.  The other columns come from the copy with the least path, the earliest there.
+    """
+    place = F.struct("path", "block_index")
+    first = F.min(F.struct(place.alias("place"), "prev_block_hash", "timestamp", "n_transactions"))
+    found = named.groupBy("block_hash").agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
+    return found.select(
+        "block_hash", "first.prev_block_hash", "first.timestamp", "first.n_transactions", "copies",
+        F.col("first.place.path").alias("first_path"), "first.place.block_index",
+    )
+
+
 def decode_report(files: DataFrame) -> DataFrame:
     """One row per file: kept blocks and transactions, bytes read and why decoding stopped."""
     ship_package(files.sparkSession)

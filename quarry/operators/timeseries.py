@@ -239,6 +239,50 @@ def split_train_test(df: DataFrame, test_size: float = 0.2, seed: int = 42,
     )
 
 
+def time_spans(df: DataFrame, spans: int, partition_by: Sequence[str] = ("exchange",), out_col: str = "span") -> DataFrame:
+    """Cut the time of all rows into ``spans`` equally long parts, numbered from 1 in ``out_col``.
+
+    A row on a cut belongs to the later part, the last row to the last part.  Also adds
+    ``rows_after``: an array with, for each part, how many rows of the same series follow
+    inside that part and those before it (negative for rows of later parts).
+    """
+    seconds = F.unix_micros("timestamp_utc")
+    first, last = df.agg(F.min(seconds), F.max(seconds)).first()
+    length = (last or 0) - (first or 0)
+    part = F.least(F.floor((seconds - first) * spans / length) + 1, F.lit(spans)) if length else F.lit(spans)
+    cut = df.withColumn(out_col, part.cast("int"))
+    numbered = series_positions(cut, partition_by)
+    until = [F.count_if(F.col(out_col) <= n) for n in range(1, spans + 1)]
+    sizes = cut.groupBy(*partition_by).agg(F.array(*until).alias("_until"))
+    after = F.transform("_until", lambda n: n - F.col("_pos") - 1)
+    return numbered.join(sizes, list(partition_by)).withColumn("rows_after", after).drop("_pos", "_until")
+
+
+def newest_rows(features: DataFrame, horizon: int = 10, rows: int = 60) -> DataFrame:
+    """The last ``horizon`` usable candles of each exchange with their rolling features.
+
+    Their outcome is not known yet.  A candle without a close is not usable and a
+    repeated one counts once.  The frame of a candle is itself and the ``rows`` before it.
+    ``price_momentum`` is null if the frame's mean price is 0.  Only the rows that the frames reach
+    are kept of each exchange, in every task.
+    """
+    usable = drop_incomplete(features, ["price_close"]).dropDuplicates(["exchange", "unix_timestamp"])
+    series = Window.partitionBy("exchange").orderBy(F.col("unix_timestamp").desc())
+    latest = usable.withColumn("_age", F.row_number().over(series)).where(F.col("_age") <= horizon + rows)
+    frame = series.rowsBetween(0, rows)
+    return (
+        latest.withColumns(
+            {
+                "price_momentum": F.try_divide(F.col("price_close"), F.avg("price_close").over(frame)),
+                "tx_volume_btc_1h_avg": F.avg("tx_volume_btc").over(frame),
+                "tx_count_1h_max": F.max("tx_count").over(frame),
+            }
+        )
+        .where(F.col("_age") <= horizon)
+        .select("exchange", "unix_timestamp", "timestamp_utc", *MODEL_FEATURES)
+    )
+
+
 def label_balance(labelled: DataFrame, by: Sequence[str] = ("exchange",)) -> DataFrame:
     """Rows per group and label value."""
     return labelled.groupBy(*by, "label").agg(F.count(F.lit(1)).alias("n"))

@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import direction_model, ledger, learn, timeseries
-from quarry.session import run_dir
+from quarry.session import reliable_checkpoint, run_dir
 from quarry.sources.paths import committed
 from quarry.sources.tables import (
     export_csv,
     load_table,
-    read_candle_csv,
+    no_candles,
     read_prices,
     read_table,
     scan_binary_files,
@@ -70,8 +70,8 @@ def ingest_transactions(files: DataFrame, path: str) -> DataFrame:
     """
     listing = ledger.list_block_files(files)
     export_csv(listing.select("path", "length"), f"{path}_files", mode="overwrite")
-    n_files = listing.count()
-    log.info("ingesting %d block files", n_files)
+    names = [r.path for r in listing.select("path").orderBy("path").limit(3).collect()]
+    log.info("ingesting %d block files, such as %s", listing.count(), names)
     tx = ledger.decode_transactions(files).select(*TX_COLUMNS)
     write_table(tx, path, mode="overwrite")
     return files.sparkSession.read.parquet(path)
@@ -83,6 +83,31 @@ def blocks_to_transactions_job(spark: SparkSession, tables_dir: str, out_dir: st
     return ingest_transactions(_files(spark, tables_dir), f"{out_dir}/transactions")
 
 
+def raw_block_files(spark: SparkSession, folder: str, out_dir: str | None = None, name: str = "blk*.dat") -> DataFrame:
+    """The transactions table from the folders of ledger nodes below ``folder``.
+
+    Only files whose own name matches ``name`` are read; nodes keep others beside them.
+    """
+    out_dir = out_dir or run_dir(spark, "raw_block_files")
+    return ingest_transactions(scan_binary_files(spark, folder, name), f"{out_dir}/transactions")
+
+
+def unique_blocks_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each ledger block once, however many files hold it.
+
+    The decoded blocks are stored once, then the transactions of one copy of each.
+    """
+    out_dir = out_dir or run_dir(spark, "unique_blocks")
+    write_table(ledger.name_blocks(_files(spark, tables_dir)), f"{out_dir}/blocks", mode="overwrite")
+    named = read_table(spark, f"{out_dir}/blocks")
+    write_table(ledger.unique_blocks(named), f"{out_dir}/unique_blocks", mode="overwrite")
+    unique = read_table(spark, f"{out_dir}/unique_blocks")
+    chosen = unique.select(F.col("first_path").alias("path"), "block_index")
+    kept = named.select("path", "block_index", "transactions").join(chosen, ["path", "block_index"], "left_semi")
+    write_table(ledger.flatten_transactions(kept).select(*TX_COLUMNS), f"{out_dir}/transactions", mode="overwrite")
+    return unique.drop("block_index")
+
+
 def _transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ledger.decode_transactions(_files(spark, tables_dir)).select(*TX_COLUMNS)
 
@@ -144,7 +169,7 @@ def candle_csv_features(block_files: DataFrame, candle_files: dict[str, str], ou
     """
     spark = block_files.sparkSession
     out_dir = out_dir or run_dir(spark, "candle_csv_features")
-    candles = reduce(DataFrame.unionByName, [read_candle_csv(spark, p, e) for e, p in candle_files.items()])
+    candles = reduce(DataFrame.unionByName, [read_prices(spark, p, e) for e, p in candle_files.items()], no_candles(spark))
     tx = ingest_transactions(block_files, f"{out_dir}/transactions")
     write_table(build_features(candles, tx), f"{out_dir}/features", mode="overwrite")
     return read_table(spark, f"{out_dir}/features")
@@ -234,28 +259,26 @@ class DirectionConfig:
         return f"{self.work_dir}/model"
 
 
-def model_rows(features: DataFrame, cfg: DirectionConfig) -> DataFrame:
-    """Labelled rolling-feature rows with their train/test split."""
-    labelled = timeseries.direction_labels(features, cfg.horizon, cfg.threshold)
-    rolled = timeseries.rolling_features(labelled, cfg.rolling_rows)
-    return timeseries.keyed_split(rolled, cfg.test_size, cfg.seed)
+def label_features(features: DataFrame, cfg: DirectionConfig) -> DataFrame:
+    """Labelled candles, stored once because balance, frames and row numbers all read them."""
+    return reliable_checkpoint(timeseries.direction_labels(features, cfg.horizon, cfg.threshold))
 
 
-def fit_direction_model(features: DataFrame, cfg: DirectionConfig):
+def fit_direction_model(labelled: DataFrame, cfg: DirectionConfig):
     """Fit the boosted trees on the train rows; returns ``(model, split rows)``."""
-    rows = model_rows(features, cfg).persist()
+    rolled = timeseries.rolling_features(labelled, cfg.rolling_rows)
+    rows = timeseries.keyed_split(rolled, cfg.test_size, cfg.seed).persist()
     model = direction_model.train_gbt(rows.where(F.col("split") == "train"), seed=cfg.seed, **cfg.gbt)
     return model, rows
 
 
 def run_direction_model(spark: SparkSession, cfg: DirectionConfig) -> DataFrame:
     """Read the feature table, train, evaluate on the test split and append three metric rows."""
-    features = read_table(spark, cfg.features_path)
-    labelled = timeseries.direction_labels(features, cfg.horizon, cfg.threshold)
+    labelled = label_features(read_table(spark, cfg.features_path), cfg)
     balance = timeseries.label_balance(labelled, by=()).orderBy("label")
     export_csv(balance, f"{run_dir(spark, 'label_distribution')}/{cfg.run_id}", single_file=True)
     log.info("label distribution: %s", {r.label: r.n for r in balance.collect()})
-    model, rows = fit_direction_model(features, cfg)
+    model, rows = fit_direction_model(labelled, cfg)
     test = rows.where(F.col("split") == "test")
     scored = direction_model.predict_gbt(model, test)
     auc_rows = learn.roc_auc(scored.select(F.col("probability").alias("score"), F.col("label").cast("double")), by=()).collect()
@@ -330,7 +353,7 @@ def price_direction_end_to_end(spark: SparkSession, tables_dir: str, out_dir: st
 def direction_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability and predicted class for every test row."""
     cfg = _config(spark, tables_dir, None, "direction_predictions")
-    model, rows = fit_direction_model(_features(spark, tables_dir), cfg)
+    model, rows = fit_direction_model(label_features(_features(spark, tables_dir), cfg), cfg)
     scored = direction_model.predict_gbt(model, rows.where(F.col("split") == "test"))
     return scored.select("exchange", "timestamp_utc", "label", "probability", "prediction")
 
@@ -338,8 +361,8 @@ def direction_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_direction_gbt(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the direction model on the train split and save it; returns feature importances."""
     cfg = _config(spark, tables_dir, out_dir, "direction_gbt")
-    model, rows = fit_direction_model(_features(spark, tables_dir), cfg)
-    model.write().save(cfg.model_path)
+    model, rows = fit_direction_model(label_features(_features(spark, tables_dir), cfg), cfg)
+    model.write().overwrite().save(cfg.model_path)
     importances = model.stages[-1].featureImportances.toArray().tolist()
     n_train = rows.where(F.col("split") == "train").count()
     out = spark.createDataFrame(
@@ -348,3 +371,69 @@ def train_direction_gbt(spark: SparkSession, tables_dir: str, out_dir: str | Non
     )
     rows.unpersist()
     return out
+
+
+def forecast(features: DataFrame, model_path: str, horizon: int = 10, rows: int = 60) -> DataFrame:
+    """The stored model's forecast for each exchange's newest candles.
+
+    A candle without momentum has no forecast.
+    """
+    newest = reliable_checkpoint(timeseries.newest_rows(features, horizon, rows))
+    known = newest.where("price_momentum is not null")
+    scored = direction_model.predict_gbt(direction_model.load_gbt(model_path), known)
+    unknown = newest.where("price_momentum is null").withColumns({"probability": F.lit(None), "prediction": F.lit(None)})
+    return scored.unionByName(unknown).select(
+        "exchange", "unix_timestamp", "timestamp_utc", "price_close", "tx_count", "tx_volume_btc", "price_momentum",
+        "tx_volume_btc_1h_avg", "tx_count_1h_max", "probability", "prediction",
+    )
+
+
+def direction_forecast_job(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Price direction of the newest candles, whose outcome is not known yet.
+
+    ``model_path`` is a model stored by :func:`train_direction_gbt`; without it, one is
+    trained and stored first.
+    """
+    cfg = _config(spark, tables_dir, None, "direction_forecast")
+    tx = ingest_transactions(read_block_input(spark, cfg), cfg.transactions_path)
+    write_table(build_features(read_candle_input(spark, cfg), tx), cfg.features_path, mode="overwrite")
+    features = read_table(spark, cfg.features_path)
+    if model_path is None:
+        model, rows = fit_direction_model(label_features(features, cfg), cfg)
+        rows.unpersist()
+        model.write().overwrite().save(cfg.model_path)
+    return forecast(features, model_path or cfg.model_path, cfg.horizon, cfg.rolling_rows)
+
+
+def backtest(rows: DataFrame, folds: int = 4, gap: int = 10, **gbt) -> DataFrame:
+    """Train on the past and judge on the period after it: ``(fold, train_rows, test_rows, auc)``.
+
+    ``rows`` are labelled candles with rolling features.  Their time is cut into ``folds + 1``
+    equal spans; fold ``k`` tests on span ``k + 1`` and trains on all before it.  The latest
+    ``gap`` rows of each exchange there are left out, because their outcome may lie in the
+    tested time.  ``auc`` is null if a class or the training rows are missing.
+    """
+    spark = rows.sparkSession
+    rows = reliable_checkpoint(timeseries.time_spans(reliable_checkpoint(rows), folds + 1))
+    train = lambda fold: (F.col("span") <= fold) & (F.col("rows_after")[fold - 1] >= gap)
+    sizes = rows.agg(
+        F.count("*").alias("all"),
+        *[F.count_if(train(f)).alias(f"train{f}") for f in range(1, folds + 1)],
+        *[F.count_if(F.col("span") == f + 1).alias(f"test{f}") for f in range(1, folds + 1)],
+    ).first()
+    scored = [rows.select(F.lit(0).alias("fold"), F.lit(0.0).alias("score"), F.lit(0.0).alias("label")).limit(0)]
+    for fold in range(1, folds + 1):
+        if sizes[f"train{fold}"] and sizes[f"test{fold}"]:
+            model = direction_model.train_gbt(rows.where(train(fold)), **gbt)
+            tested = direction_model.predict_gbt(model, rows.where(F.col("span") == fold + 1))
+            scored.append(tested.select(F.lit(fold).alias("fold"), F.col("probability").alias("score"), F.col("label").cast("double")))
+    auc = learn.roc_auc(reliable_checkpoint(reduce(DataFrame.unionByName, scored)), by=("fold",))
+    known = [(f, sizes[f"train{f}"], sizes[f"test{f}"]) for f in range(1, folds + 1) if sizes["all"]]
+    return spark.createDataFrame(known, "fold int, train_rows long, test_rows long").join(auc, "fold", "left").select(
+        "fold", "train_rows", "test_rows", "auc"
+    )
+
+
+def direction_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well the direction model ranks price moves of periods after its training."""
+    return backtest(rolling_hour_features(spark, tables_dir))

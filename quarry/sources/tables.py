@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,50 +38,48 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.select("file_name", "line_no", "line")
 
 
-def scan_binary_files(spark: SparkSession, path_glob: str) -> DataFrame:
+def scan_binary_files(spark: SparkSession, path: str, name: str = "*") -> DataFrame:
     """Whole files as rows ``(path, modification_time, length, content)``.
 
+    Reads every file under ``path``, at any depth, whose own name matches the glob ``name``.
     Selecting only ``path`` and ``length`` lists the files without reading
     their contents, because the binary-file source prunes the content column.
     Spark's file scan leaves out zero-length files; they hold no blocks, so
     ingest results are the same.
     """
-    return spark.read.format("binaryFile").load(path_glob)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", name)
+    return reader.load(path).withColumnRenamed("modificationTime", "modification_time")
 
 
+#: the columns of candle files, in the order of the table columns after ``exchange``
 CANDLE_CSV_COLUMNS = ["Timestamp", "Open", "High", "Low", "Close", "Volume", "Volume_(Currency)", "Weighted_Price"]
+CANDLE_COLUMNS = ["timestamp", "open", "high", "low", "close", "volume", "volume_currency", "weighted_price"]
 
 
-def read_prices(spark: SparkSession, path: str, schema=None, exchange: str | None = None) -> DataFrame:
-    """One-minute candles from CSV with a header, as the table columns used by the price jobs.
+def read_prices(spark: SparkSession, path: str, exchange: str | None = None) -> DataFrame:
+    """One-minute candles from CSV files with a header, as the table columns of the price jobs.
 
-    Column types are inferred unless a schema is given; the optional
-    currency-volume and weighted-price columns are kept when present.  Files of
-    one exchange often do not name it; ``exchange`` then fills the column.
+    Files may differ in their columns and in the order of these: each is read by its own header, and
+    columns that it lacks are null.  ``exchange`` names the exchange of files that don't.
     """
-    raw = read_csv(spark, path, schema=schema)
-    renames = {
-        "Timestamp": "timestamp", "Open": "open", "High": "high", "Low": "low", "Close": "close",
-        "Volume": "volume", "Volume_(Currency)": "volume_currency", "Weighted_Price": "weighted_price",
-    }
-    present = {k: v for k, v in renames.items() if k in raw.columns}
-    prices = raw.withColumnsRenamed(present)
-    return prices if exchange is None or "exchange" in raw.columns else prices.withColumn("exchange", F.lit(exchange))
-
-
-def read_candle_csv(spark: SparkSession, path: str, exchange: str) -> DataFrame:
-    """Candles of one exchange with every table column as double; absent columns are null.
-
-    Columns are found by the header and cast, so no pass over the files is spent
-    on guessing types.
-    """
-    raw = spark.read.option("header", "true").csv(path)
-    names = [c.lower().replace("(", "").replace(")", "") for c in CANDLE_CSV_COLUMNS]
-    measures = [
-        (F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("double").alias(name)
-        for c, name in zip(CANDLE_CSV_COLUMNS, names)
-    ]
-    return raw.select(F.lit(exchange).alias("exchange"), *measures)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    # a Spark reader takes one header for all its files
+    kinds = lines.where(F.col("value").rlike('(^|,)"?Timestamp"?(,|\\s*$)')).groupBy("value").agg(F.collect_set("file").alias("files"))
+    tables = [no_candles(spark)]
+    for kind in kinds.collect():
+        raw = spark.read.option("header", "true").csv([unquote(f) for f in kind.files])
+        named = F.col("exchange") if "exchange" in raw.columns else F.lit(exchange)
+        measures = [
+            (F.col(f"`{c}`") if c in raw.columns else F.lit(None)).cast("double").alias(name)
+            for c, name in zip(CANDLE_CSV_COLUMNS, CANDLE_COLUMNS)
+        ]
+        tables.append(raw.select(named.cast("string").alias("exchange"), *measures))
+    return reduce(DataFrame.unionByName, tables)
+
+
+def no_candles(spark: SparkSession) -> DataFrame:
+    """A candle table without rows."""
+    return spark.createDataFrame([], "exchange string, " + ", ".join(f"{c} double" for c in CANDLE_COLUMNS))
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
@@ -94,8 +95,8 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = True, mode: str = "errorifexists") -> None:
-    """Write a result as CSV with a header.
+def export_csv(df: DataFrame, path: str, single_file: bool = False, header: bool = True, mode: str = "overwrite") -> None:
+    """Write a result as CSV with a header, in place of earlier output at ``path``.
 
     ``single_file`` gathers the rows into one part file; use it only for small,
     bounded reports such as a top-k list.
@@ -104,16 +105,6 @@ def export_csv(df: DataFrame, path: str, single_file: bool = False, header: bool
     out.write.mode(mode).option("header", str(header).lower()).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True) -> DataFrame:
-    """Read CSV with a header; infer column types only when no schema is given."""
-    reader = spark.read.option("header", str(header).lower())
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true")
-    return reader.csv(path)
-
-
 def small_result(df: DataFrame) -> DataFrame:
     """Compute a bounded result (such as a top-k report) once and keep its rows.
 
@@ -125,6 +116,6 @@ def small_result(df: DataFrame) -> DataFrame:
 
 
 def stored_result(df: DataFrame, path: str) -> DataFrame:
-    """Write a result of any size as Parquet at ``path`` and return the stored table."""
-    df.write.mode("errorifexists").parquet(path)
+    """Write a result of any size as Parquet at ``path``, in place of an earlier one, and return the stored table."""
+    df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

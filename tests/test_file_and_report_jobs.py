@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import graph, search, timeseries
-from quarry.plans import spam_jobs, text_jobs
-from quarry.sources.tables import read_candle_csv
+from quarry.plans import graph_jobs, price_jobs, spam_jobs, text_jobs
+from quarry.sources.tables import read_prices
 from quarry.sources.textfiles import read_predictions
 
 from result_rows import normalized_rows
@@ -25,7 +25,7 @@ def test_words_of_split_files_count_one_file(spark, tmp_path):
 
 def test_candle_csv_without_optional_columns(spark, tmp_path):
     (tmp_path / "c.csv").write_text("Timestamp,Open,High,Low,Close,Volume,Weighted_Price\n60.0,1.5,NaN,1,2,,0.1\n")
-    row = read_candle_csv(spark, str(tmp_path), "x").first()
+    row = read_prices(spark, str(tmp_path), "x").first()
     assert normalized_rows([row]) == [("x", 60.0, 1.5, "NaN", 1.0, 2.0, None, None, 0.1)]
 
 
@@ -80,3 +80,21 @@ def test_trained_models_rank_spam(spark, sf001, tmp_path):
         wins = sum((s > h) + 0.5 * (s == h) for s in spam for h in ham)
         assert (row.examples, row.positives) == (len(pairs), len(spam))
         assert row.auc == (pytest.approx(wins / (len(spam) * len(ham))) if spam and ham else None)
+
+
+def test_reports_replace_earlier_ones(spark, sf0001, tmp_path):
+    jobs = [
+        text_jobs.word_count_top10_job, text_jobs.followers_report_job, text_jobs.same_line_pmi_report_job,
+        text_jobs.bigram_frequency_top50_job, text_jobs.bigram_pmi_top100_job, graph_jobs.pagerank_top20_job,
+        spam_jobs.spam_train_job, spam_jobs.spam_apply_job, spam_jobs.ensemble_vote, spam_jobs.spam_auc_report_job,
+        spam_jobs.predictions_file_roundtrip, price_jobs.train_direction_gbt, price_jobs.unique_blocks_job,
+    ]
+    for job in jobs:
+        out = str(tmp_path / job.__name__)
+        first = normalized_rows(job(spark, sf0001, out_dir=out).collect())
+        assert normalized_rows(job(spark, sf0001, out_dir=out).collect()) == first, job.__name__
+
+
+def test_features_without_candles(spark, sf0001, tmp_path):
+    blocks = spark.read.parquet(f"{sf0001}/block_files.parquet")
+    assert price_jobs.candle_csv_features(blocks, {}, str(tmp_path)).collect() == []

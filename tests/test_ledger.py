@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import random
 import struct
 
@@ -205,3 +206,33 @@ def test_hourly_activity_brute_force(block_files):
     assert set(got) == set(hours)
     for k, (n, btc) in hours.items():
         assert got[k].tx_count == n and got[k].tx_volume_btc == pytest.approx(btc)
+
+
+def test_copied_files_add_no_blocks(spark, tmp_path):
+    rnd = random.Random(8)
+    # made-up blocks; the second file holds one of them again, with another transaction
+    one, two, other = (block(bytes([i]) * 32, 1000 + i, i, [transaction(1, [i + 1], rnd)]) for i in range(3))
+    changed = block(bytes(32), 1000, 0, [transaction(1, [5], rnd), transaction(2, [6], rnd)])
+    files = {"n/b.dat": one + two, "n/a.dat": changed + other, "n/copy of b.dat": one + two, "n/c.dat": b""}
+    listing = [(p, dt.datetime(2016, 1, 1), len(c), bytearray(c)) for p, c in files.items()]
+    schema = "path string, modification_time timestamp, length long, content binary"
+    spark.createDataFrame(listing, schema).write.parquet(str(tmp_path / "block_files.parquet"))
+    got = price_jobs.unique_blocks_job(spark, str(tmp_path), str(tmp_path / "out")).collect()
+
+    def name(raw: bytes) -> str:
+        return hashlib.sha256(hashlib.sha256(raw[8:88]).digest()).digest()[::-1].hex()
+
+    assert {(r.block_hash, r.n_transactions, r.copies, r.first_path) for r in got} == {
+        (name(one), 2, 3, "n/a.dat"), (name(two), 1, 2, "n/b.dat"), (name(other), 1, 1, "n/a.dat")}
+    amounts = [r.total_amount_satoshi for r in spark.read.parquet(str(tmp_path / "out/transactions")).collect()]
+    assert sorted(amounts) == [2, 3, 5, 6]
+
+
+def test_raw_files_are_picked_by_name_from_all_folders(spark, tmp_path):
+    rnd = random.Random(9)
+    for at, place in enumerate(["node 1/blocks/blk1.dat", "node 1/blocks/rev1.dat", "node2/deep/er/blk 2.dat", "blk3.dat.bak", "blk3.dat"]):
+        path = tmp_path / "top" / place
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(block(bytes(32), 1000, at, [transaction(1, [at], rnd)]))
+    got = price_jobs.raw_block_files(spark, str(tmp_path / "top"), str(tmp_path / "out")).collect()
+    assert sorted(r.total_amount_satoshi for r in got) == [0, 2, 4]

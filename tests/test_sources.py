@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators import ordering, timeseries
+from result_rows import normalized_rows
 from quarry.sources import tables, textfiles
 
 
@@ -43,13 +44,21 @@ def test_binary_listing_and_contents(spark, tmp_path):
     assert bytes(content[:4]) == b"\xf9\xbe\xb4\xd9"
 
 
-def test_read_prices_renames_and_infers(spark, tmp_path):
-    path = tmp_path / "candles.csv"
-    path.write_text("Timestamp,Open,High,Low,Close,Volume,Weighted_Price\n1477785600,1,2,0.5,1.5,3,1.2\n1477785660,1.5,2,1,2,NaN,1.7\n")
-    df = tables.read_prices(spark, str(path))
-    assert df.columns == ["timestamp", "open", "high", "low", "close", "volume", "weighted_price"]
-    norm = timeseries.normalize_prices(df.withColumn("exchange", F.lit("x")))
-    assert "volume_currency" not in norm.columns and norm.count() == 2
+def test_candle_files_with_different_headers(spark, tmp_path):
+    # made up: the second file lacks a column and has the others in another order
+    (tmp_path / "a.csv").write_text("Timestamp,Open,High,Low,Close,Volume,Volume_(Currency),Weighted_Price\n60,1,2,0.5,1.5,3,4.5,1.2\n")
+    (tmp_path / "b c.csv").write_text("Close,Timestamp,Open,High,Low,Weighted_Price,Volume\r\n2,120,1.5,NaN,1,1.7,\r\n")
+    df = tables.read_prices(spark, str(tmp_path), "x")
+    assert normalized_rows(df.collect()) == normalized_rows([
+        ("x", 60.0, 1.0, 2.0, 0.5, 1.5, 3.0, 4.5, 1.2), ("x", 120.0, 1.5, float("nan"), 1.0, 2.0, None, None, 1.7)])
+    assert timeseries.normalize_prices(df).count() == 2
+
+
+def test_candle_files_without_rows(spark, tmp_path):
+    (tmp_path / "only_header.csv").write_text("Timestamp,Open,High,Low,Close,Volume\n")
+    (tmp_path / "empty.csv").write_text("")
+    df = tables.read_prices(spark, str(tmp_path), "x")
+    assert df.collect() == [] and df.schema == tables.no_candles(spark).schema
 
 
 def test_count_by_and_split(spark):

@@ -192,8 +192,7 @@ def test_minute_features_brute_force(spark, folder, sf001):
 
 def test_model_split_sizes_and_predictions(spark, sf001):
     cfg = price_jobs._config(spark, sf001, None, "direction_check")
-    features = price_jobs._features(spark, sf001)
-    rows = price_jobs.model_rows(features, cfg)
+    _, rows = price_jobs.fit_direction_model(price_jobs.label_features(price_jobs._features(spark, sf001), cfg), cfg)
     n = rows.count()
     n_test = rows.where("split = 'test'").count()
     preds = price_jobs.direction_predictions(spark, sf001).collect()

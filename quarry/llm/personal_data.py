@@ -12,7 +12,7 @@ Patterns with a high score then reveal the identifiers that no form describes.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -57,7 +57,8 @@ def find_entities(text: str) -> list[tuple[str, int, int]]:
             found.append(("email", start, last))
         at = text.find("@", max(at + 1, last))
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split(".")):
+        parts = [part.lstrip("0") for part in m[0].split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         digits = "".join(DIGITS.findall(m[0])) if len(m[0]) < 40 else ""
@@ -77,9 +78,16 @@ def fold(text: str) -> str:
 
 
 def contexts(folded: str, start: int) -> list[str]:
-    """The last one, two and three words before ``start``; fewer near the start of the text."""
-    before = folded[max(0, start - CONTEXT_CHARS) : start]
-    words = (before[:-1] if before[-1:] in OPENING else before).split()[-CONTEXT_WORDS:]
+    """The last one, two and three words before ``start``; fewer near the start of the text.
+
+    Words that begin more than ``CONTEXT_CHARS`` earlier are left out as a whole.
+    """
+    cut = max(0, start - CONTEXT_CHARS)
+    before = folded[cut:start]
+    words = (before[:-1] if before[-1:] in OPENING else before).split()
+    if cut and words and not folded[cut - 1].isspace() and not before[0].isspace():
+        words = words[1:]  # the cut went through this word
+    words = words[-CONTEXT_WORDS:]
     return [" ".join(words[at:]) for at in range(len(words))]
 
 
@@ -135,62 +143,89 @@ def trusted_patterns(uses: DataFrame, *, rounds: int = 3, min_strings: int = 5,
 
     ``uses`` has ``pattern, value, seed``.  A pattern needs ``min_strings``
     different strings; one string more, untrusted, is added to its share to
-    distrust small numbers.  Patterns with that many strings are few and are sent
-    to all tasks, so a common pattern's strings need not meet in one.
+    distrust small numbers.
     """
     edges = reliable_checkpoint(uses.groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
     support = edges.groupBy("pattern").agg(F.count("*").alias("strings")).where(f"strings >= {min_strings}")
-    edges = reliable_checkpoint(edges.join(F.broadcast(support), "pattern"))
+    edges = reliable_checkpoint(edges.join(support, "pattern"))
     scored = edges.withColumn("trust", F.col("seed").cast("double"))
     for _ in range(rounds):
         patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.max("strings") + 1)).alias("score"))
-        strings = edges.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("score").alias("best"))
+        strings = edges.join(patterns, "pattern").groupBy("value").agg(F.max("score").alias("best"))
         scored = edges.join(strings, "value").withColumn("trust", F.when(F.col("seed"), 1.0).otherwise(F.col("best")))
     return patterns.where(F.col("score") >= min_score).select("pattern")
 
 
-def _uses(docs: DataFrame, patterns: frozenset[str] | None = None) -> DataFrame:
-    """Which pattern introduces which string: ``pattern, value, seed``.
-
-    Without ``patterns``, any words before entities and strings with a digit;
-    else these patterns only, before every string.
-    """
-    cues = compile_cues(patterns or frozenset())
-
-    def find(text: str) -> Iterator[tuple[str, str, bool]]:
-        entities = find_entities(text)
-        if patterns:
-            for start, end, found in find_introduced(text, entities, patterns, cues):
-                yield from ((pattern, text[start:end], False) for pattern in found)
-        else:
-            folded = fold(text)
-            for start, end, seed in find_candidates(text, entities):
-                yield from ((pattern, text[start:end], seed) for pattern in contexts(folded, start))
+def _scan(docs: DataFrame, find: Callable[[str], Iterable[tuple]], seeds: bool) -> DataFrame:
+    """What ``find`` yields for each text, without repeats in a slice: ``pattern, value`` and, with ``seeds``, ``seed``."""
+    names, types = ["pattern", "value", "seed"][: 2 + seeds], [pa.string(), pa.string(), pa.bool_()][: 2 + seeds]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 0):
             uses = {use for text in batch.column(0).to_pylist() if text for use in find(text)}
-            columns = zip(*uses) if uses else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.bool_()))], ["pattern", "value", "seed"]
-            )
+            columns = zip(*uses) if uses else [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    return docs.select("text").mapInArrow(scan, "pattern string, value string" + ", seed boolean" * seeds)
+
 
-    return docs.select("text").mapInArrow(scan, "pattern string, value string, seed boolean")
+def find_special(text: str) -> Iterator[tuple[str, str, bool]]:
+    """Any words before entities and strings with a digit: ``pattern, value, seed``."""
+    folded = fold(text)
+    for start, end, seed in find_candidates(text, find_entities(text)):
+        yield from ((pattern, text[start:end], seed) for pattern in contexts(folded, start))
+
+
+def find_followers(patterns: frozenset[str]) -> Callable[[str], Iterator[tuple[str, str]]]:
+    """Finds the long words that follow ``patterns``, with little work for each: ``pattern, value``."""
+    last_words = {pattern.split()[-1] for pattern in patterns}
+
+    def find(text: str) -> Iterator[tuple[str, str]]:
+        words = text.lower().split()
+        for at in [i for i, word in enumerate(words[:-1]) if word in last_words]:
+            value = words[at + 1]
+            if len(value) >= 6:
+                for first in range(max(0, at + 1 - CONTEXT_WORDS), at + 1):
+                    pattern = " ".join(words[first : at + 1])
+                    if pattern in patterns:
+                        yield pattern, value
+
+    return find
+
+
+def drop_common_words(docs: DataFrame, special: DataFrame, patterns: frozenset[str], least: float = 0.2) -> frozenset[str]:
+    """The patterns of which at least a share of ``least`` of all followers are special strings.
+
+    Some words stand before so many entities that they look good, yet introduce any other word as
+    well.  Only counts leave the tasks, so a common word costs no more than a rare one.
+    """
+    followers = _scan(docs, find_followers(patterns), False).groupBy("pattern").agg(F.approx_count_distinct("value", 0.02).alias("all"))
+    strings = special.where(F.col("pattern").isin(list(patterns))).groupBy("pattern").agg(F.count("*").alias("special"))
+    good = strings.join(followers, "pattern", "left").where(F.col("special") >= least * F.coalesce("all", F.lit(0)))
+    return frozenset(row.pattern for row in good.select("pattern").collect())
 
 
 def learn_patterns(docs: DataFrame) -> frozenset[str]:
     """The patterns that introduce personal data in ``docs``; only these reach the driver.
 
-    Entities and strings with a digit are few, so they are scored first.  The
-    patterns that are good so far are scored again with every string that they
-    introduce, which sorts out common words.
+    Entities and strings with a digit are few, so they are scored first.  Of the
+    patterns that are good so far, those that are common words are dropped.  The others are scored again
+    with every string that they introduce.
     """
     ship_package(docs.sparkSession)
-    special = reliable_checkpoint(_uses(docs).groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
+    special = reliable_checkpoint(_scan(docs, find_special, True).groupBy("pattern", "value").agg(F.max("seed").alias("seed")))
     likely = frozenset(row.pattern for row in trusted_patterns(special).collect())
+    if likely:
+        likely = drop_common_words(docs, special, likely)
     if not likely:
         return likely
-    uses = special.unionByName(_uses(docs, likely))
+    cues = compile_cues(likely)
+
+    def find_all(text: str) -> Iterator[tuple[str, str, bool]]:
+        for start, end, found in find_introduced(text, find_entities(text), likely, cues):
+            yield from ((pattern, text[start:end], False) for pattern in found)
+
+    uses = special.where(F.col("pattern").isin(list(likely))).unionByName(_scan(docs, find_all, True))
     return likely & frozenset(row.pattern for row in trusted_patterns(uses).collect())
 
 

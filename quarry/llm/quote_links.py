@@ -10,11 +10,13 @@ so a quote is found again if it is partial or if a mail program has wrapped it a
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
-from itertools import groupby
+from hashlib import blake2b
+from itertools import accumulate, groupby
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import text_slices
@@ -34,55 +36,88 @@ def quote_levels(text: str) -> list[tuple[int, str]]:
     return lines
 
 
-def passages(lines: list[tuple[int, str]]) -> set[tuple[int, str]]:
-    """The level and normal form of every line and sentence."""
-    found = set()
-    for level, block in groupby(lines, key=lambda line: line[0]):
-        block = [line for _, line in block]
-        for piece in [*block, *SENTENCE_END.split(" ".join(block))]:
-            found.add((level, " ".join(piece.lower().split())))
-    return {(level, piece) for level, piece in found if piece}
+def key(piece: str) -> int | None:
+    """A hash of a passage in lower case with single spaces; null if it is blank."""
+    words = piece.lower().split()
+    return int.from_bytes(blake2b(" ".join(words).encode(errors="replace"), digest_size=8).digest(), "big", signed=True) if words else None
 
 
-def own_text(lines: list[tuple[int, str]]) -> str:
-    """The lines that are neither quoted nor introduce a quote; blank lines around them go if there were quotes."""
-    following = [level for level, _ in lines[1:]] + [0]
-    kept = [line for (level, line), after in zip(lines, following) if not level and not (after and INTRODUCTION.fullmatch(line))]
-    return "\n".join(kept) if len(kept) == len(lines) else "\n".join(kept).strip("\r\n")
+def cut_blocks(lines: list[tuple[int, str]]) -> Iterator[tuple[int, range, list[tuple[int, int, int | None]]]]:
+    """Neighbouring lines of one level: the level, the lines, and the passages in them.
+
+    Every line and every sentence is a passage: its first line, the one after its last, its hash.
+    """
+    first = 0
+    for level, block in groupby(lines, key=lambda line: line[0]):
+        texts = [line for _, line in block]
+        pieces = [(first + i, first + i + 1, key(text)) for i, text in enumerate(texts)]
+        joined = " ".join(texts)
+        starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
+        ends = [m.span() for m in SENTENCE_END.finditer(joined)]
+        for start, end in zip([0] + [e for _, e in ends], [s for s, _ in ends] + [len(joined)]):
+            if end > start:
+                pieces.append((first + bisect_right(starts, start) - 1, first + bisect_right(starts, end - 1), key(joined[start:end])))
+        yield level, range(first, first + len(texts)), pieces
+        first += len(texts)
+
+
+def own_text(text: str, quoted: list[int]) -> str:
+    """``text`` without the lines whose passages are ``quoted``, and without the lines that introduce these.
+
+    A line goes if it is quoted itself or if all its sentences are.  Blank quoted lines go with those
+    next to them, and so do blank lines around the rest.
+    """
+    if not quoted:
+        return text
+    lines, known = quote_levels(text), set(quoted)
+    gone = [False] * len(lines)
+    for level, block, pieces in cut_blocks(lines):
+        if level:
+            sentences = {at: True for at in block}
+            for first, last, piece in pieces[len(block) :]:
+                for at in range(first, last):
+                    sentences[at] &= piece is None or piece in known
+            for at, _, piece in pieces[: len(block)]:
+                gone[at] = piece is not None and (piece in known or sentences[at])
+    for order in (range(1, len(lines)), range(len(lines) - 2, -1, -1)):
+        for at in order:
+            beside = at - order.step
+            gone[at] |= bool(lines[at][0]) and not lines[at][1].strip() and gone[beside]
+    raw = text.split("\n")
+    kept = [line for at, line in enumerate(raw) if not gone[at] and not (gone[at + 1 : at + 2] == [True] and INTRODUCTION.fullmatch(line))]
+    return "\n".join(kept) if len(kept) == len(raw) else "\n".join(kept).strip("\r\n")
 
 
 def _cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, 2):
-        rows = [
+        rows = {
             (conversation, turn, level, piece)
             for conversation, turn, text in zip(*(column.to_pylist() for column in batch.columns))
-            for level, piece in passages(quote_levels(text))
-        ]
-        yield pa.RecordBatch.from_pylist(
-            [dict(zip(("conv_id", "turn", "level", "piece"), row)) for row in rows],
-            pa.schema([("conv_id", pa.int64()), ("turn", pa.int64()), ("level", pa.int32()), ("piece", pa.string())]),
-        )
+            for level, _, pieces in cut_blocks(quote_levels(text))
+            for _, _, piece in pieces
+            if piece is not None
+        }
+        columns, types = zip(*rows) if rows else [()] * 4, (pa.int64(), pa.int64(), pa.int32(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["conv_id", "turn", "level", "piece"])
 
 
 def find_replies(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, reply_to`` for each message that quotes an earlier one of its conversation.
+    """``conv_id, turn, reply_to, quoted`` for each message that quotes an earlier one of its conversation.
 
-    A passage belongs to the first message that has it one level lower; the
-    latest message so found is the one answered.
+    A passage belongs to the latest earlier message that has it one level lower; the
+    latest message so found is the one answered.  ``quoted`` has the hashes of all such passages.
     """
     texts = messages.where("text is not null and conv_id is not null and turn is not null")
     pieces = texts.select(F.col("conv_id").cast("long"), F.col("turn").cast("long"), "text").mapInArrow(
-        _cut_passages, "conv_id long, turn long, level int, piece string"
-    )
-    pieces = reliable_checkpoint(pieces.select("conv_id", "turn", "level", F.xxhash64("piece").alias("piece")))
-    sources = pieces.groupBy("conv_id", "piece", (F.col("level") + 1).alias("level")).agg(F.min("turn").alias("source"))
-    return (
-        pieces.where("level > 0")
-        .join(sources, ["conv_id", "piece", "level"])
-        .where("source < turn")
-        .groupBy("conv_id", "turn")
-        .agg(F.max("source").alias("reply_to"))
+        _cut_passages, "conv_id long, turn long, level int, piece long"
     )
+    # each passage stands for itself and for the quote that a later message may make of it
+    said = F.struct((F.col("level") + 1).alias("level"), F.col("turn").alias("source"))
+    quotes = F.struct("level", F.lit(None).cast("long").alias("source"))
+    both = reliable_checkpoint(pieces).select("conv_id", "turn", "piece", F.inline(F.array(said, quotes))).where("level > 0")
+    earlier = Window.partitionBy("conv_id", "piece", "level").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    found = both.withColumn("from", F.max("source").over(earlier)).where("source is null and from is not null")
+    return found.groupBy("conv_id", "turn").agg(F.max("from").alias("reply_to"), F.collect_set("piece").alias("quoted"))
 
 
 def _find_openings(replies: DataFrame) -> DataFrame:
@@ -115,23 +150,26 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     number of replies since.  Sorted by ``conv_id, thread, depth, turn``, every message follows
     the one it answers.
 
-    A message that quotes nothing known opens a thread.  Null texts stay null, and a
-    text of quotes only becomes empty.  Rows without ``conv_id`` or ``turn`` are kept
+    A message that quotes nothing known opens a thread.  Lines that look like quotes but
+    stand in no earlier message stay, such as ``>>> import os``.  Null texts stay null, and a
+    text of known quotes only becomes empty.  Rows without ``conv_id`` or ``turn`` are kept
     and linked with nothing; rows that repeat both share their links.
     """
     ship_package(messages.sparkSession)
     messages = messages.select("conv_id", "turn", "role", "text")
-    links = _find_openings(find_replies(messages))
+    replies = reliable_checkpoint(find_replies(messages))
+    links = _find_openings(replies.drop("quoted")).join(replies.select("conv_id", "turn", "quoted"), ["conv_id", "turn"])
 
     def strip_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, 6):
-            texts = [None if t is None else own_text(quote_levels(t)) for t in batch.column(6).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(texts, pa.string())], batch.schema.names)
+            pairs = zip(batch.column(6).to_pylist(), batch.column(7).to_pylist())
+            texts = [None if text is None else own_text(text, quoted) for text, quoted in pairs]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], pa.array(texts, pa.string())], batch.schema.names[:7])
 
     linked = messages.join(links, ["conv_id", "turn"], "left").select(
         F.col("conv_id").cast("long"), F.coalesce("thread", "turn").cast("long").alias("thread"),
         F.coalesce("depth", F.lit(0)).cast("long").alias("depth"), F.col("turn").cast("long"),
-        F.col("role").cast("string"), F.col("reply_to").cast("long"), "text",
+        F.col("role").cast("string"), F.col("reply_to").cast("long"), "text", "quoted",
     )
     return linked.mapInArrow(
         strip_quotes, "conv_id long, thread long, depth long, turn long, role string, reply_to long, text string"

@@ -196,6 +196,28 @@ def test_addresses_without_digits_reveal_names(spark):
     assert {r.doc_id: [(s.start, s.end) for s in r.revealed] for r in found if r.revealed} == {100: [(12, 22)]}
 
 
+def test_numbers_with_thousands_of_digits():
+    zeros = "0" * 5000
+    assert personal_data.find_entities(f"1.2.3.{zeros}4 {zeros}") == [("ip", 0, 5007)]
+    assert personal_data.find_entities("9" * 5000 + ".1.1.1") == []
+
+
+def test_contexts_are_whole_words():
+    assert personal_data.contexts("a very " + "x" * 300 + " key: ", 313) == ["key:"]
+    assert personal_data.contexts("a very long key: ", 17) == ["very long key:", "long key:", "key:"]
+
+
+def test_common_words_are_no_patterns(spark):
+    """All numbers are made up for the test; "the" stands before many of them, and before many other words."""
+    rows = [(i, f"{prose(i, 5)} the {7000000 + i} badge: {8000000 + i} {hashlib.sha1(str(i).encode()).hexdigest()}") for i in range(30)]
+    rows += [(100 + i, " ".join(f"the {w}{w}" for w in prose(i, 60).split())) for i in range(30)]
+    special = spark.createDataFrame(
+        [(w, str(n + i), True) for i in range(30) for w, n in (("the", 7000000), ("badge:", 8000000))], "pattern string, value string, seed boolean"
+    )
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert personal_data.drop_common_words(docs, special, frozenset(["the", "badge:"])) == {"badge:"}
+
+
 def test_nearest_vectors_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.normal(size=(600, 16)).round(3)

@@ -2,15 +2,19 @@
 
 Each stage reads what the one before it kept, as Parquet, and writes its result
 for the next one, so a stopped run loses one stage at most.  The first stage
-gives every row a key of its own, ``row_id``, because document ids may be
+gives every row a key of its own, ``corpus_row_id``, because document ids may be
 missing or repeated; the last stage drops it.
+
+Null and empty texts fail the quality rules, and an empty table stays empty.  Further
+columns of ``documents`` pass through all stages but the last unchanged, whatever
+their names: each stage sets them aside in one column while it works.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import Vocabulary, encode_texts
@@ -21,35 +25,51 @@ from quarry.llm.source_mix import mix_sources, word_count
 from quarry.session import run_dir
 
 
+ROW = "corpus_row_id"
+OWN = ("doc_id", "text", "lang", "source", "n_chars", ROW)
+REST = "corpus_other_columns"
+
+
+def set_aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that the stages don't know in one."""
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in OWN]
+    return docs.select(*[c for c in docs.columns if c in OWN], *([F.struct(*others).alias(REST)] if others else []))
+
+
+def put_back(result: DataFrame, columns: list[str]) -> list[Column]:
+    """The ``columns`` of a table that was set aside, to be selected from ``result``."""
+    return [result[c] if c in OWN else result[REST][c].alias(c) for c in columns]
+
+
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and documents that are short, repetitive or lose too much text."""
-    judged = clean_lines(docs).where("kept")
-    return judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(
-        *docs.columns, F.monotonically_increasing_id().alias("row_id")
-    )
+    judged = clean_lines(set_aside(docs)).where("kept")
+    cleaned = judged.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")})
+    return cleaned.select(*put_back(cleaned, docs.columns), F.monotonically_increasing_id().alias(ROW))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near-duplicates; missing ids come last."""
-    groups = link_similar(docs.select(F.col("row_id").alias("doc_id"), "text"))
-    grouped = docs.select("row_id", "doc_id").join(groups.select(F.col("doc_id").alias("row_id"), "component_id"), "row_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")
-    first = grouped.groupBy("component_id").agg(F.min_by("row_id", order).alias("row_id"))
-    return docs.join(first, "row_id", "left_semi").select(docs.columns)
+    groups = link_similar(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    grouped = docs.select(ROW, "doc_id").join(groups.select(F.col("doc_id").alias(ROW), "component_id"), ROW)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    first = grouped.groupBy("component_id").agg(F.min_by(ROW, order).alias(ROW))
+    return docs.join(first.select(ROW), ROW, "left_semi").select([f"`{c}`" for c in docs.columns])
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials by their kind."""
-    return redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact(set_aside(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    return redacted.select(put_back(redacted, docs.columns))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the source mix leaves out; one taken twice has two rows."""
-    sized = docs.select(F.col("row_id").alias("doc_id"), F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
+    sized = docs.select(F.col(ROW).alias("doc_id"), F.array("source").alias("sources"), word_count(F.col("text")).alias("size"))
     taken = mix_sources(sized).where("taken > 0")
-    copies = taken.select(F.col("doc_id").alias("row_id"), F.expr("int(taken / size)").alias("copies"))
-    repeated = docs.join(copies, "row_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    times = taken.select(F.col("doc_id").alias(ROW), F.sequence(F.lit(1), F.expr("int(taken / size)")).alias("times"))
+    repeated = set_aside(docs).join(times, ROW).withColumn("times", F.explode("times"))
+    return repeated.select(put_back(repeated, docs.columns))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_missing_and_repeated_ids(spark, tmp_path):
 
 def test_other_columns_pass_through(spark):
     names = ["words", "lines", "row_id", "copies", "copy", "kept", "all_lines", "good_lines", "all_chars", "times", "component_id", "size", "a.b"]
-    rows = [(i, t, None, None, None, *(f"{n}{i}" for n in names)) for i, t in enumerate([prose(1), prose(2), None, "", prose(3) * 300])]
+    rows = [(i, t, None, None, None, *(f"{n}{i}" for n in names)) for i, t in enumerate([prose(1), prose(2), None, "", " ".join(map(prose, range(3, 300)))])]
     schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"`{n}` string" for n in names)
     docs = spark.createDataFrame(rows, schema)
     for name, stage in corpus_pipeline.STAGES[:-1]:

@@ -16,3 +16,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
+def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
+    """The numbers ``n`` of the finished Spark outputs ``path/<label>=n``, in order."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{label}=*/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath) or []
+    return sorted(int(status.getPath().getParent().getName().split("=")[1]) for status in found)

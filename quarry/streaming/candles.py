@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.operators import ledger, timeseries
 from quarry.streaming.batches import latest_by_key, write_batch
+from quarry.streaming.block_ingest import new_transactions
 
 CANDLE_KEY = ["exchange", "timestamp"]
 CANDLE_SCHEMA = (
@@ -28,7 +29,7 @@ ACTIVITY_SCHEMA = "window_start timestamp, tx_count bigint, tx_volume_btc double
 
 def upsert_candles(batch: DataFrame, table_dir: str, batch_id: int) -> bool:
     """Merge one candle batch into the keyed table; rerunning a batch id is harmless."""
-    return write_batch(batch.dropDuplicates(CANDLE_KEY), table_dir, batch_id)
+    return write_batch(batch.dropDuplicates(CANDLE_KEY), table_dir, batch_id, CANDLE_KEY)
 
 
 def read_candles(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def start_candle_merge(candles: DataFrame, table_dir: str, checkpoint_dir: str,
 
 def minute_activity_updates(files: DataFrame) -> DataFrame:
     """Streaming per-minute sums over the transactions of newly seen block files."""
-    tx = ledger.decode_transactions(files.dropDuplicates(["path"]))
+    tx = new_transactions(files)
     return (
         tx.groupBy(F.window("timestamp_utc", "1 minute").alias("w"))
         .agg(
@@ -68,7 +69,7 @@ def start_activity(files: DataFrame, activity_dir: str, checkpoint_dir: str, **t
         minute_activity_updates(files)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, activity_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, activity_dir, batch_id, ["window_start"]))
     )
     if trigger:
         writer = writer.trigger(**trigger)

@@ -29,7 +29,7 @@ def start_word_count(lines: DataFrame, counts_dir: str, checkpoint_dir: str, **t
         running_counts(lines)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda batch, batch_id: write_batch(batch, counts_dir, batch_id))
+        .foreachBatch(lambda batch, batch_id: write_batch(batch, counts_dir, batch_id, ["token"]))
     )
     if trigger:
         writer = writer.trigger(**trigger)

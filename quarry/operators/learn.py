@@ -254,6 +254,25 @@ def auc_per_model(scores: DataFrame, labels: DataFrame, models: Sequence[str], e
     )
 
 
+def safe_cuts(examples: DataFrame, most_blocked: float = 0.01, accuracy: int = 10_000) -> DataFrame:
+    """``(model, cut)``: the least score above which at most a share of ``most_blocked`` of the ham lies.
+
+    ``examples`` has ``model, score, label``.  Approximate quantiles name a narrow range of
+    scores around the cut; only the scores inside it are counted in order, so no task sorts all of a model.
+    A model without ham has no cut.
+    """
+    ham = examples.where("label = 0.0")
+    near = [1 - most_blocked - 2 / accuracy, 1 - most_blocked + 2 / accuracy]
+    ranges = ham.groupBy("model").agg(F.count("*").alias("ham"), F.percentile_approx("score", near, accuracy).alias("range"))
+    counts = ham.groupBy("model", "score").agg(F.count("*").alias("n")).join(ranges, "model")
+    above = counts.groupBy("model").agg(F.sum(F.when(F.col("score") > F.col("range")[1], F.col("n")).otherwise(0)).alias("above"))
+    inside = counts.where(F.col("score").between(F.col("range")[0], F.col("range")[1])).join(above, "model")
+    higher = Window.partitionBy("model").orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    blocked = F.col("above") + F.coalesce(F.sum("n").over(higher), F.lit(0))
+    allowed = F.floor(F.col("ham") * most_blocked + 1e-9)
+    return inside.withColumn("blocked", blocked).where(F.col("blocked") <= allowed).groupBy("model").agg(F.min("score").alias("cut"))
+
+
 # ---------------------------------------------------------------- training
 
 MODEL_ARROW_SCHEMA = pa.schema([("model", pa.string()), ("feature", pa.int64()), ("weight", pa.float64())])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import gradient, learn
@@ -129,6 +129,33 @@ def binned_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learn.auc_per_model(_test_scores(spark, tables_dir, names), qrels(spark, tables_dir), names, exact=False)
 
 
+def spam_cut_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A cut for each stored model that blocks at most one in a hundred honest documents, and what it catches.
+
+    The cut is set on the training datasets that the model wasn't trained on, and judged
+    on the test documents beside the fixed cut at 0.
+    """
+    names = learn.model_names(models(spark, tables_dir))
+    rows = instances(spark, tables_dir)
+    scores = learn.score_linear(rows, models(spark, tables_dir), names).withColumn("score", F.round("score", 9))
+    scores = reliable_checkpoint(scores.select("line_id", "model", "doc_id", "score").join(rows.select("line_id", "dataset", "label"), "line_id"))
+    cuts = learn.safe_cuts(scores.where(F.col("dataset").isin(list(TRAINING_SETS)) & (F.col("dataset") != F.col("model"))))
+    tested = scores.where(F.col("dataset") == TEST_SET).select("model", "doc_id", "score")
+    examples = tested.join(qrels(spark, tables_dir).select("doc_id", "label"), "doc_id").join(cuts, "model", "left")
+
+    def share(label: float, cut: Column) -> Column:
+        return F.avg(F.when(F.col("label") == label, (F.col("score") > cut).cast("double")))
+
+    judged = examples.groupBy("model").agg(
+        share(1.0, F.col("cut")).alias("spam_caught"),
+        share(0.0, F.col("cut")).alias("ham_blocked"),
+        share(1.0, F.lit(0.0)).alias("spam_caught_at_0"),
+        share(0.0, F.lit(0.0)).alias("ham_blocked_at_0"),
+    )
+    every = spark.createDataFrame([(n,) for n in names], "model string")
+    return every.join(cuts, "model", "left").join(judged, "model", "left")
+
+
 def predictions_file_roundtrip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Group_x test predictions written as text and read back."""
     out_dir = out_dir or run_dir(spark, "predictions_roundtrip")

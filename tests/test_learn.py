@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 
 import pytest
 
@@ -200,3 +201,29 @@ def test_votes_ties_and_models_without_matches(spark):
     assert avg["d1"] == pytest.approx(0.0) and avg["d3"] == 0.0
     votes3 = {r.doc_id: r.score for r in learn.ensemble(three, "vote").collect()}
     assert votes3 == {"d1": -1.0, "d2": -3.0, "d3": -3.0}
+
+
+@pytest.mark.parametrize("n", [1, 99, 100, 250, 5000])
+def test_safe_cut_equals_trying_every_score(spark, n):
+    rnd = random.Random(n)
+    rows = [("m", float(rnd.randint(0, n // 2) if i % 3 else 7), float(rnd.random() < 0.3)) for i in range(n)] + [("spam only", 1.0, 1.0), ("m", 3.0, 0.0)]
+    got = {r.model: r.cut for r in learn.safe_cuts(spark.createDataFrame(rows, "model string, score double, label double")).collect()}
+    ham = [s for m, s, l in rows if m == "m" and l == 0.0]
+    scores = sorted({s for m, s, _ in rows if m == "m"})
+    assert got == {"m": next(c for c in scores if 100 * sum(s > c for s in ham) <= len(ham))}
+
+
+def test_cuts_are_judged_on_the_test_documents(spark, sf001):
+    got = {r.model: r for r in spam_jobs.spam_cut_job(spark, sf001).collect()}
+    scores = spam_jobs.score_linear(spark, sf001).collect()
+    rows = {r.line_id: r for r in spam_jobs.instances(spark, sf001).collect()}
+    labels = [(r.doc_id, r.label) for r in spam_jobs.qrels(spark, sf001).collect()]
+    assert set(got) == {r.model for r in scores}
+    for model, r in got.items():
+        own = [(round(s.score, 9), rows[s.line_id]) for s in scores if s.model == model]
+        ham = [s for s, row in own if row.dataset not in ("test", model) and row.label == 0.0]
+        assert 100 * sum(s > r.cut for s in ham) <= len(ham)
+        examples = [(s, label) for s, row in own if row.dataset == "test" for doc, label in labels if doc == row.doc_id]
+        spam = [s for s, label in examples if label == 1.0]
+        assert r.spam_caught == pytest.approx(sum(s > r.cut for s in spam) / len(spam))
+        assert r.spam_caught_at_0 == pytest.approx(sum(s > 0 for s in spam) / len(spam))

@@ -123,21 +123,21 @@ def find_replies(messages: DataFrame) -> DataFrame:
 def _find_openings(replies: DataFrame) -> DataFrame:
     """Add ``thread``, the message that a chain of replies leads to, and ``depth``, its length.
 
-    Each round doubles the distance looked ahead, so long chains take few rounds.
+    Each round doubles the distance looked ahead, so long chains take few rounds, and
+    messages whose opening is known sit out the rest.
     """
-    ahead = reliable_checkpoint(replies.select("*", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth")))
-    while True:
+    ahead = replies.select("*", F.col("reply_to").alias("thread"), F.lit(1).cast("long").alias("depth"), F.lit(True).alias("moved"))
+    ahead = reliable_checkpoint(ahead)
+    while not ahead.where("moved").isEmpty():
         onward = ahead.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        ahead = reliable_checkpoint(
-            ahead.join(onward, ["conv_id", "thread"], "left").select(
-                "conv_id", "turn", "reply_to",
-                F.coalesce("next", "thread").alias("thread"),
-                (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                F.col("next").isNotNull().alias("moved"),
-            )
+        further = ahead.where("moved").join(onward, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", "reply_to",
+            F.coalesce("next", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.col("next").isNotNull().alias("moved"),
         )
-        if ahead.where("moved").isEmpty():
-            return ahead.drop("moved")
+        ahead = reliable_checkpoint(further.unionByName(ahead.where("not moved")))
+    return ahead.drop("moved")
 
 
 def link_quotes(messages: DataFrame) -> DataFrame:

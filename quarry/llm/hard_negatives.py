@@ -91,7 +91,7 @@ class SplitTree:
         """The leaves that may hold scores from ``lows`` to ``highs``, with the anchors that need each."""
         length = (anchors * anchors).sum(axis=1)
         slack = 1e-6 * (np.sqrt(self.longest) + np.sqrt(length)) + 1e-9
-        ring = lambda score: np.sqrt(np.maximum(length + self.longest - 2 * score, 0))
+        ring = lambda score: np.sqrt(np.maximum(length + self.longest - 2 * score, 0))
         inner, outer = ring(highs) - slack, ring(lows) + slack
         x = np.hstack([anchors, np.zeros((len(anchors), 1))])
         alive = {0: np.flatnonzero(lows <= highs)}
@@ -206,7 +206,7 @@ class VectorIndex:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(batch.num_rows):
-                    get = lambda name: np.asarray(batch[name][at].values)  # noqa: B023, E731
+                    get = lambda name: np.asarray(batch[name][at].values)
                     ids, anchor_ids = get("ids"), get("anchor_ids")
                     block = ids, get("labels"), get("vectors").reshape(len(ids), -1)
                     asked = anchor_ids, get("anchor_labels"), get("anchors").reshape(len(anchor_ids), -1)
@@ -224,7 +224,7 @@ class VectorIndex:
         Returns ``anchor_id, window, vec_id, score, rank``.
         """
         best = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id")
-        rank = lambda hits: hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        rank = lambda hits: hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
         first = reliable_checkpoint(rank(self._visit(anchors, alike, k, home=True)))
         bound = first.where(F.col("rank") == k).groupBy(F.col("anchor_id").alias("vec_id")).agg(
             F.map_from_entries(F.collect_list(F.struct("window", F.col("score").cast("double")))).alias("bound")
@@ -252,7 +252,7 @@ def mine_hard_negatives(
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # noqa: E731  (NaN counts as above infinity)
+    finite = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # NaN counts as above infinity
     label = F.col("label") if label is None else label
     known = vectors.select("vec_id", label.cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     known = known.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", finite) & (F.size("vector") > 0))
@@ -274,7 +274,7 @@ def mine_hard_negatives(
 
     windows = near.groupBy(F.col("anchor_id").alias("vec_id")).agg(F.array_sort(F.collect_list(F.struct("rank", "score"))).alias("near"))
     at = F.sequence(F.lit(0), F.lit(positives - 1))
-    score = lambda i: F.get("near", i)["score"]
+    score = lambda i: F.get("near", i)["score"]
     asked = anchors.join(windows, "vec_id").withColumns(
         {
             # an anchor with fewer positives has empty windows for the rest

@@ -110,7 +110,7 @@ def clean_lines(
     characters that the line rules remove.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    has_word = lambda line: line.rlike(WORD)
+    has_word = lambda line: line.rlike(WORD)
     split = docs.withColumns(
         {
             "words": F.array_remove(F.split(text, SPACE, -1), ""),
@@ -118,7 +118,7 @@ def clean_lines(
             "n_symbols": _count(text, SYMBOLS).cast("long"),
         }
     )
-    size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
+    size = lambda lines: F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(line))
     measured = split.withColumn("lines", F.filter("all_lines", has_word)).withColumns(
         {
             "n_words": F.size("words").cast("long"),

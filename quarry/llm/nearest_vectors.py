@@ -102,7 +102,7 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, sample: int = 8
     """
     spark = vectors.sparkSession
     ship_package(spark)
-    number = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # noqa: E731  (NaN counts as above infinity)
+    number = lambda x: x.isNotNull() & (F.abs(x) < float("inf"))  # NaN counts as above infinity
     usable = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(
         F.col("vec_id").isNotNull() & F.forall("vector", number) & F.exists("vector", lambda x: x != 0)
     )
@@ -120,8 +120,8 @@ def nearest(vectors: DataFrame, is_query: Column, *, k: int = 5, sample: int = 8
 
     n_blocks = usable.count() // BLOCK_ROWS + 1
     n_groups = queries.count() // BLOCK_QUERIES + 1
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
-    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     rows = usable.withColumn("block", own(n_blocks)).withColumn("part", each(n_groups))
     asked = queries.withColumn("part", own(n_groups)).withColumn("block", each(n_blocks))
 

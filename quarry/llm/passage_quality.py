@@ -69,7 +69,7 @@ class AttentionModel:
 
     def __init__(self, seed: int = 3):
         rng = np.random.default_rng(seed)
-        draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
+        draw = lambda *shape: rng.normal(0, shape[0] ** -0.5, shape)
         self.params = {
             "encode": draw(FEATURES + 1, HIDDEN), "value": draw(HIDDEN, HIDDEN), "gate": draw(HIDDEN, HIDDEN),
             "weigh": draw(HIDDEN), "out": draw(HIDDEN), "bias": np.zeros(1),

@@ -291,7 +291,7 @@ def redact(docs: DataFrame) -> DataFrame:
 def count_personal_data(docs: DataFrame) -> DataFrame:
     """Counts by kind, all spans as text, and a digest of the checked ones."""
     found = find_personal_data(docs)
-    write = lambda spans: F.array_join(
+    write = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
     )
 

@@ -35,7 +35,7 @@ def climb(nodes: list[str]) -> tuple[str, list[list[tuple[str, str]]]]:
 
 def plain_manifest(rows: list[tuple]) -> dict:
     """By row: leaf, subroot, root, digest of the proof, folded root of the upper-cased text."""
-    key = lambda r: (r[1] is not None, (r[1] or "").encode())
+    key = lambda r: (r[1] is not None, (r[1] or "").encode())
     trees = [sorted(g, key=lambda r: (r[0] is not None, r[0] or 0, leaf(r))) for _, g in groupby(sorted(rows, key=key), key)]
     subroots = [climb([leaf(r) for r in tree]) for tree in trees]
     root, above = climb([s for s, _ in subroots])

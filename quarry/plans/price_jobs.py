@@ -415,7 +415,7 @@ def backtest(rows: DataFrame, folds: int = 4, gap: int = 10, **gbt) -> DataFrame
     """
     spark = rows.sparkSession
     rows = reliable_checkpoint(timeseries.time_spans(reliable_checkpoint(rows), folds + 1))
-    train = lambda fold: (F.col("span") <= fold) & (F.col("rows_after")[fold - 1] >= gap)
+    train = lambda fold: (F.col("span") <= fold) & (F.col("rows_after")[fold - 1] >= gap)
     sizes = rows.agg(
         F.count("*").alias("all"),
         *[F.count_if(train(f)).alias(f"train{f}") for f in range(1, folds + 1)],

@@ -72,7 +72,7 @@ def test_backtest_trains_on_the_past_only(spark):
     # invented series: two exchanges, the second starts late and has repeated rows
     rows = [("a", t, t % 2, float(t % 2)) for t in range(101)] + [("b", t // 2 * 2, 1 - t % 4 // 2, 0.5) for t in range(50, 101)]
     got = price_jobs.backtest(labelled(spark, rows), **SMALL).orderBy("fold").collect()
-    span = lambda t: min(t * 5 // 100, 4) + 1
+    span = lambda t: min(t * 5 // 100, 4) + 1
     for fold in range(1, 5):
         past = {e: sum(1 for r in rows if r[0] == e and span(r[1]) <= fold) for e in "ab"}
         tested = sum(1 for r in rows if span(r[1]) == fold + 1)

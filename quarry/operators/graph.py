@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import fields
+from quarry.operators.components import connected_components
 from quarry.session import reliable_checkpoint
 
 
@@ -188,3 +189,25 @@ def hop_distances(edges: DataFrame, nodes: DataFrame, sources: Iterable[str]) ->
         reached = reliable_checkpoint(reached.union(fresh))
         if reached.where(F.col("hops") == hops).isEmpty():
             return nodes.select("node_id").join(reached, "node_id", "left")
+
+
+def parts_without(edges: DataFrame, nodes: DataFrame, failed: Iterable[str]) -> DataFrame:
+    """``(node_id, part, part_size)``: the separate parts that remain when the ``failed`` nodes are gone.
+
+    Edges join their ends in both directions.  A part is named by its least node; a
+    node without remaining edges is a part of its own.  Ids in ``failed`` that are no
+    nodes change nothing.
+    """
+    failed = sorted(set(failed))
+    ends = edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+    found = connected_components(ends.where(~F.col("a").isin(failed) & ~F.col("b").isin(failed)))
+    remaining = nodes.where(~F.col("node_id").isin(failed)).select("node_id")
+    placed = reliable_checkpoint(
+        remaining.join(found, remaining.node_id == found.node, "left").select("node_id", F.coalesce("component", "node_id").alias("part"))
+    )
+    sizes = reliable_checkpoint(placed.groupBy("part").agg(F.count(F.lit(1)).alias("part_size")))
+    # one part may hold nearly all nodes: those with a thousandth of them are a thousand at most, so they are broadcast
+    large = F.col("part_size") * 1000 >= placed.count()
+    in_large = placed.join(F.broadcast(sizes.where(large)), "part")
+    in_small = placed.join(F.broadcast(sizes.where(large)), "part", "left_anti").join(sizes.where(~large), "part")
+    return in_large.union(in_small).select("node_id", "part", "part_size")

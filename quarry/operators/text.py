@@ -8,7 +8,7 @@ than one partial row per task.  No pair crosses a line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import limit_tokens, tokens
@@ -247,11 +247,79 @@ def heavy_hitter_words(lines: DataFrame, share: float = 0.001, col: str = "line"
     )
 
 
-def word_count_by_file(lines: DataFrame, col: str = "line", file_col: str = "file_name") -> DataFrame:
-    """``(token, count, files)``: occurrences of every token, and the number of files that hold it."""
-    per_file = (
+def file_word_counts(lines: DataFrame, col: str = "line", file_col: str = "file_name") -> DataFrame:
+    """``(file_col, token, count)``: occurrences of every token in each file."""
+    return (
         lines.select(file_col, F.explode(tokens(col)).alias("token"))
         .groupBy("token", file_col)
         .agg(F.count(F.lit(1)).alias("count"))
     )
+
+
+def word_count_by_file(lines: DataFrame, col: str = "line", file_col: str = "file_name") -> DataFrame:
+    """``(token, count, files)``: occurrences of every token, and the number of files that hold it."""
+    per_file = file_word_counts(lines, col, file_col)
     return per_file.groupBy("token").agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("files"))
+
+
+def file_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each file apart: ``(file_name, rank, token, count, files, weight)``.
+
+    A word weighs its ``count`` in the file times the decimal logarithm of how rare it is:
+    all files, those without words included, by the ``files`` that hold it.  Words of
+    every file are left out.  Equal weights, rounded to nine decimals, are ordered by the word.
+    """
+    counts = reliable_checkpoint(file_word_counts(lines))
+    total = lines.agg(F.count_distinct("file_name")).first()[0]
+    rare = counts.groupBy("token").agg(F.count(F.lit(1)).alias("files")).where(F.col("files") < total)
+    weight = F.round(F.col("count") * F.log10(F.lit(float(total)) / F.col("files")), 9)
+    # the window keeps k rows per task and file before the shuffle
+    best = Window.partitionBy("file_name").orderBy(F.col("weight").desc(), "token")
+    ranked = counts.join(rare, "token").withColumn("weight", weight).withColumn("rank", F.row_number().over(best).cast("int"))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "token", "count", "files", "weight")
+
+
+def phrase_matches(lines: DataFrame, queries: DataFrame) -> DataFrame:
+    """Where the words of each query stand side by side: ``(query_id, phrase, occurrences, lines, files, first_line_id)``.
+
+    A phrase is the query's tokens; it never crosses a line, and overlapping occurrences all
+    count.  ``first_line_id`` is the first line that holds it, by file name and line number.
+    Queries without tokens, and phrases that no line holds, have zero counts and no first line.
+    ``line_id`` must be unique.
+    """
+    asked = reliable_checkpoint(queries.select("query_id", F.array_join(tokens("query"), " ").alias("phrase")))
+    phrases = asked.where("phrase != ''").select("phrase").distinct()
+    # a line is read once for each number of words that phrases have
+    n_words = F.size(F.split("phrase", " "))
+    lengths = [r[0] for r in phrases.select(n_words).distinct().orderBy(n_words).collect()]
+    split = lines.select("file_name", "line_no", "line_id", tokens("line").alias("t"))
+    runs = [F.col("t") if n == 1 else _runs(F.col("t"), n) for n in lengths] or [F.array().cast("array<string>")]
+    spoken = split.select("file_name", "line_no", "line_id", F.explode(F.concat(*runs)).alias("phrase"))
+    # sums per line, then per file, keep frequent words from gathering in one task
+    per_line = (
+        spoken.join(phrases, "phrase", "left_semi")
+        .groupBy("phrase", "file_name", "line_no", "line_id")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+    )
+    per_file = per_line.groupBy("phrase", "file_name").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.count(F.lit(1)).alias("lines"),
+        F.min(F.struct("line_no", "line_id")).alias("first"),
+    )
+    found = per_file.groupBy("phrase").agg(
+        F.sum("occurrences").alias("occurrences"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("files"),
+        F.min(F.struct("file_name", "first")).alias("first"),
+    )
+    return (
+        asked.join(found, "phrase", "left")
+        .fillna(0, ["occurrences", "lines", "files"])
+        .select("query_id", "phrase", "occurrences", "lines", "files", F.col("first.first.line_id").alias("first_line_id"))
+    )
+
+
+def _runs(toks: Column, n: int) -> Column:
+    """Every run of ``n`` neighbouring tokens, joined by spaces."""
+    starts = F.when(F.size(toks) >= n, F.sequence(F.lit(1), F.size(toks) - (n - 1))).otherwise(F.array().cast("array<int>"))
+    return F.transform(starts, lambda i: F.array_join(F.slice(toks, i, n), " "))

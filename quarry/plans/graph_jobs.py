@@ -74,3 +74,9 @@ def peer_hop_distance_job(spark: SparkSession, tables_dir: str, sources=DEFAULT_
     """How many hops a message from ``sources`` needs to reach every node."""
     lines = _lines(spark, tables_dir)
     return graph.hop_distances(graph.adjacency_edges(lines), graph.graph_nodes(lines), sources)
+
+
+def peer_outage_job(spark: SparkSession, tables_dir: str, failed=DEFAULT_SOURCES) -> DataFrame:
+    """Into which separate parts the network falls when the ``failed`` peers are gone."""
+    lines = _lines(spark, tables_dir)
+    return graph.parts_without(graph.adjacency_edges(lines), graph.graph_nodes(lines), failed)

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import direction_model, ledger, learn, timeseries
+from quarry.operators import direction_model, ledger, learn, timeseries, valuation
 from quarry.session import reliable_checkpoint, run_dir
 from quarry.sources.paths import committed
 from quarry.sources.tables import (
@@ -184,6 +184,16 @@ def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_features(_candles(spark, tables_dir), _transactions(spark, tables_dir))
 
 
+def chain_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much money moved on the chain each hour, in the currency of every exchange."""
+    return valuation.hourly_value(_transactions(spark, tables_dir), _candles(spark, tables_dir))
+
+
+def activity_price_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether chain activity foretells price moves, up to an hour before and after them."""
+    return valuation.activity_price_lag(_features(spark, tables_dir))
+
+
 def direction_labels(spark: SparkSession, tables_dir: str, horizon: int = 10, threshold: float = 0.001) -> DataFrame:
     """Candles labelled by whether the close ``horizon`` rows later is higher by more than ``threshold``."""
     return timeseries.direction_labels(_features(spark, tables_dir), horizon, threshold)

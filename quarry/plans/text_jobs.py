@@ -166,3 +166,16 @@ def count_words_of_files(spark: SparkSession, path: str) -> DataFrame:
     """
     lines = spark.read.schema("line string, file_name string").text(path)
     return text.word_count_by_file(lines)
+
+
+def file_keywords_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each text of the library apart from the others; written as CSV."""
+    out_dir = out_dir or run_dir(spark, "file_keywords")
+    keywords = stored_result(text.file_keywords(corpus(spark, tables_dir), k), f"{out_dir}/file_keywords_table")
+    export_csv(keywords, f"{out_dir}/file_keywords")
+    return keywords
+
+
+def phrase_search_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often, and where first, the words of each stored query stand side by side."""
+    return text.phrase_matches(corpus(spark, tables_dir), load_table(spark, tables_dir, "search_queries"))

@@ -99,3 +99,34 @@ def test_against_reference_sql(spark, job, sql, folder, sf001):
     cols, expected = duck_rows(load_sql(sql), tables_dir, ["peer_adjacency"])
     assert got.columns == cols
     assert normalized_rows(got.collect(), 12) == normalized_rows(expected, 12)
+
+
+def test_outage_example(spark):
+    df = lines_df(spark, ["a b", "c b", "x a d", "d"])
+    got = graph.parts_without(graph.adjacency_edges(df), graph.graph_nodes(df), ["x", "not a node"])
+    assert {tuple(r) for r in got.collect()} == {("a", "a", 3), ("b", "a", 3), ("c", "a", 3), ("d", "d", 1)}
+    assert graph.parts_without(graph.adjacency_edges(df), graph.graph_nodes(df), ["a", "b", "c", "d", "x"]).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_outage_against_a_search(spark, folder, sf001):
+    tables_dir = sf001.replace("sf0.01", folder)
+    neighbours = {}
+    for r in spark.read.parquet(f"{tables_dir}/peer_adjacency.parquet").collect():
+        ids = r.line.split()
+        for v in ids:
+            neighbours.setdefault(v, set()).add(ids[0])
+            neighbours.setdefault(ids[0], set()).add(v)
+    failed = set(graph_jobs.DEFAULT_SOURCES)
+    want, seen = set(), set(failed)
+    for start in sorted(neighbours):
+        if start in seen:
+            continue
+        part, front = {start}, [start]
+        while front:
+            fresh = neighbours[front.pop()] - part - failed
+            part |= fresh
+            front.extend(fresh)
+        seen |= part
+        want |= {(v, start, len(part)) for v in part}
+    assert {tuple(r) for r in graph_jobs.peer_outage_job(spark, tables_dir).collect()} == want

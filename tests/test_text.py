@@ -120,6 +120,8 @@ ORACLES = [
     (text_jobs.bigram_stripes, "bigram_stripes"),
     (text_jobs.bigram_pmi, "bigram_pmi"),
     (text_jobs.bigram_pmi_top100_job, "bigram_pmi_top100"),
+    (text_jobs.file_keywords_job, "file_keywords"),
+    (text_jobs.phrase_search_job, "phrase_search"),
 ]
 
 
@@ -128,6 +130,32 @@ ORACLES = [
 def test_against_reference_sql(spark, job, sql, folder, sf001):
     tables_dir = sf001.replace("sf0.01", folder)
     got = job(spark, tables_dir)
-    cols, expected = duck_rows(load_sql(sql), tables_dir, ["corpus_lines"])
+    cols, expected = duck_rows(load_sql(sql), tables_dir, ["corpus_lines", "search_queries"])
     assert got.columns == cols
     assert normalized_rows(got.collect()) == normalized_rows(expected)
+
+
+def test_keywords_of_files(spark, tmp_path):
+    rows = [("one", "a b b"), ("two", "a c"), ("two", None)]
+    lines = spark.createDataFrame(rows, "file_name string, line string")
+    got = {(r.file_name, r.rank, r.token, r["count"], r.files, r.weight) for r in text.file_keywords(lines).collect()}
+    assert got == {("one", 1, "b", 2, 1, 0.602059991), ("two", 1, "c", 1, 1, 0.301029996)}
+    assert text.file_keywords(lines.limit(0)).count() == 0
+
+
+def test_phrases_overlap_but_stay_inside_a_line(spark):
+    rows = [("b", 0, 1, "day day day"), ("a", 5, 2, "Perfect"), ("a", 6, 3, "day"), ("a", 7, 4, "A day; day!"), ("a", 8, 5, None)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line_id long, line string")
+    asked = [(1, "day day"), (2, "DAY  day"), (3, "perfect day"), (4, " ?"), (5, "day"), (6, "a day day day")]
+    queries = spark.createDataFrame(asked, "query_id long, query string")
+    got = {r.query_id: tuple(r)[1:] for r in text.phrase_matches(lines, queries).collect()}
+    assert got == {
+        1: ("day day", 3, 2, 2, 4),
+        2: ("day day", 3, 2, 2, 4),
+        3: ("perfect day", 0, 0, 0, None),
+        4: ("", 0, 0, 0, None),
+        5: ("day", 6, 3, 2, 3),
+        6: ("a day day day", 0, 0, 0, None),
+    }
+    assert {r.occurrences for r in text.phrase_matches(lines, queries.where("query_id = 4")).collect()} == {0}
+    assert text.phrase_matches(lines.limit(0), queries).agg({"occurrences": "sum"}).first()[0] == 0

@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.arrow_text import text_bytes, text_slices
-from quarry.llm.components import connected_components
 from quarry.llm.text_hash import mix, shingle_sets
+from quarry.operators.components import connected_components
 from quarry.session import reliable_checkpoint, ship_package
 
 ORDERS, GROUPS = 6, 72
@@ -111,15 +111,17 @@ def link_similar(docs: DataFrame, *, threshold: int = 80) -> DataFrame:
     # each candidate group is compared with its member that meets most others
     reach = members.groupBy("doc").agg(F.sum("size").alias("reach"))
     ranked = members.join(reach, "doc")
-    hubs = ranked.groupBy("signature").agg(F.max_by("doc", F.struct("reach", -F.col("doc"))).alias("hub"))
+    first = F.max_by(F.struct("doc", "reach"), F.struct("reach", -F.col("doc")))
+    hubs = ranked.groupBy("signature").agg(first.alias("first"))
+    hubs = reliable_checkpoint(hubs.select("signature", F.col("first.doc").alias("hub"), F.col("first.reach").alias("hub_reach")))
     spokes = members.join(hubs, "signature").where("doc != hub")
     near = reliable_checkpoint(_similar(spokes.select(F.col("hub").alias("a"), F.col("doc").alias("b")), docs, threshold))
     found = connected_components(near)
 
     # members still apart inside a group are paired only if they deviate alike from a common
     # reference; the hub that its group's hub has in its largest group serves many groups at once
-    best = ranked.join(hubs, "signature").join(reach.select(F.col("doc").alias("hub"), F.col("reach").alias("hub_reach")), "hub")
-    references = best.groupBy("doc").agg(F.max_by("hub", F.struct("hub_reach", -F.col("hub"))).alias("reference"))
+    best = F.max_by("hub", F.struct("hub_reach", -F.col("hub")))
+    references = members.join(hubs, "signature").groupBy("doc").agg(best.alias("reference"))
     placed = members.join(found, members.doc == found.node, "left").select(
         "signature", "doc", F.coalesce("component", "doc").alias("part")
     )

@@ -1,12 +1,12 @@
-"""Gradient-boosted trees of ten-minute price direction (MLlib)."""
+"""Models of ten-minute price direction (MLlib): gradient-boosted trees and two simpler ones to compare with."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,24 @@ def train_gbt(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES, seed: int
     return Pipeline(stages=[assembler, gbt]).fit(train.withColumn("label", F.col("label").cast("double")))
 
 
+def train_logistic(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
+    """Fit a logistic regression of ``label`` on standardised inputs."""
+    assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
+    model = LogisticRegression(labelCol="label", featuresCol="features")
+    return Pipeline(stages=[assembler, model]).fit(train.withColumn("label", F.col("label").cast("double")))
+
+
+def momentum_model(rows: DataFrame) -> PipelineModel:
+    """A model without training: the further a price is above its one-hour mean, the likelier it rises.
+
+    ``rows`` only serve to build the pipeline.
+    """
+    chance = SQLTransformer(statement="SELECT *, 1 / (1 + exp(price_momentum - 1)) AS _down, 1 / (1 + exp(1 - price_momentum)) AS _up FROM __THIS__")
+    both = VectorAssembler(inputCols=["_down", "_up"], outputCol="probability")
+    tidy = SQLTransformer(statement="SELECT * EXCEPT (_down, _up) FROM __THIS__")
+    return Pipeline(stages=[chance, both, tidy]).fit(rows)
+
+
 def load_gbt(path: str) -> PipelineModel:
     """Reload a stored model."""
     return PipelineModel.load(path)

@@ -415,30 +415,58 @@ def direction_forecast_job(spark: SparkSession, tables_dir: str, model_path: str
     return forecast(features, model_path or cfg.model_path, cfg.horizon, cfg.rolling_rows)
 
 
-def backtest(rows: DataFrame, folds: int = 4, gap: int = 10, **gbt) -> DataFrame:
-    """Train on the past and judge on the period after it: ``(fold, train_rows, test_rows, auc)``.
+@dataclass
+class TimeFold:
+    """Rows to train on and the rows of the period after them."""
+
+    number: int
+    train: DataFrame
+    test: DataFrame
+    train_rows: int
+    test_rows: int
+    #: how many test rows are labelled 1
+    test_up: int
+
+
+def time_folds(rows: DataFrame, folds: int = 4, gap: int = 10) -> list[TimeFold]:
+    """Cut labelled candles into periods to train on the past and judge on what follows.
 
-    ``rows`` are labelled candles with rolling features.  Their time is cut into ``folds + 1``
-    equal spans; fold ``k`` tests on span ``k + 1`` and trains on all before it.  The latest
-    ``gap`` rows of each exchange there are left out, because their outcome may lie in the
-    tested time.  ``auc`` is null if a class or the training rows are missing.
+    The rows' time is cut into ``folds + 1`` equal spans; fold ``k`` tests on span ``k + 1`` and
+    trains on all before it.  The latest ``gap`` rows of each exchange there are left out, because
+    their outcome may lie in the tested time.  Without rows there are no folds.
     """
-    spark = rows.sparkSession
     rows = reliable_checkpoint(timeseries.time_spans(reliable_checkpoint(rows), folds + 1))
     train = lambda fold: (F.col("span") <= fold) & (F.col("rows_after")[fold - 1] >= gap)
+    test = lambda fold: F.col("span") == fold + 1
+    numbers = range(1, folds + 1)
     sizes = rows.agg(
         F.count("*").alias("all"),
-        *[F.count_if(train(f)).alias(f"train{f}") for f in range(1, folds + 1)],
-        *[F.count_if(F.col("span") == f + 1).alias(f"test{f}") for f in range(1, folds + 1)],
+        *[F.count_if(train(f)).alias(f"train{f}") for f in numbers],
+        *[F.count_if(test(f)).alias(f"test{f}") for f in numbers],
+        *[F.count_if(test(f) & (F.col("label") == 1)).alias(f"up{f}") for f in numbers],
     ).first()
+    return [
+        TimeFold(f, rows.where(train(f)), rows.where(test(f)), sizes[f"train{f}"], sizes[f"test{f}"], sizes[f"up{f}"])
+        for f in numbers
+        if sizes["all"]
+    ]
+
+
+def backtest(rows: DataFrame, folds: int = 4, gap: int = 10, **gbt) -> DataFrame:
+    """Train on the past and judge on the period after it: ``(fold, train_rows, test_rows, auc)``.
+
+    ``rows`` are labelled candles with rolling features, cut by :func:`time_folds`.  ``auc`` is null
+    if a class or the training rows are missing.
+    """
+    spark = rows.sparkSession
     scored = [rows.select(F.lit(0).alias("fold"), F.lit(0.0).alias("score"), F.lit(0.0).alias("label")).limit(0)]
-    for fold in range(1, folds + 1):
-        if sizes[f"train{fold}"] and sizes[f"test{fold}"]:
-            model = direction_model.train_gbt(rows.where(train(fold)), **gbt)
-            tested = direction_model.predict_gbt(model, rows.where(F.col("span") == fold + 1))
-            scored.append(tested.select(F.lit(fold).alias("fold"), F.col("probability").alias("score"), F.col("label").cast("double")))
+    parts = time_folds(rows, folds, gap)
+    for part in parts:
+        if part.train_rows and part.test_rows:
+            tested = direction_model.predict_gbt(direction_model.train_gbt(part.train, **gbt), part.test)
+            scored.append(tested.select(F.lit(part.number).alias("fold"), F.col("probability").alias("score"), F.col("label").cast("double")))
     auc = learn.roc_auc(reliable_checkpoint(reduce(DataFrame.unionByName, scored)), by=("fold",))
-    known = [(f, sizes[f"train{f}"], sizes[f"test{f}"]) for f in range(1, folds + 1) if sizes["all"]]
+    known = [(part.number, part.train_rows, part.test_rows) for part in parts]
     return spark.createDataFrame(known, "fold int, train_rows long, test_rows long").join(auc, "fold", "left").select(
         "fold", "train_rows", "test_rows", "auc"
     )
@@ -447,3 +475,47 @@ def backtest(rows: DataFrame, folds: int = 4, gap: int = 10, **gbt) -> DataFrame
 def direction_backtest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the direction model ranks price moves of periods after its training."""
     return backtest(rolling_hour_features(spark, tables_dir))
+
+
+def choose_direction_model(rows: DataFrame, cfg: DirectionConfig, folds: int = 4, gap: int = 10) -> DataFrame:
+    """Compare the direction models on later periods and keep the best: ``(candidate, folds, mean_auc, chosen)``.
+
+    Only folds of :func:`time_folds` with training rows and both labels among the test rows count.  The candidate
+    with the highest mean AUC, the first by name if equal, is trained on all ``rows`` and stored at
+    ``cfg.model_path``, ready for :func:`forecast`.  Every fold's AUC is added to the metrics log.
+    Without a fold that counts, none is chosen or stored.
+    """
+    spark = rows.sparkSession
+    rows = reliable_checkpoint(rows)
+    trainers = {
+        "gbt": lambda train: direction_model.train_gbt(train, seed=cfg.seed, **cfg.gbt),
+        "logistic": direction_model.train_logistic,
+        "momentum": direction_model.momentum_model,
+    }
+    parts = [p for p in time_folds(rows, folds, gap) if p.train_rows and 0 < p.test_up < p.test_rows]
+    means = dict.fromkeys(trainers)
+    if parts:
+        scored = []
+        for part in parts:
+            for name, train in trainers.items():
+                tested = part.test if name == "momentum" else direction_model.predict_gbt(train(part.train), part.test)
+                score = F.col("price_momentum" if name == "momentum" else "probability").alias("score")
+                scored.append(tested.select(F.lit(name).alias("candidate"), F.lit(part.number).alias("fold"), score, F.col("label").cast("double")))
+        # one row for each candidate and fold
+        found = learn.roc_auc(reliable_checkpoint(reduce(DataFrame.unionByName, scored)), by=("candidate", "fold")).collect()
+        now = datetime.now(timezone.utc)
+        logged = [(cfg.run_id, f"backtest_fold_{r.fold}", f"auc_{r.candidate}", r.auc, now) for r in found]
+        log_metrics(spark.createDataFrame(logged, METRICS_SCHEMA), cfg.metrics_path)
+        means = {name: sum(sorted(r.auc for r in found if r.candidate == name)) / len(parts) for name in trainers}
+    best = min(means, key=lambda name: (-means[name], name)) if parts else None
+    if best:
+        trainers[best](rows).write().overwrite().save(cfg.model_path)
+    return spark.createDataFrame(
+        [(name, len(parts), mean, name == best) for name, mean in means.items()],
+        "candidate string, folds long, mean_auc double, chosen boolean",
+    )
+
+
+def direction_model_choice_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whether the boosted trees beat simpler models on later periods; the best one is stored for forecasts."""
+    return choose_direction_model(rolling_hour_features(spark, tables_dir), _config(spark, tables_dir, out_dir, "direction_model_choice"))

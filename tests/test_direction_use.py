@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from quarry.operators import timeseries
+from quarry.operators import direction_model, timeseries
 from quarry.plans import price_jobs
 
 SMALL = {"max_iter": 2, "max_depth": 2}
@@ -85,3 +85,42 @@ def test_backtest_on_odd_input(spark):
     got = price_jobs.backtest(labelled(spark, one_time), **SMALL).orderBy("fold").collect()
     assert [tuple(r) for r in got] == [(1, 0, 0, None), (2, 0, 0, None), (3, 0, 0, None), (4, 0, 30, None)]
     assert price_jobs.backtest(labelled(spark, []), **SMALL).collect() == []
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_model_choice(spark, folder, sf001, tmp_path):
+    tables_dir = sf001.replace("sf0.01", folder)
+    rows = price_jobs.rolling_hour_features(spark, tables_dir)
+    cfg = price_jobs.DirectionConfig(block_files="", candles="", work_dir=str(tmp_path), gbt=SMALL)
+    got = {r.candidate: r for r in price_jobs.choose_direction_model(rows, cfg).collect()}
+    assert list(got) == ["gbt", "logistic", "momentum"]
+
+    tests = [p.test.collect() for p in price_jobs.time_folds(rows) if p.train_rows]
+    counted = [t for t in tests if len({r.label for r in t}) == 2]
+    assert {r.folds for r in got.values()} == {len(counted)}
+    if not counted:
+        assert not any(r.chosen for r in got.values())
+        return
+    by_hand = [rank_quality([(r.price_momentum, r.label) for r in t]) for t in counted]
+    assert got["momentum"].mean_auc == pytest.approx(sum(by_hand) / len(by_hand), abs=1e-9)
+    best = max(r.mean_auc for r in got.values())
+    assert [r.candidate for r in got.values() if r.chosen] == [next(n for n, r in got.items() if r.mean_auc == best)]
+    features = price_jobs.minute_features_job(spark, tables_dir)
+    forecast = price_jobs.forecast(features, cfg.model_path).where("price_momentum is not null").collect()
+    assert forecast and all(0 <= r.probability <= 1 for r in forecast)
+
+
+def test_untrained_model_can_be_stored(spark, tmp_path):
+    rows = spark.createDataFrame([(0.9,), (1.0,), (1.2,)], "price_momentum double")
+    direction_model.momentum_model(rows).write().overwrite().save(str(tmp_path / "model"))
+    scored = direction_model.predict_gbt(direction_model.load_gbt(str(tmp_path / "model")), rows)
+    assert scored.columns == ["price_momentum", "probability", "prediction"]
+    low, even, high = [r.probability for r in scored.orderBy("price_momentum").collect()]
+    assert low < even == 0.5 < high
+
+
+def test_no_candles_no_choice(spark, sf0001, tmp_path):
+    rows = price_jobs.rolling_hour_features(spark, sf0001).limit(0)
+    cfg = price_jobs.DirectionConfig(block_files="", candles="", work_dir=str(tmp_path), gbt=SMALL)
+    got = price_jobs.choose_direction_model(rows, cfg).collect()
+    assert [(r.folds, r.mean_auc, r.chosen) for r in got] == [(0, None, False)] * 3

@@ -69,7 +69,9 @@ def activity_price_lag(features: DataFrame, reach: int = 60) -> DataFrame:
     lags = F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("lag_minutes")
     shifted = changes.select("exchange", "at", "change", lags).withColumn("at", F.col("at") - F.col("lag_minutes") * 60)
     varies = lambda c: F.min(c) < F.max(c)
-    correlation = lambda c: F.when(varies("change") & varies(c), F.corr("change", F.col(c).cast("double")))
+    # the built-in correlation fails on sides that never vary
+    spread = lambda c: F.stddev_pop("change") * F.stddev_pop(c)
+    correlation = lambda c: F.when(varies("change") & varies(c), F.try_divide(F.covar_pop("change", c), spread(c)))
     found = shifted.join(minutes.drop("price_close"), ["exchange", "at"]).groupBy("exchange", "lag_minutes").agg(
         F.count(F.lit(1)).alias("pairs"),
         correlation("tx_count").alias("count_correlation"),

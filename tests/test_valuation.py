@@ -100,3 +100,17 @@ def test_lag_correlations(spark, folder, sf001):
                     assert found is None
                 else:
                     assert found == pytest.approx(np.corrcoef(x, y)[0, 1], abs=1e-8)
+
+
+def test_sides_that_never_vary_have_no_correlation(spark):
+    # invented minutes: "still" keeps its price, "one" has a single change, "gap" none, and a zero close gives no change
+    rows = [("still", 60.0 * i, 5.0, i, 0.5 * i) for i in range(4)]
+    rows += [("one", 0.0, 1.0, 1, 1.0), ("one", 60.0, 2.0, 2, 2.0), ("gap", 0.0, 1.0, 1, 1.0), ("gap", 120.0, 2.0, 2, 2.0)]
+    rows += [("zero", 0.0, 0.0, 1, 1.0), ("zero", 60.0, 2.0, 2, 2.0), ("zero", 60.0, 2.0, 2, 2.0)]
+    features = spark.createDataFrame(rows, "exchange string, unix_timestamp double, price_close double, tx_count long, tx_volume_btc double")
+    got = valuation.activity_price_lag(features, reach=1).collect()
+    assert {(r.exchange, r.lag_minutes): r.pairs for r in got} == {
+        ("still", -1): 2, ("still", 0): 3, ("still", 1): 3, ("one", -1): 0, ("one", 0): 1, ("one", 1): 1,
+        **{(e, lag): 0 for e in ("gap", "zero") for lag in (-1, 0, 1)},
+    }
+    assert {(r.count_correlation, r.volume_correlation) for r in got} == {(None, None)}

@@ -101,6 +101,21 @@ def test_repeats_match_brute_force(docs, texts):
         assert row.n_removed == len(gone)
 
 
+def test_rows_with_one_id_are_cut_by_their_own_text(spark):
+    # passages made up for the test
+    shared, own, other = ("".join(f"{word}{n} " for n in range(60)) for word in ("both", "one", "two"))
+    rows = [(1, shared + own), (1, other * 2), (None, own[:150] + shared), (None, None), (2, other[:100])]
+    got = {(r.doc_id, r.n_bytes): (r.n_removed, bytes(r.kept).decode()) for r in repeated_text.remove_repeats(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {
+        (1, len(shared + own)): (len(shared), own),
+        (1, len(other * 2)): (len(other * 2), ""),
+        (None, 150 + len(shared)): (len(shared), own[:150]),
+        (None, 0): (0, ""),
+        (2, 100): (0, other[:100]),
+    }
+
+
 def test_quality_measures(docs, texts):
     for row in line_quality.clean_lines(docs).collect():
         words = WORD.findall(texts[row.doc_id] or "")

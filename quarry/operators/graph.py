@@ -21,6 +21,9 @@ from quarry.functions.text import fields
 from quarry.operators.components import connected_components
 from quarry.session import reliable_checkpoint
 
+# Edges that a partition of the cached edge table holds.
+PARTITION_EDGES = 200_000
+
 
 def adjacency_edges(lines: DataFrame, col: str = "line", key: str = "line_id") -> DataFrame:
     """``(line_id, pos, src, dst)``: one row per target occurrence of ``u v1 v2 ...`` lines.
@@ -66,10 +69,7 @@ def _iterate(edges: DataFrame, nodes: DataFrame, start: DataFrame, alpha: float,
     With ``trace``, one ``(round, l1_change, dangling_mass, rank_sum)`` tuple
     per round is appended, from a join of the old and new rank vectors.
     """
-    spark = nodes.sparkSession
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
-    partitions = int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
-    weights = _edge_weights(edges, nodes, partitions)
+    weights = _edge_weights(edges, nodes, max(nodes.sparkSession.sparkContext.defaultParallelism, edges.count() // PARTITION_EDGES))
     ranks = reliable_checkpoint(start)
     for _ in range(iterations):
         dangling_mass = ranks.where(F.col("dangling")).select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()

@@ -30,6 +30,20 @@ def test_pagerank_example(spark):
     assert run(spark, ["a b c", "b c", "c"], graph.pagerank, iterations=1) == pytest.approx(want, abs=1e-6)
 
 
+@pytest.fixture
+def default_shuffles(spark):
+    """A session that leaves the number of shuffle partitions at Spark's default."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.unset("spark.sql.shuffle.partitions")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", setting)
+
+
+def test_pagerank_with_default_shuffles(spark, default_shuffles):
+    want = {"a": 0.144444, "b": 0.286111, "c": 0.569444}
+    assert run(spark, ["a b c", "b c"], graph.pagerank, iterations=1) == pytest.approx(want, abs=1e-6)
+
+
 def test_personalized_example(spark):
     want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)

@@ -44,6 +44,12 @@ def test_pagerank_with_default_shuffles(spark, default_shuffles):
     assert run(spark, ["a b c", "b c"], graph.pagerank, iterations=1) == pytest.approx(want, abs=1e-6)
 
 
+def test_convergence_with_default_shuffles(spark, default_shuffles):
+    df = lines_df(spark, ["a b c", "b c"])
+    (row,) = graph.pagerank_convergence(graph.adjacency_edges(df), graph.graph_nodes(df), iterations=1).collect()
+    assert (row["round"], row.rank_sum) == (1, pytest.approx(1.0))
+
+
 def test_personalized_example(spark):
     want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)

@@ -50,6 +50,13 @@ def test_convergence_with_default_shuffles(spark, default_shuffles):
     assert (row["round"], row.rank_sum) == (1, pytest.approx(1.0))
 
 
+def test_top_nodes_with_default_shuffles(spark, default_shuffles, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph_jobs.pagerank, "__defaults__", (0.85, 1))
+    lines_df(spark, ["a b c", "b c"]).write.parquet(str(tmp_path / "peer_adjacency.parquet"))
+    top = graph_jobs.pagerank_top20_job(spark, str(tmp_path), str(tmp_path / "out"), k=2)
+    assert [(r.position, r.node_id) for r in top.collect()] == [(1, "c"), (2, "b")]
+
+
 def test_personalized_example(spark):
     want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)

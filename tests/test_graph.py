@@ -57,6 +57,11 @@ def test_top_nodes_with_default_shuffles(spark, default_shuffles, tmp_path, monk
     assert [(r.position, r.node_id) for r in top.collect()] == [(1, "c"), (2, "b")]
 
 
+def test_personalized_with_default_shuffles(spark, default_shuffles):
+    want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
+    assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)
+
+
 def test_personalized_example(spark):
     want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)

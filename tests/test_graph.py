@@ -62,6 +62,13 @@ def test_personalized_with_default_shuffles(spark, default_shuffles):
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)
 
 
+def test_related_nodes_with_default_shuffles(spark, default_shuffles, tmp_path, monkeypatch):
+    monkeypatch.setattr(graph_jobs.personalized_pagerank, "__defaults__", (("a",), 0.85, 2))
+    lines_df(spark, ["a b c", "b c"]).write.parquet(str(tmp_path / "peer_adjacency.parquet"))
+    top = graph_jobs.personalized_pagerank_top20_job(spark, str(tmp_path), str(tmp_path / "out"), k=2, sources=("a",))
+    assert [(r.position, r.node_id) for r in top.collect()] == [(1, "a"), (2, "c")]
+
+
 def test_personalized_example(spark):
     want = {"a": 0.51125, "b": 0.06375, "c": 0.425}
     assert run(spark, ["a b c", "b c"], graph.personalized_pagerank, ["a"], iterations=2) == pytest.approx(want, abs=1e-9)

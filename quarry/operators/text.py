@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from quarry.functions.text import limit_tokens, tokens
 from quarry.session import reliable_checkpoint
 
+# Marks that phrases are told apart by before the shuffle; bounds what every task holds of them.
+PHRASE_MARKS = 1 << 20
+
 
 def tokenize(lines: DataFrame, col: str = "line", key: str = "line_id") -> DataFrame:
     """``(key, tokens)``: lowercase a-z word tokens of every line, repeats kept."""
@@ -294,17 +297,22 @@ def phrase_matches(lines: DataFrame, queries: DataFrame) -> DataFrame:
     lengths = [r[0] for r in phrases.select(n_words).distinct().orderBy(n_words).collect()]
     split = lines.select("file_name", "line_no", "line_id", tokens("line").alias("t"))
     runs = [F.col("t") if n == 1 else _runs(F.col("t"), n) for n in lengths] or [F.array().cast("array<string>")]
-    spoken = split.select("file_name", "line_no", "line_id", F.explode(F.concat(*runs)).alias("phrase"))
-    # sums per line, then per file, keep frequent words from gathering in one task
-    per_line = (
-        spoken.join(phrases, "phrase", "left_semi")
-        .groupBy("phrase", "file_name", "line_no", "line_id")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
-    )
-    per_file = per_line.groupBy("phrase", "file_name").agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.count(F.lit(1)).alias("lines"),
-        F.min(F.struct("line_no", "line_id")).alias("first"),
+    runs = F.concat(*runs)
+    # every run of a line, then each different one: both are counted inside the tasks, so no line is shuffled
+    read = split.select("file_name", "line_no", "line_id", F.posexplode(F.array(runs, F.array_distinct(runs))).alias("once", "runs"))
+    spoken = read.select("file_name", "line_no", "line_id", "once", F.explode("runs").alias("phrase"))
+    # most runs are no phrase and go first; the few that share a mark with one find no query in the end
+    mark = F.pmod(F.xxhash64("phrase"), F.lit(PHRASE_MARKS)).alias("mark")
+    marks = phrases.select(mark).distinct()
+    per_file = (
+        spoken.withColumn("mark", mark)
+        .join(F.broadcast(marks), "mark", "left_semi")
+        .groupBy("phrase", "file_name")
+        .agg(
+            F.count_if(F.col("once") == 0).alias("occurrences"),
+            F.count_if(F.col("once") == 1).alias("lines"),
+            F.min(F.struct("line_no", "line_id")).alias("first"),
+        )
     )
     found = per_file.groupBy("phrase").agg(
         F.sum("occurrences").alias("occurrences"),

@@ -159,3 +159,11 @@ def test_phrases_overlap_but_stay_inside_a_line(spark):
     }
     assert {r.occurrences for r in text.phrase_matches(lines, queries.where("query_id = 4")).collect()} == {0}
     assert text.phrase_matches(lines.limit(0), queries).agg({"occurrences": "sum"}).first()[0] == 0
+
+
+def test_phrase_search_shuffles_no_lines(spark):
+    lines = spark.createDataFrame([(1, "f", 0, "day by day")], "line_id long, file_name string, line_no long, line string")
+    found = text.phrase_matches(lines, spark.createDataFrame([(1, "day")], "query_id long, query string"))
+    assert [tuple(r) for r in found.collect()] == [(1, "day", 2, 1, 1, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in plan.splitlines() if "hashpartitioning" in step and "line_id" in step.split("hashpartitioning")[1]]

@@ -178,7 +178,10 @@ def hop_distances(edges: DataFrame, nodes: DataFrame, sources: Iterable[str]) ->
     known = {r.node_id for r in nodes.where(F.col("node_id").isin(sources)).select("node_id").distinct().collect()}
     if missing := [s for s in sources if s not in known]:
         raise ValueError(f"sources that are not nodes: {missing}")
-    edges = reliable_checkpoint(edges.where("src != dst").select("src", "dst").distinct())
+    edges = edges.where("src != dst").select("src", "dst").distinct()
+    # like the rank loop, no round shuffles the edges
+    partitions = max(spark.sparkContext.defaultParallelism, edges.count() // PARTITION_EDGES)
+    edges = edges.repartition(partitions, "src").persist(StorageLevel.MEMORY_AND_DISK)
     reached = spark.createDataFrame([(s, 0) for s in sources], "node_id string, hops int")
     hops = 0
     while True:
@@ -186,8 +189,10 @@ def hop_distances(edges: DataFrame, nodes: DataFrame, sources: Iterable[str]) ->
         found = edges.join(last, "src").select(F.col("dst").alias("node_id")).distinct()
         hops += 1
         fresh = found.join(reached, "node_id", "left_anti").select("node_id", F.lit(hops).alias("hops"))
-        reached = reliable_checkpoint(reached.union(fresh))
+        # a union has the partitions of both sides, so their number would grow with every round
+        reached = reliable_checkpoint(reached.union(fresh).coalesce(partitions))
         if reached.where(F.col("hops") == hops).isEmpty():
+            edges.unpersist()
             return nodes.select("node_id").join(reached, "node_id", "left")
 
 

@@ -169,3 +169,18 @@ def test_outage_against_a_search(spark, folder, sf001):
         seen |= part
         want |= {(v, start, len(part)) for v in part}
     assert {tuple(r) for r in graph_jobs.peer_outage_job(spark, tables_dir).collect()} == want
+
+
+def test_hops_keep_their_number_of_partitions(spark, monkeypatch):
+    sizes, keep = [], graph.reliable_checkpoint
+
+    def checkpoint(df):
+        kept = keep(df)
+        sizes.append(kept.rdd.getNumPartitions())
+        return kept
+
+    monkeypatch.setattr(graph, "reliable_checkpoint", checkpoint)
+    edges = spark.createDataFrame([(str(i), str(i + 1)) for i in range(5)], "src string, dst string")
+    nodes = spark.createDataFrame([(str(i),) for i in range(6)], "node_id string")
+    assert dict(graph.hop_distances(edges, nodes, ["0"]).collect()) == {str(i): i for i in range(6)}
+    assert max(sizes) <= spark.sparkContext.defaultParallelism

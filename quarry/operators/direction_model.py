@@ -13,6 +13,14 @@ from pyspark.sql import functions as F
 
 from quarry.operators.timeseries import MODEL_FEATURES
 
+# Rows that a task reads in one pass; training makes hundreds of passes, each with a task per partition.
+TASK_ROWS = 50_000
+
+
+def in_large_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows in no more partitions than their number needs."""
+    return rows.coalesce(rows.count() // TASK_ROWS + 1)
+
 
 def train_gbt(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES, seed: int = 42, max_iter: int = 20,
               max_depth: int = 5, step_size: float = 0.1, max_bins: int = 32) -> PipelineModel:
@@ -22,14 +30,14 @@ def train_gbt(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES, seed: int
         labelCol="label", featuresCol="features", maxIter=max_iter, maxDepth=max_depth, stepSize=step_size,
         maxBins=max_bins, seed=seed,
     )
-    return Pipeline(stages=[assembler, gbt]).fit(train.withColumn("label", F.col("label").cast("double")))
+    return Pipeline(stages=[assembler, gbt]).fit(in_large_tasks(train).withColumn("label", F.col("label").cast("double")))
 
 
 def train_logistic(train: DataFrame, cols: Sequence[str] = MODEL_FEATURES) -> PipelineModel:
     """Fit a logistic regression of ``label`` on standardised inputs."""
     assembler = VectorAssembler(inputCols=list(cols), outputCol="features")
     model = LogisticRegression(labelCol="label", featuresCol="features")
-    return Pipeline(stages=[assembler, model]).fit(train.withColumn("label", F.col("label").cast("double")))
+    return Pipeline(stages=[assembler, model]).fit(in_large_tasks(train).withColumn("label", F.col("label").cast("double")))
 
 
 def momentum_model(rows: DataFrame) -> PipelineModel:

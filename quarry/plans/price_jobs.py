@@ -435,7 +435,7 @@ def time_folds(rows: DataFrame, folds: int = 4, gap: int = 10) -> list[TimeFold]
     trains on all before it.  The latest ``gap`` rows of each exchange there are left out, because
     their outcome may lie in the tested time.  Without rows there are no folds.
     """
-    rows = reliable_checkpoint(timeseries.time_spans(reliable_checkpoint(rows), folds + 1))
+    rows = direction_model.in_large_tasks(reliable_checkpoint(timeseries.time_spans(reliable_checkpoint(rows), folds + 1)))
     train = lambda fold: (F.col("span") <= fold) & (F.col("rows_after")[fold - 1] >= gap)
     test = lambda fold: F.col("span") == fold + 1
     numbers = range(1, folds + 1)

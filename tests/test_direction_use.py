@@ -80,6 +80,14 @@ def test_backtest_trains_on_the_past_only(spark):
     assert got[0].auc == 1.0  # only "a" has rows there, and its price tells the label
 
 
+def test_training_passes_have_few_tasks(spark, monkeypatch):
+    rows = labelled(spark, [("a", t, t % 2, 1.0) for t in range(100)]).repartition(40)
+    assert {p.train.rdd.getNumPartitions() for p in price_jobs.time_folds(rows)} == {1}
+    monkeypatch.setattr(direction_model, "TASK_ROWS", 30)
+    dealt = direction_model.in_large_tasks(rows)
+    assert dealt.rdd.getNumPartitions() == 4 and dealt.count() == 100
+
+
 def test_backtest_on_odd_input(spark):
     one_time = [("a", 5, i % 2, 1.0) for i in range(30)]
     got = price_jobs.backtest(labelled(spark, one_time), **SMALL).orderBy("fold").collect()
